@@ -16,9 +16,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.functions.dates import month_list
-from riskmart.operators import gold, ledger_reports, silver
+from pyspark.sql import functions as F
+
+from riskmart.operators.common import checkpointed
+from riskmart.operators import (gold, ledger_reports, monitoring, profiling, registry, scores,
+                                silver)
 from riskmart.session import work_dir
-from riskmart.sources.store import read_store, write_months
+from riskmart.sources.store import read_store, write_months, write_single_csv
 from riskmart.sources.tables import read_table
 
 FIRST_MONTH = dt.date(2023, 1, 1)
@@ -136,3 +140,230 @@ def ledger_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "ledger_quarantine")
     write_months(failing, path)
     return ledger_reports.ledger_quality_checks(ledger)
+
+
+# ---------------------------------------------------------------- scores and registry
+
+
+
+def _latest(spark, data_dir):
+    return checkpointed(scores.latest_scores(read_table(spark, data_dir, "score_log")))
+
+
+def _runs(spark, data_dir):
+    return read_table(spark, data_dir, "model_runs")
+
+
+def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score log without rescored and repeated rows."""
+    return _latest(spark, data_dir)
+
+
+def score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUC and Gini per model and application month with matured labels."""
+    return scores.score_auc(_latest(spark, data_dir), label_store_frame(spark, data_dir))
+
+
+def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows scored and mean score per model and scoring month."""
+    live = scores.scoring_months(_latest(spark, data_dir), _runs(spark, data_dir))
+    return scores.score_summary(live)
+
+
+def deployment_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's deployment (first scoring) month and its number of scores."""
+    live = scores.scoring_months(_latest(spark, data_dir), _runs(spark, data_dir))
+    return scores.deployment_baseline(live)
+
+
+def score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PSI of each model's monthly scores against its deployment month."""
+    live = scores.scoring_months(_latest(spark, data_dir), _runs(spark, data_dir))
+    return scores.score_psi(live)
+
+
+def score_psi_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score PSI with approximate baseline deciles, for very large score logs."""
+    live = scores.scoring_months(_latest(spark, data_dir), _runs(spark, data_dir))
+    return scores.score_psi(live, approx_accuracy=100_000).withColumnRenamed("psi", "psi_approx")
+
+
+def candidate_leaderboard(spark: SparkSession, data_dir: str, train_date=TRAIN_DATE) -> DataFrame:
+    """Candidates of the 2024-09-01 training with rounded metrics."""
+    return registry.candidate_leaderboard(_runs(spark, data_dir), train_date)
+
+
+def _selections(spark, data_dir):
+    return registry.select_champion(registry.candidate_leaderboard(_runs(spark, data_dir)))
+
+
+def select_champion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each train date's champion; appended to a selections table."""
+    picked = _selections(spark, data_dir)
+    path = work_dir(spark, "selections")
+    picked.write.mode("append").parquet(path)
+    return spark.read.schema(picked.schema).parquet(path)
+
+
+def _promotion_log(spark, data_dir):
+    return registry.promotion_log(_selections(spark, data_dir),
+                                  read_table(spark, data_dir, "promotion_requests"))
+
+
+def promotion_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selections and promotion requests replayed in time order."""
+    return _promotion_log(spark, data_dir)
+
+
+def _champions(spark, data_dir, first=FIRST_MONTH, last=LAST_MONTH):
+    return registry.resolve_champion(spark, _promotion_log(spark, data_dir), first, last)
+
+
+def resolve_champion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live champion model of each month, as of that month."""
+    return _champions(spark, data_dir)
+
+
+def cohort_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's matured cohort per scoring month: size, AUC, Gini, rates."""
+    latest = _latest(spark, data_dir)
+    monitored = monitoring.monitored_scores(latest, _runs(spark, data_dir))
+    perf = monitoring.cohort_performance(monitored, latest, label_store_frame(spark, data_dir))
+    return perf.select(F.col("model_id").alias("model_version"), "snapshot_date",
+                       "n_labels_matured", "auc", "gini", "actual_default_rate",
+                       "avg_predicted_prob")
+
+
+def governance_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retrain / watch / ok verdict per model."""
+    latest = _latest(spark, data_dir)
+    monitored = monitoring.monitored_scores(latest, _runs(spark, data_dir))
+    perf = monitoring.cohort_performance(monitored, latest, label_store_frame(spark, data_dir))
+    gov = monitoring.governance(perf, monitoring.drift(monitored))
+    return gov.withColumnRenamed("model_id", "model_version")
+
+
+def monitoring_frame(spark, data_dir):
+    latest = _latest(spark, data_dir)
+    return monitoring.monitoring_table(latest, label_store_frame(spark, data_dir),
+                                       _runs(spark, data_dir), _champions(spark, data_dir))
+
+
+def monitoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitoring table, written by model_id and scoring month."""
+    table = monitoring_frame(spark, data_dir)
+    path = work_dir(spark, "model_monitoring")
+    write_months(table, path, extra_partitions=("model_id",))
+    return read_store(spark, path, table.schema)
+
+
+def monitoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-model report, written as one ordered CSV file."""
+    report = monitoring.monitoring_summary(monitoring_frame(spark, data_dir))
+    path = work_dir(spark, "monitoring_summary")
+    write_single_csv(report, path)
+    return spark.read.schema(report.schema).option("header", True).csv(path).orderBy(
+        "model_id", "snapshot_date")
+
+
+def performance_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data behind the AUC chart."""
+    return monitoring.performance_series(monitoring_frame(spark, data_dir))
+
+
+def stability_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data behind the PSI chart."""
+    return monitoring.stability_series(monitoring_frame(spark, data_dir))
+
+
+def calibration_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data behind the calibration chart."""
+    return monitoring.calibration_series(monitoring_frame(spark, data_dir))
+
+
+# ---------------------------------------------------------------- profiling
+
+
+
+def _sources(spark, data_dir, names):
+    return {n: read_table(spark, data_dir, n) for n in names}
+
+
+_MONTHLY = ["loan_ledger", "applicant_attributes", "applicant_financials", "clickstream"]
+
+
+def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns and distinct customers of each raw source."""
+    return profiling.source_profile(_sources(spark, data_dir, _MONTHLY))
+
+
+def dirty_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known kinds of dirt in raw attributes and financials."""
+    return profiling.dirty_value_counts(read_table(spark, data_dir, "applicant_attributes"),
+                                        read_table(spark, data_dir, "applicant_financials"))
+
+
+def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Min, max and exact 99th percentile of raw numeric financial columns."""
+    return profiling.numeric_profile(read_table(spark, data_dir, "applicant_financials"))
+
+
+def numeric_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As numeric_profile with an approximate 99th percentile."""
+    return profiling.numeric_profile(read_table(spark, data_dir, "applicant_financials"),
+                                     approx_accuracy=10_000)
+
+
+def category_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw values of the categorical columns, NULL included."""
+    return profiling.category_domains(read_table(spark, data_dir, "applicant_attributes"),
+                                      read_table(spark, data_dir, "applicant_financials"))
+
+
+def top_categories(spark: SparkSession, data_dir: str, column="occupation", k=20) -> DataFrame:
+    """The 20 most frequent occupations."""
+    return profiling.top_categories(read_table(spark, data_dir, "applicant_attributes"), column, k)
+
+
+def offending_rows(spark: SparkSession, data_dir: str, rule="garbled_ssn", n=20) -> DataFrame:
+    """The first 20 attribute rows with a garbled SSN."""
+    return profiling.offending_rows(read_table(spark, data_dir, "applicant_attributes"), rule, n)
+
+
+def snapshots_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct clickstream months per customer, summarised."""
+    return profiling.snapshots_per_customer(read_table(spark, data_dir, "clickstream"))
+
+
+def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applicant customers with and without clickstream."""
+    return profiling.key_coverage(read_table(spark, data_dir, "applicant_attributes"),
+                                  read_table(spark, data_dir, "clickstream"))
+
+
+def missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applicant customers with no clickstream rows at all."""
+    return profiling.missing_keys(read_table(spark, data_dir, "applicant_attributes"),
+                                  read_table(spark, data_dir, "clickstream"))
+
+
+def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers per source and month."""
+    return profiling.approx_distinct_customers(_sources(spark, data_dir, _MONTHLY))
+
+
+def month_spine(spark: SparkSession, data_dir: str, start=FIRST_MONTH, end=LAST_MONTH) -> DataFrame:
+    """Backfill months 2023-01 to 2024-12 with the ledger rows of each."""
+    return profiling.month_spine_counts(spark, read_table(spark, data_dir, "loan_ledger"),
+                                        start, end)
+
+
+def monthly_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows per source and month, empty months as zero."""
+    return profiling.monthly_row_counts(
+        spark, _sources(spark, data_dir, _MONTHLY + ["score_log"]), FIRST_MONTH, LAST_MONTH)
+
+
+def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeated rows and conflicting natural keys per source."""
+    return profiling.duplicate_row_report(_sources(spark, data_dir, _MONTHLY + ["score_log"]))

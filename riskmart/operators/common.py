@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.functions.dates import as_date
+from riskmart.session import ensure_checkpoint_dir
 
 
 def keep_months(df: DataFrame, first=None, last=None, col: str = "snapshot_date") -> DataFrame:
@@ -28,19 +29,20 @@ def latest_version(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
             .where(F.col("_version_rank") == 1).drop("_version_rank"))
 
 
-def small_for_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast only after checking that the frame is small.
-
-    Used for registry-sized tables (models, months, bins).  Above the bound
-    the frame is returned unhinted and Spark picks a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def stack_columns(df: DataFrame, keys: list[str], columns: list[str],
                   name_col: str = "column_name", value_col: str = "value",
                   value_type: str = "double") -> DataFrame:
     """Unpivot ``columns`` into (name, value) rows next to ``keys``."""
     casted = df.select(*keys, *[F.col(c).cast(value_type).alias(c) for c in columns])
     return casted.unpivot(keys, columns, name_col, value_col)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for small per-group tables (edges, totals) that a plan reads several
+    times, and for de-duplicated inputs that several reports share: the
+    upstream plan runs once and a lost executor does not recompute it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
