@@ -174,13 +174,13 @@ def psi_sql(values: str, baseline: str, group: str, period: str, value: str) ->
   FROM {baseline} b JOIN psi_edges e USING ({group})
 ), psi_base AS (
   SELECT {group}, bin, count(*) / sum(count(*)) OVER (PARTITION BY {group}) AS share
-  FROM psi_binned_base GROUP BY ALL
+  FROM psi_binned_base GROUP BY {group}, bin
 ), psi_binned_cur AS (
   SELECT c.{group}, c.{period}, len(list_filter(e.edges, lambda x: x <= c.{value})) AS bin
   FROM {values} c JOIN psi_edges e USING ({group}) WHERE c.{value} IS NOT NULL
 ), psi_cur AS (
   SELECT {group}, {period}, bin, count(*) / sum(count(*)) OVER (PARTITION BY {group}, {period}) AS share
-  FROM psi_binned_cur GROUP BY ALL
+  FROM psi_binned_cur GROUP BY {group}, {period}, bin
 ), psi_periods AS (
   SELECT DISTINCT c.{group}, c.{period} FROM {values} c JOIN psi_edges e USING ({group})
 ), psi_grid AS (
