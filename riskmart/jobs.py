@@ -19,8 +19,8 @@ from riskmart.functions.dates import month_list
 from pyspark.sql import functions as F
 
 from riskmart.operators.common import checkpointed
-from riskmart.operators import (gold, ledger_reports, monitoring, profiling, registry, scores,
-                                silver)
+from riskmart.operators import (datasets, gold, ledger_reports, monitoring, preprocess, profiling,
+                                registry, scores, silver)
 from riskmart.session import work_dir
 from riskmart.sources.store import read_store, write_months, write_single_csv
 from riskmart.sources.tables import read_table
@@ -367,3 +367,91 @@ def monthly_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeated rows and conflicting natural keys per source."""
     return profiling.duplicate_row_report(_sources(spark, data_dir, _MONTHLY + ["score_log"]))
+
+
+# ---------------------------------------------------------------- training data
+
+
+
+def split_labels_frame(spark, data_dir, train_date=TRAIN_DATE):
+    return datasets.temporal_split(label_store_frame(spark, data_dir), train_date)
+
+
+def training_set_frame(spark, data_dir, train_date=TRAIN_DATE):
+    return datasets.training_set(split_labels_frame(spark, data_dir, train_date),
+                                 feature_store_frame(spark, data_dir))
+
+
+def assigned_frame(spark, data_dir, train_date=TRAIN_DATE):
+    """Training-set rows with split train / test / oot, materialised once."""
+    return checkpointed(datasets.stratified_split(training_set_frame(spark, data_dir, train_date)))
+
+
+def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels tagged train_test or oot for the 2024-09-01 training."""
+    return split_labels_frame(spark, data_dir).select("loan_id", "customer_id", "label",
+                                                      "snapshot_date", "split")
+
+
+def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels joined to the features of their application month."""
+    return training_set_frame(spark, data_dir)
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 80/20 stratified train/test split of the train_test rows."""
+    return (assigned_frame(spark, data_dir).where(F.col("split").isin("train", "test"))
+            .select("loan_id", "label_snapshot_date", "label", "split"))
+
+
+def split_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and label rate of the train, test and OOT splits."""
+    return datasets.split_stats(assigned_frame(spark, data_dir))
+
+
+def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category vocabulary learned on every labelled training row."""
+    return preprocess.category_vocabulary(training_set_frame(spark, data_dir))
+
+
+def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature-store rows encoded against the training vocabulary."""
+    entries = preprocess.vocabulary_entries(category_vocabulary(spark, data_dir))
+    return preprocess.one_hot_encode(feature_store_frame(spark, data_dir), entries)
+
+
+def align_features(spark: SparkSession, data_dir: str,
+                   model_version="credit_model_logistic_2024_09_01") -> DataFrame:
+    """Feature-store inputs forced to a stored model's feature column list."""
+    run = scores.latest_runs(_runs(spark, data_dir)).where(F.col("model_version") == model_version)
+    columns = [r["feature_columns"] for r in run.select("feature_columns").collect()]
+    feature_columns = list(columns[0] or []) if columns else []
+    entries = preprocess.vocabulary_entries(category_vocabulary(spark, data_dir))
+    inputs = preprocess.model_inputs(feature_store_frame(spark, data_dir), entries,
+                                     ["customer_id", "snapshot_date"])
+    return preprocess.align_features(inputs, feature_columns)
+
+
+def _fitted_preprocessing(spark, data_dir, train_date=TRAIN_DATE):
+    rows = assigned_frame(spark, data_dir, train_date)
+    entries = preprocess.vocabulary_entries(preprocess.category_vocabulary(rows))
+    keys = ["loan_id", "label_snapshot_date", "label", "split"]
+    inputs = preprocess.model_inputs(rows, entries, keys)
+    columns = preprocess.NUMERIC_FEATURES + [e[2] for e in entries]
+    stats = preprocess.preprocessing_stats(inputs.where(F.col("split") == "train"), columns)
+    return rows, entries, stats
+
+
+def preprocessing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train-only medians, means and population deviations of every model input."""
+    return _fitted_preprocessing(spark, data_dir)[2]
+
+
+def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense standardised feature arrays for every training-set row."""
+    rows, entries, stats = _fitted_preprocessing(spark, data_dir)
+    order = {c: i for i, c in enumerate(preprocess.NUMERIC_FEATURES + [e[2] for e in entries])}
+    stat_rows = sorted(((r["column_name"], r["median"], r["mean"], r["std_pop"])
+                        for r in stats.collect()), key=lambda t: order[t[0]])
+    return preprocess.design_matrix(rows, entries, stat_rows,
+                                    ["loan_id", "label_snapshot_date", "label", "split"])
