@@ -12,6 +12,7 @@ read back.  Defaults are the pipeline's standard parameters: months
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskmart.operators.common import checkpointed
 from riskmart.operators import (datasets, gold, ledger_reports, monitoring, preprocess, profiling,
-                                registry, scores, silver)
+                                registry, scores, scoring, silver, training)
 from riskmart.session import work_dir
 from riskmart.sources.store import read_store, write_months, write_single_csv
 from riskmart.sources.tables import read_table
@@ -455,3 +456,147 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
                         for r in stats.collect()), key=lambda t: order[t[0]])
     return preprocess.design_matrix(rows, entries, stat_rows,
                                     ["loan_id", "label_snapshot_date", "label", "split"])
+
+
+# ---------------------------------------------------------------- training and scoring
+
+
+SCORING_MONTH = dt.date(2024, 12, 1)
+
+# Search plans of the runnable jobs.  The library defaults are the full
+# grids (48 / 48 / 4 / 18 points, 10 sampled points, 3 folds); the jobs keep
+# the grid structure, folds and sampling but use fewer trees so that a run
+# finishes in minutes on one machine.
+QUICK_BOOSTED = training.SearchPlan(space=training.SearchSpace(trees=(10, 20)), n_iter=3,
+                                    parallelism=8)
+QUICK_FOREST = training.SearchPlan(space=training.SearchSpace(forest_trees=(20, 40)), n_iter=4,
+                                   parallelism=8)
+FULL_LOGISTIC = training.SearchPlan(parallelism=8)
+JOB_PLANS = {"boosted_depthwise": QUICK_BOOSTED, "boosted_leafwise": QUICK_BOOSTED,
+             "random_forest": QUICK_FOREST, "logistic": FULL_LOGISTIC}
+
+
+def _search_report(spark, family, run: training.FittedRun) -> DataFrame:
+    rows = [(family, i + 1, json.dumps(p, sort_keys=True), float(auc), p == run.params)
+            for i, (p, auc) in enumerate(sorted(run.cv_results, key=lambda t: -t[1]))]
+    return spark.createDataFrame(
+        rows, "model_family string, rank int, hp_params string, mean_cv_auc double, selected boolean")
+
+
+def _train(spark, data_dir, family, train_date=TRAIN_DATE):
+    rows = assigned_frame(spark, data_dir, train_date)
+    return rows, training.train_family(rows, family, JOB_PLANS[family])
+
+
+def train_boosted_depthwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded random search over the depth-wise boosted-tree grid; CV AUC per point."""
+    return _search_report(spark, "boosted_depthwise", _train(spark, data_dir, "boosted_depthwise")[1])
+
+
+def train_boosted_leaf_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded random search over the leaf-capped boosted-tree grid; CV AUC per point."""
+    return _search_report(spark, "boosted_leafwise", _train(spark, data_dir, "boosted_leafwise")[1])
+
+
+def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """L2 logistic regression over four penalty strengths; CV AUC per point."""
+    return _search_report(spark, "logistic", _train(spark, data_dir, "logistic")[1])
+
+
+def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded random search over the random-forest grid; CV AUC per point."""
+    return _search_report(spark, "random_forest", _train(spark, data_dir, "random_forest")[1])
+
+
+def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random search (up to 10 points, 3 stratified folds) for the random forest."""
+    return train_random_forest(spark, data_dir)
+
+
+def _run(spark, data_dir, family, bank, train_date=TRAIN_DATE):
+    rows, fitted = _train(spark, data_dir, family, train_date)
+    keep = ["loan_id", "label_snapshot_date", "label", "split"]
+    scored = training.score_rows(fitted.model, rows, keep)
+    record = training.run_record(spark, family, train_date, fitted, training.split_metrics(scored))
+    version = training.model_version(family, train_date)
+    scoring.save_artifact(fitted.model, record, f"{bank}/{version}")
+    record.write.mode("append").parquet(f"{bank}/model_runs")
+    return version, fitted, record
+
+
+def training_run(spark: SparkSession, data_dir: str, family: str = "logistic") -> DataFrame:
+    """Train one family end to end, save the model and append its run record."""
+    bank = work_dir(spark, "model_bank")
+    _, _, record = _run(spark, data_dir, family, bank)
+    return spark.read.parquet(f"{bank}/model_runs")
+
+
+def _all_labels_with_features(spark, data_dir):
+    labels = label_store_frame(spark, data_dir).withColumn("split", F.lit("all"))
+    return datasets.training_set(labels, feature_store_frame(spark, data_dir))
+
+
+def sanity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leakage check: 200-tree forest, applications before 2024-01 vs later; AUC per split."""
+    _, auc = training.sanity_model(_all_labels_with_features(spark, data_dir), dt.date(2024, 1, 1))
+    return auc
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most important features of the sanity forest."""
+    model, _ = training.sanity_model(_all_labels_with_features(spark, data_dir), dt.date(2024, 1, 1))
+    top = training.feature_importance(model, preprocess.NUMERIC_FEATURES)
+    return spark.createDataFrame(top, "rank int, feature string, importance double")
+
+
+def batch_score(spark: SparkSession, data_dir: str, month=SCORING_MONTH) -> DataFrame:
+    """Train and save a logistic model, reload it and score one month's applicants."""
+    bank = work_dir(spark, "model_bank")
+    version, _, _ = _run(spark, data_dir, "logistic", bank)
+    model, _ = scoring.load_artifact(spark, f"{bank}/{version}")
+    feats = feature_store_frame(spark, data_dir).where(F.col("snapshot_date") == F.lit(month))
+    scored = scoring.batch_score(model, feats, version)
+    path = work_dir(spark, "predictions")
+    write_months(scored, path, [month], extra_partitions=("model_id",))
+    return read_store(spark, path, scored.schema)
+
+
+def shadow_score(spark: SparkSession, data_dir: str, month=SCORING_MONTH) -> DataFrame:
+    """Train two candidates, select and promote a champion, then score the champion
+    alias and every candidate for one month, keyed by requested and resolved name."""
+    bank = work_dir(spark, "model_bank")
+    for family in ("logistic", "random_forest"):
+        _run(spark, data_dir, family, bank)
+    runs = spark.read.parquet(f"{bank}/model_runs").withColumn(
+        "trained_at", F.current_timestamp())
+    picked = registry.select_champion(registry.candidate_leaderboard(runs))
+    no_requests = spark.createDataFrame([], "model_version string, requested_at timestamp")
+    champions = registry.resolve_champion(spark, registry.promotion_log(picked, no_requests),
+                                          month, month)
+    requested = {r["model_version"]: r["model_version"] for r in runs.select("model_version").collect()}
+    for r in champions.collect():
+        requested[monitoring.CHAMPION] = r["champion_model"]
+    feats = feature_store_frame(spark, data_dir).where(F.col("snapshot_date") == F.lit(month))
+    scored = scoring.shadow_score(spark, feats, requested, bank)
+    path = work_dir(spark, "predictions")
+    write_months(scored, path, [month], extra_partitions=("model_id",))
+    return read_store(spark, path, scored.schema)
+
+
+def model_artifact_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a fitted model with its run record, reload both and compare scores row by row."""
+    bank = work_dir(spark, "model_bank")
+    version, fitted, record = _run(spark, data_dir, "logistic", bank)
+    model, stored = scoring.load_artifact(spark, f"{bank}/{version}")
+    feats = feature_store_frame(spark, data_dir)
+    before = scoring.batch_score(fitted.model, feats, version).withColumnRenamed(
+        "model_predictions", "before")
+    after = scoring.batch_score(model, feats, version).withColumnRenamed("model_predictions", "after")
+    keys = ["customer_id", "snapshot_date", "model_id", "model_name"]
+    both = before.join(after, keys, "full_outer")
+    compared = both.agg(F.count(F.lit(1)).alias("n_rows"),
+                        F.count_if(F.col("before").eqNullSafe(F.col("after"))).alias("n_identical"),
+                        F.max(F.abs(F.col("before") - F.col("after"))).alias("max_abs_diff"))
+    meta = stored.select("model_version", "train_start", "train_end", "oot_start", "oot_end",
+                         "auc_train", "auc_test", "auc_oot", F.size("feature_columns").alias("n_features"))
+    return meta.join(compared, F.lit(True), "left")

@@ -140,22 +140,32 @@ def _num(x: float) -> str:
     return f"CAST('{float(x)!r}' AS DOUBLE)"
 
 
-def standardise_sql(entries, stats: list[tuple[str, float, float, float]],
-                    keep: list[str]) -> str:
+STANDARDISED_PREFIX = "z__"
+
+
+def standardised_name(column: str) -> str:
+    return STANDARDISED_PREFIX + column
+
+
+def standardise_sql(entries, stats: list[tuple[str, float, float, float]]) -> str:
     """One SQL projection from a feature-store row to the standardised inputs.
 
-    ``stats`` is (column, median, mean, std_pop) in model column order; an
-    input column the row cannot provide is 0 before standardising.
+    ``stats`` is (column, median, mean, std_pop) in model column order.  All
+    input columns pass through; each standardised input is added as
+    ``z__<column>``.  An input the row cannot provide is 0 before
+    standardising.
     """
     raw = {**numeric_sql(), **indicator_sql(entries)}
-    parts = [f"`{k}`" for k in keep]
+    parts = ["*"]
     for name, median, mean, std in stats:
         src = raw.get(name, "0.0D")
-        parts.append(f"(COALESCE({src}, {_num(median)}) - {_num(mean)}) / {_num(std)} AS `{name}`")
+        parts.append(f"(COALESCE({src}, {_num(median)}) - {_num(mean)}) / {_num(std)}"
+                     f" AS `{standardised_name(name)}`")
     return "SELECT " + ", ".join(parts) + " FROM __THIS__"
 
 
 def design_matrix(rows: DataFrame, entries, stats, keep: list[str]) -> DataFrame:
     """Rows with ``features``: the standardised inputs as one array, in model column order."""
-    projected = SQLTransformer(statement=standardise_sql(entries, stats, keep)).transform(rows)
-    return projected.select(*keep, F.array(*[F.col(s[0]) for s in stats]).alias("features"))
+    projected = SQLTransformer(statement=standardise_sql(entries, stats)).transform(rows)
+    return projected.select(*keep, F.array(*[F.col(standardised_name(s[0])) for s in stats])
+                            .alias("features"))
