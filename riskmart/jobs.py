@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from riskmart.operators.common import checkpointed
 from riskmart.operators import (datasets, gold, ledger_reports, monitoring, preprocess, profiling,
                                 registry, scores, scoring, silver, training)
+from riskmart.operators.common import keep_months
+from riskmart.plans import medallion, upsert
 from riskmart.session import work_dir
-from riskmart.sources.store import read_store, write_months, write_single_csv
+from riskmart.sources.store import read_months, read_store, write_months, write_single_csv
+from riskmart.streaming import ledger_ingest
 from riskmart.sources.tables import read_table
 
 FIRST_MONTH = dt.date(2023, 1, 1)
@@ -600,3 +603,76 @@ def model_artifact_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     meta = stored.select("model_version", "train_start", "train_end", "oot_start", "oot_end",
                          "auc_train", "auc_test", "auc_oot", F.size("feature_columns").alias("n_features"))
     return meta.join(compared, F.lit(True), "left")
+
+
+# ---------------------------------------------------------------- landing, medallion, streams
+
+
+def _land(spark, data_dir, name, first=FIRST_MONTH, last=LAST_MONTH, fmt="parquet"):
+    raw = keep_months(read_table(spark, data_dir, name), first, last)
+    path = work_dir(spark, f"bronze_{name}")
+    write_months(raw, path, month_list(first, last), fmt=fmt)
+    return read_months(spark, path, raw.schema, first, last, fmt=fmt)
+
+
+def bronze_ledger_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ledger landed unchanged by snapshot month (2023-01 to 2024-12)."""
+    return _land(spark, data_dir, "loan_ledger")
+
+
+def bronze_attributes_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw applicant attributes landed unchanged, personal data included."""
+    return _land(spark, data_dir, "applicant_attributes")
+
+
+def bronze_financials_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw applicant financials landed unchanged."""
+    return _land(spark, data_dir, "applicant_financials")
+
+
+def bronze_clickstream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw clickstream landed unchanged."""
+    return _land(spark, data_dir, "clickstream")
+
+
+def _monthly_sources(spark, data_dir):
+    return {n: read_table(spark, data_dir, n) for n in _MONTHLY}
+
+
+def medallion_month(spark: SparkSession, data_dir: str, month=dt.date(2024, 6, 1)) -> DataFrame:
+    """Land, clean, label and featurise one month; rows written per table."""
+    root = work_dir(spark, "medallion")
+    return medallion.run_month(spark, _monthly_sources(spark, data_dir), root, month)
+
+
+def medallion_backfill(spark: SparkSession, data_dir: str, first=FIRST_MONTH,
+                       last=LAST_MONTH) -> DataFrame:
+    """Land, clean, label and featurise every month of the range, resumably."""
+    root = work_dir(spark, "medallion")
+    return medallion.run_range(spark, _monthly_sources(spark, data_dir), root, first, last)
+
+
+def ledger_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the ledger into an append-only landed table without re-deliveries."""
+    root = work_dir(spark, "ledger_stream")
+    ledger_ingest.ingest(spark, f"{data_dir.rstrip('/')}/loan_ledger*.parquet", f"{root}/landed",
+                         f"{root}/_checkpoint")
+    return ledger_ingest.read_landed(spark, f"{root}/landed")
+
+
+def ledger_upsert(spark: SparkSession, data_dir: str,
+                  cut=dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Current-state ledger: rows landed before and after a cut merged as two batches."""
+    target = f"{work_dir(spark, 'ledger_current')}/ledger"
+    ledger = read_table(spark, data_dir, "loan_ledger")
+    upsert.merge_latest(spark, ledger.where(F.col("ingested_at") < F.lit(cut)), target)
+    upsert.merge_latest(spark, ledger.where(F.col("ingested_at") >= F.lit(cut)), target)
+    return upsert.read_current(spark, target)
+
+
+def feature_psi(spark: SparkSession, data_dir: str, baseline_month=TRAIN_DATE) -> DataFrame:
+    """PSI of each numeric feature per application month after 2024-09-01."""
+    features = feature_store_frame(spark, data_dir)
+    num = preprocess.numeric_expressions()
+    wide = features.select("snapshot_date", *[e.alias(n) for n, e in num.items()])
+    return monitoring.feature_psi(checkpointed(wide), list(num), baseline_month)
