@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.functions.dates import add_months, as_date
+from riskmart.operators.gold import feature_store_cte, label_store_cte
 from riskmart.operators.ranking import cumulative_weights
 from riskmart.schemas import FEATURE_STORE_COLUMNS
 
@@ -74,3 +75,32 @@ def split_stats(rows: DataFrame) -> DataFrame:
     """Rows and label rate per split."""
     return rows.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"),
                                      F.avg("label").alias("label_rate"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the windows and the training set.
+
+
+TEMPORAL_SPLIT_CTE = f"""{label_store_cte()}, temporal_split AS (
+  SELECT loan_id, customer_id, label, label_def, snapshot_date,
+         CASE WHEN snapshot_date >= DATE '2024-07-01' THEN 'oot' ELSE 'train_test' END AS split
+  FROM label_store WHERE snapshot_date >= DATE '2023-07-01' AND snapshot_date < DATE '2024-09-01'
+)"""
+
+TEMPORAL_SPLIT_SQL = (f"WITH {TEMPORAL_SPLIT_CTE} "
+                      "SELECT loan_id, customer_id, label, snapshot_date, split FROM temporal_split")
+
+_FEATURES = ", ".join(f"f.{c}" for c in FEATURE_COLUMNS)
+
+TRAINING_SET_SQL = f"""WITH {TEMPORAL_SPLIT_CTE.replace(label_store_cte(), label_store_cte()
+                                                          .replace("silver_loans", "tl_loans"))},
+{feature_store_cte()}
+SELECT t.loan_id, t.customer_id, t.label, t.label_def, t.snapshot_date AS label_snapshot_date,
+       CAST(t.snapshot_date - INTERVAL 6 MONTH AS DATE) AS application_date, t.split, {_FEATURES}
+FROM temporal_split t LEFT JOIN feature_store f
+  ON f.customer_id = t.customer_id AND f.snapshot_date = CAST(t.snapshot_date - INTERVAL 6 MONTH AS DATE)"""
+
+CATEGORY_VOCABULARY_SQL = "WITH ts AS (" + TRAINING_SET_SQL + ") " + " UNION ALL ".join(
+    f"SELECT DISTINCT '{c}' AS column_name, {c} AS value, '{c}_' || {c} AS feature_name FROM ts "
+    f"WHERE {c} IS NOT NULL UNION ALL SELECT '{c}', NULL, '{c}_nan'"
+    for c in ("occupation", "credit_mix", "payment_of_min_amount", "payment_behaviour"))

@@ -45,3 +45,9 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str) -> None:
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(LOAN_LEDGER).parquet(target).select(*[f.name for f in LOAN_LEDGER.fields])
+
+
+# Reference SQL (DuckDB dialect): the current state is the latest landed
+# version of each loan and month.
+LEDGER_UPSERT_SQL = """SELECT * FROM loan_ledger
+QUALIFY row_number() OVER (PARTITION BY loan_id, snapshot_date ORDER BY ingested_at DESC) = 1"""

@@ -94,3 +94,15 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     frame is sorted by the caller; a single partition keeps that order.
     """
     (df.coalesce(1).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path))
+
+
+# Reference SQL (DuckDB dialect): a landed month range holds the raw rows of
+# those months unchanged.
+def landed_rows_sql(table: str, first: str = "2023-01-01", last: str = "2024-12-01") -> str:
+    return f"SELECT * FROM {table} WHERE snapshot_date BETWEEN DATE '{first}' AND DATE '{last}'"
+
+
+BRONZE_LEDGER_LANDING_SQL = landed_rows_sql("loan_ledger")
+BRONZE_ATTRIBUTES_LANDING_SQL = landed_rows_sql("applicant_attributes")
+BRONZE_FINANCIALS_LANDING_SQL = landed_rows_sql("applicant_financials")
+BRONZE_CLICKSTREAM_LANDING_SQL = landed_rows_sql("clickstream")

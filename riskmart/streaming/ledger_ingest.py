@@ -51,3 +51,8 @@ def read_landed(spark: SparkSession, target: str) -> DataFrame:
     """The landed table (only committed files, through the sink's log)."""
     return spark.read.schema(LOAN_LEDGER).parquet(target).select(
         *[f.name for f in LOAN_LEDGER.fields])
+
+
+# Reference SQL (DuckDB dialect): once drained, the landed table holds each
+# distinct ledger row once.
+LEDGER_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM loan_ledger"
