@@ -266,8 +266,7 @@ def monitoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     report = monitoring.monitoring_summary(monitoring_frame(spark, data_dir))
     path = work_dir(spark, "monitoring_summary")
     write_single_csv(report, path)
-    return spark.read.schema(report.schema).option("header", True).csv(path).orderBy(
-        "model_id", "snapshot_date")
+    return read_store(spark, path, report.schema, fmt="csv").orderBy("model_id", "snapshot_date")
 
 
 def performance_series(spark: SparkSession, data_dir: str) -> DataFrame:

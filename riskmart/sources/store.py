@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CSV_OPTIONS = {"header": "true", "escape": '"', "quoteAll": "false"}
+# CSV: quotes escaped by doubling, and NULL written as \N so that it stays
+# apart from the empty string (which is written as "").
+_CSV_OPTIONS = {"header": "true", "escape": '"', "quoteAll": "false", "nullValue": "\\N"}
 
 
 def _as_date(value) -> dt.date:
