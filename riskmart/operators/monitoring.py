@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.operators.ranking import population_stability
-from riskmart.operators.scores import (cohort_stats, latest_runs, score_psi, score_summary,
-                                       scoring_months)
+from riskmart.operators.registry import RESOLVE_CHAMPION_CTE
+from riskmart.operators.scores import (cohort_pairs_cte, cohort_stats, latest_runs, psi_sql,
+                                       score_psi, score_summary, scoring_months)
 
 AUC_FLOOR = 0.85
 PSI_WATCH = 0.10
@@ -179,3 +180,93 @@ def feature_psi(features: DataFrame, numeric_columns: list[str], baseline_month,
     current = long.where(F.col("snapshot_date") > base_month)
     return population_stability(current, baseline, ["column_name"], "snapshot_date", "value",
                                 approx_accuracy=approx_accuracy)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the monitoring reports: the champion
+# alias from the promotion replay, cohort AUC by its pairwise definition,
+# PSI from quantile_cont deciles, and the verdict rules.
+
+def _monitoring_ctes(with_champion: bool) -> str:
+    champion = ""
+    if with_champion:
+        champion = """
+  UNION ALL
+  SELECT 'champion', l.model_version, l.customer_id, l.snapshot_date, l.score
+  FROM live_scores l JOIN champion_months c
+    ON c.champion_model = l.model_version AND c.snapshot_date = l.snapshot_date"""
+    return f"""{RESOLVE_CHAMPION_CTE}, {cohort_pairs_cte()},
+runs AS (SELECT model_version, auc_oot FROM model_runs
+         QUALIFY row_number() OVER (PARTITION BY model_version ORDER BY trained_at DESC) = 1),
+monitored AS (
+  SELECT model_version AS model_id, model_version AS model_name, customer_id, snapshot_date, score
+  FROM live_scores{champion}
+),
+summary AS (
+  SELECT model_id, snapshot_date, any_value(model_name) AS model_name, count(*) AS n_scored,
+         avg(score) AS avg_score
+  FROM monitored GROUP BY model_id, snapshot_date
+),
+perf AS (
+  SELECT s.model_id, s.snapshot_date, s.model_name, COALESCE(c.n, 0) AS n_labels_matured, c.auc,
+         round(2 * c.auc - 1, 4) AS gini, c.n_defaults / c.n AS actual_default_rate,
+         c.avg_score AS avg_predicted_prob, s.n_scored, s.avg_score
+  FROM summary s LEFT JOIN cohort_stats c
+    ON c.model_version = s.model_name
+   AND c.application_month = CAST(s.snapshot_date - INTERVAL 6 MONTH AS DATE)
+),
+baseline AS (SELECT * FROM monitored m WHERE snapshot_date =
+             (SELECT min(snapshot_date) FROM monitored x WHERE x.model_id = m.model_id)),
+{psi_sql('monitored', 'baseline', 'model_id', 'snapshot_date', 'score')},
+gov AS (
+  SELECT p.model_id, p.snapshot_date, p.auc,
+         lag(p.auc) OVER (PARTITION BY p.model_id ORDER BY p.snapshot_date) AS prev_auc, x.psi
+  FROM psi x LEFT JOIN perf p USING (model_id, snapshot_date)
+),
+verdicts AS (
+  SELECT *, CASE WHEN (COALESCE(auc < 0.85, false) AND COALESCE(prev_auc < 0.85, false))
+                      OR COALESCE(psi > 0.25, false) THEN 'retrain'
+                 WHEN COALESCE(auc < 0.85, false) OR COALESCE(psi > 0.10, false) THEN 'watch'
+                 ELSE 'ok' END AS status
+  FROM gov
+),
+monitoring AS (
+  SELECT p.snapshot_date, p.model_id, p.model_name,
+         strftime(CAST(p.snapshot_date - INTERVAL 6 MONTH AS DATE), '%Y-%m-%d') AS cohort_application_month,
+         CAST(p.n_labels_matured AS INTEGER) AS n_labels_matured, p.auc, p.gini,
+         p.actual_default_rate, p.avg_predicted_prob,
+         CAST(p.n_scored AS INTEGER) AS n_scored_this_month, p.avg_score AS avg_score_this_month,
+         round(v.psi, 4) AS psi_vs_deployment, round(r.auc_oot, 4) AS auc_oot_at_training,
+         round(round(r.auc_oot, 4) - p.auc, 4) AS auc_drop, v.status
+  FROM perf p LEFT JOIN verdicts v USING (model_id, snapshot_date)
+  LEFT JOIN runs r ON r.model_version = p.model_name
+)"""
+
+
+COHORT_PERFORMANCE_SQL = f"""WITH RECURSIVE {_monitoring_ctes(False)}
+SELECT model_id AS model_version, snapshot_date, n_labels_matured, auc, gini, actual_default_rate,
+       avg_predicted_prob FROM perf"""
+
+GOVERNANCE_STATUS_SQL = f"""WITH RECURSIVE {_monitoring_ctes(False)}
+SELECT model_id AS model_version, snapshot_date, auc, prev_auc, psi, status FROM verdicts"""
+
+MONITORING_TABLE_SQL = f"WITH RECURSIVE {_monitoring_ctes(True)} SELECT * FROM monitoring"
+
+MONITORING_SUMMARY_SQL = f"""WITH RECURSIVE {_monitoring_ctes(True)}
+SELECT {", ".join(SUMMARY_COLUMNS)} FROM monitoring ORDER BY model_id, snapshot_date"""
+
+PERFORMANCE_SERIES_SQL = f"""WITH RECURSIVE {_monitoring_ctes(True)}
+SELECT model_id, snapshot_date, auc,
+       first(auc_oot_at_training ORDER BY snapshot_date) OVER (PARTITION BY model_id) AS auc_oot_first,
+       0.85 AS auc_floor FROM monitoring"""
+
+STABILITY_SERIES_SQL = f"""WITH RECURSIVE {_monitoring_ctes(True)}
+SELECT model_id, snapshot_date, psi_vs_deployment, 0.10 AS psi_watch, 0.25 AS psi_retrain
+FROM monitoring"""
+
+CALIBRATION_SERIES_SQL = f"""WITH RECURSIVE {_monitoring_ctes(True)}
+SELECT 'predicted' AS series, model_id AS series_name, snapshot_date, avg_predicted_prob AS rate
+FROM monitoring
+UNION ALL
+SELECT 'actual', 'actual', snapshot_date, arg_min(actual_default_rate, model_id) FROM monitoring
+GROUP BY snapshot_date"""
