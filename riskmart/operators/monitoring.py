@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmart.operators.gold import feature_store_cte
+from riskmart.operators.preprocess import NUMERIC_FEATURES
 from riskmart.operators.ranking import population_stability
 from riskmart.operators.registry import RESOLVE_CHAMPION_CTE
 from riskmart.operators.scores import (cohort_pairs_cte, cohort_stats, latest_runs, psi_sql,
@@ -270,3 +272,31 @@ FROM monitoring
 UNION ALL
 SELECT 'actual', 'actual', snapshot_date, arg_min(actual_default_rate, model_id) FROM monitoring
 GROUP BY snapshot_date"""
+
+
+def _feature_values_sql() -> str:
+    from_arrays = {"mean": "fe_mean", "std": "fe_std", "latest": "fe_latest"}
+    cols = []
+    for name in NUMERIC_FEATURES:
+        if name.startswith("fe_") and name.rsplit("_", 1)[1] in from_arrays:
+            base, kind = name.rsplit("_", 1)
+            idx = int(base.split("_")[1])
+            cols.append(f"CAST({from_arrays[kind]}[{idx}] AS DOUBLE) AS {name}")
+        else:
+            cols.append(f"CAST({name} AS DOUBLE) AS {name}")
+    return ", ".join(cols)
+
+
+FEATURE_PSI_SQL = f"""WITH {feature_store_cte()},
+wide AS (SELECT snapshot_date, {_feature_values_sql()} FROM feature_store),
+long AS (UNPIVOT wide ON {", ".join(NUMERIC_FEATURES)} INTO NAME column_name VALUE value),
+long_all AS (
+  SELECT w.snapshot_date, c.column_name, l.value
+  FROM (SELECT DISTINCT snapshot_date FROM wide) w
+  CROSS JOIN (SELECT unnest([{", ".join(repr(c) for c in NUMERIC_FEATURES)}]) AS column_name) c
+  LEFT JOIN long l ON l.snapshot_date = w.snapshot_date AND l.column_name = c.column_name
+),
+feature_baseline AS (SELECT * FROM long WHERE snapshot_date = DATE '2024-09-01'),
+feature_current AS (SELECT * FROM long_all WHERE snapshot_date > DATE '2024-09-01'),
+{psi_sql('feature_current', 'feature_baseline', 'column_name', 'snapshot_date', 'value')}
+SELECT column_name, snapshot_date, psi FROM psi"""

@@ -343,3 +343,8 @@ def _duplicate_sql(t: str, key: list[str]) -> str:
 DUPLICATE_ROW_REPORT_SQL = " UNION ALL ".join(
     _duplicate_sql(t, NATURAL_KEYS.get(t, ["customer_id", "snapshot_date"]))
     for t in _MONTHLY_SOURCES + ["score_log"])
+
+OFFENDING_ROWS_SQL = """SELECT * FROM applicant_attributes WHERE ssn = '#F%$D@*&8'
+ORDER BY customer_id NULLS FIRST, snapshot_date NULLS FIRST, name NULLS FIRST, age NULLS FIRST,
+         ssn NULLS FIRST, occupation NULLS FIRST
+LIMIT 20"""

@@ -165,10 +165,25 @@ SELECT model_version, application_month, n, n_defaults, auc, 2 * auc - 1 AS gini
 
 
 def psi_sql(values: str, baseline: str, group: str, period: str, value: str) -> str:
-    """PSI stated directly: baseline deciles by quantile_cont, bins by counting edges."""
-    return f"""psi_edges AS (
-  SELECT {group}, quantile_cont({value}, [0.1,0.2,0.3,0.4,0.5,0.6,0.7,0.8,0.9]) AS edges
-  FROM {baseline} GROUP BY {group}
+    """PSI stated directly: deciles interpolated between ranked baseline values, bins by
+    counting edges at or below a value."""
+    return f"""psi_ranked AS (
+  SELECT {group}, {value}, row_number() OVER (PARTITION BY {group} ORDER BY {value}) - 1 AS k,
+         count(*) OVER (PARTITION BY {group}) AS n
+  FROM {baseline} WHERE {value} IS NOT NULL
+), psi_pos AS (
+  SELECT DISTINCT r.{group}, q.q, q.q * (r.n - 1) AS pos
+  FROM psi_ranked r CROSS JOIN (SELECT unnest([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[])
+                                AS q) q
+), psi_edge_values AS (
+  SELECT p.{group}, p.q, p.pos,
+         max(CASE WHEN r.k = floor(p.pos) THEN r.{value} END) AS lo,
+         max(CASE WHEN r.k = ceil(p.pos) THEN r.{value} END) AS hi
+  FROM psi_pos p JOIN psi_ranked r ON r.{group} = p.{group} AND r.k IN (floor(p.pos), ceil(p.pos))
+  GROUP BY p.{group}, p.q, p.pos
+), psi_edges AS (
+  SELECT {group}, list(lo + (pos - floor(pos)) * (hi - lo) ORDER BY q) AS edges
+  FROM psi_edge_values GROUP BY {group}
 ), psi_binned_base AS (
   SELECT b.{group}, len(list_filter(e.edges, lambda x: x <= b.{value})) AS bin
   FROM {baseline} b JOIN psi_edges e USING ({group})
@@ -187,9 +202,9 @@ def psi_sql(values: str, baseline: str, group: str, period: str, value: str) ->
   SELECT p.{group}, p.{period}, unnest(range(10)) AS bin FROM psi_periods p
 ), psi AS (
   SELECT g.{group}, g.{period},
-         sum((COALESCE(c.share, 0) + 1e-6 - (COALESCE(b.share, 0) + 1e-6))
-             * ln((COALESCE(c.share, 0) + 1e-6) / (COALESCE(b.share, 0) + 1e-6))) AS psi,
-         bool_or(c.share IS NOT NULL) AS has_values
+         CASE WHEN bool_or(c.share IS NOT NULL) THEN
+           sum((COALESCE(c.share, 0) + 1e-6 - (COALESCE(b.share, 0) + 1e-6))
+               * ln((COALESCE(c.share, 0) + 1e-6) / (COALESCE(b.share, 0) + 1e-6))) END AS psi
   FROM psi_grid g
   LEFT JOIN psi_cur c ON c.{group} = g.{group} AND c.{period} = g.{period} AND c.bin = g.bin
   LEFT JOIN psi_base b ON b.{group} = g.{group} AND b.bin = g.bin

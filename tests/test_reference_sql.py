@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from riskmart import jobs
-from riskmart.operators import (datasets, gold, ledger_reports, profiling, registry, scores,
-                                silver)
-from riskmart.plans import upsert
+from riskmart.operators import (datasets, gold, ledger_reports, monitoring, profiling, registry,
+                                scores, silver)
+from riskmart.plans import medallion, upsert
 from riskmart.sources import store
 from riskmart.streaming import ledger_ingest
 from tests.compare import assert_same
@@ -55,9 +55,24 @@ CASES = [
     (jobs.temporal_split, datasets.TEMPORAL_SPLIT_SQL),
     (jobs.training_set, datasets.TRAINING_SET_SQL),
     (jobs.category_vocabulary, datasets.CATEGORY_VOCABULARY_SQL),
+    (jobs.cohort_performance, monitoring.COHORT_PERFORMANCE_SQL),
+    (jobs.governance_status, monitoring.GOVERNANCE_STATUS_SQL),
+    (jobs.monitoring_table, monitoring.MONITORING_TABLE_SQL),
+    (jobs.performance_series, monitoring.PERFORMANCE_SERIES_SQL),
+    (jobs.stability_series, monitoring.STABILITY_SERIES_SQL),
+    (jobs.calibration_series, monitoring.CALIBRATION_SERIES_SQL),
+    (jobs.feature_psi, monitoring.FEATURE_PSI_SQL),
+    (jobs.offending_rows, profiling.OFFENDING_ROWS_SQL),
+    (jobs.medallion_month, medallion.MEDALLION_MONTH_SQL),
+    (jobs.medallion_backfill, medallion.MEDALLION_BACKFILL_SQL),
 ]
 
 
+def test_monitoring_summary_is_ordered(spark, sf001):
+    assert_same(jobs.monitoring_summary(spark, sf001), sf001, monitoring.MONITORING_SUMMARY_SQL,
+                ordered=True)
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
