@@ -29,6 +29,7 @@ def local_session(app_name: str = "riskmart", cores: int | str = "*",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", os.environ.get("RISKMART_DRIVER_MEMORY", "8g"))
     )
     spark = builder.getOrCreate()
