@@ -39,10 +39,6 @@ def applicant_join(attributes: DataFrame, financials: DataFrame) -> DataFrame:
                          *SILVER_FINANCIAL_COLUMNS)
 
 
-def _exact_sum(c):
-    return F.sum(F.col(c).cast("decimal(38,0)"))
-
-
 def point_in_time_features(applications: DataFrame, clickstream: DataFrame) -> DataFrame:
     """Clickstream summary per application, using only months up to the application.
 
@@ -55,7 +51,9 @@ def point_in_time_features(applications: DataFrame, clickstream: DataFrame) -> D
     per (customer, month) with partial aggregation, so a customer with very
     many rows collapses to one row per month before any shuffle by customer.
     A running window per customer over those monthly rows then accumulates
-    exact integer counts, sums and sums of squares.  No application is paired
+    exact integer counts, sums (64-bit) and sums of squares (38-digit
+    decimals), so the sample deviation has no rounding before the final
+    division.  No application is paired
     with individual history rows and future months are never read into an
     earlier application's totals.
     """
@@ -71,7 +69,7 @@ def point_in_time_features(applications: DataFrame, clickstream: DataFrame) -> D
                .groupBy("customer_id", "snapshot_date")
                .agg(F.max("is_application").alias("is_application"),
                     *[F.count(c).alias(f"n_{c}") for c in fe],
-                    *[_exact_sum(c).alias(f"s_{c}") for c in fe],
+                    *[F.sum(c).alias(f"s_{c}") for c in fe],
                     *[F.sum(F.col(c).cast("decimal(38,0)") * F.col(c).cast("decimal(38,0)"))
                       .alias(f"q_{c}") for c in fe],
                     F.min("row").alias("month_row")))
@@ -88,7 +86,8 @@ def point_in_time_features(applications: DataFrame, clickstream: DataFrame) -> D
         return F.when(n > 0, F.col(f"s_{c}").cast("double") / n)
 
     def std(c):
-        n, s, q = F.col(f"n_{c}").cast("decimal(20,0)"), F.col(f"s_{c}"), F.col(f"q_{c}")
+        n = F.col(f"n_{c}").cast("decimal(20,0)")
+        s, q = F.col(f"s_{c}").cast("decimal(20,0)"), F.col(f"q_{c}")
         spread = (n * q - s * s).cast("double")
         return F.when(F.col(f"n_{c}") >= 2,
                       F.sqrt(F.greatest(spread, F.lit(0.0))
