@@ -15,19 +15,17 @@ import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-
-from riskmart.functions.dates import month_list
 from pyspark.sql import functions as F
 
-from riskmart.operators.common import checkpointed
+from riskmart.functions.dates import month_list
 from riskmart.operators import (datasets, gold, ledger_reports, monitoring, preprocess, profiling,
                                 registry, scores, scoring, silver, training)
-from riskmart.operators.common import keep_months
+from riskmart.operators.common import checkpointed, keep_months
 from riskmart.plans import medallion, upsert
 from riskmart.session import work_dir
 from riskmart.sources.store import read_months, read_store, write_months, write_single_csv
-from riskmart.streaming import ledger_ingest
 from riskmart.sources.tables import read_table
+from riskmart.streaming import ledger_ingest
 
 FIRST_MONTH = dt.date(2023, 1, 1)
 LAST_MONTH = dt.date(2024, 12, 1)
@@ -510,9 +508,15 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _search_report(spark, "random_forest", _train(spark, data_dir, "random_forest")[1])
 
 
+SEARCH_FOREST = training.SearchPlan(space=training.SearchSpace(forest_trees=(20, 40)), n_iter=10,
+                                    parallelism=8)
+
+
 def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random search (up to 10 points, 3 stratified folds) for the random forest."""
-    return train_random_forest(spark, data_dir)
+    """Seeded random search of 10 of the 18 forest grid points with 3 stratified folds."""
+    rows = assigned_frame(spark, data_dir)
+    return _search_report(spark, "random_forest",
+                          training.train_family(rows, "random_forest", SEARCH_FOREST))
 
 
 def _run(spark, data_dir, family, bank, train_date=TRAIN_DATE):
