@@ -385,7 +385,8 @@ def training_set_frame(spark, data_dir, train_date=TRAIN_DATE):
 
 def assigned_frame(spark, data_dir, train_date=TRAIN_DATE):
     """Training-set rows with split train / test / oot, materialised once."""
-    return checkpointed(datasets.stratified_split(training_set_frame(spark, data_dir, train_date)))
+    rows = checkpointed(training_set_frame(spark, data_dir, train_date))
+    return checkpointed(datasets.stratified_split(rows))
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:

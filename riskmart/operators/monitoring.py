@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmart.operators.common import checkpointed
 from riskmart.operators.gold import feature_store_cte
 from riskmart.operators.preprocess import NUMERIC_FEATURES
 from riskmart.operators.ranking import population_stability
@@ -104,8 +105,12 @@ MONITORING_COLUMNS = [
 
 def monitoring_table(latest: DataFrame, labels: DataFrame, model_runs: DataFrame,
                      champions: DataFrame | None, mob: int = 6) -> DataFrame:
-    """The 15-column monitoring row per model_id and scoring month."""
-    monitored = monitored_scores(latest, model_runs, champions)
+    """The 15-column monitoring row per model_id and scoring month.
+
+    The monitored scores (every version plus the champion alias) feed five
+    aggregates, so they are checkpointed once.
+    """
+    monitored = checkpointed(monitored_scores(latest, model_runs, champions))
     summary = score_summary(monitored, "model_id")
     names = monitored.select("model_id", "snapshot_date", "model_name").distinct()
     cohort = cohort_performance(monitored, latest, labels, mob)

@@ -27,10 +27,28 @@ DEFAULT_BUCKETS = 256
 
 
 def _bucket_of(value: Column, edges: Column) -> Column:
-    """Number of bucket edges at or below ``value`` (edges are sorted)."""
+    """Number of edges at or below ``value`` (edges sorted ascending); for short edge lists."""
     return F.size(F.filter(edges, lambda e: e <= value))
 
 
+def _with_bucket(df: DataFrame, value: str, edges: str, out: str, max_edges: int) -> DataFrame:
+    """Add ``out`` = number of sorted ``edges`` at or below ``value``, by binary search.
+
+    One projection per halving step (log2 of the edge count), each a single
+    compare against one array element, instead of a scan of every edge.
+    """
+    step = 1
+    while step * 2 <= max_edges:
+        step *= 2
+    df = df.withColumn(out, F.lit(0))
+    while step >= 1:
+        candidate = F.col(out) + F.lit(step)
+        df = df.withColumn(out, F.when(F.try_element_at(F.col(edges), candidate) <= F.col(value),
+                                       candidate).otherwise(F.col(out)))
+        step //= 2
+    return df
+
+
 def cumulative_weights(df: DataFrame, groups: list[str], value: str, weights: list[str],
                        n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per distinct (group, value): each weight's sum at that value, strictly below it,
@@ -46,9 +64,8 @@ def cumulative_weights(df: DataFrame, groups: list[str], value: str, weights: li
     group_info = per_value.groupBy(*groups).agg(
         F.array_distinct(F.percentile_approx(value, probs, 4 * n_buckets)).alias("_edges"),
         *[F.sum(w).alias(f"total_{w}") for w in weights])
-    with_bucket = (per_value.join(group_info, groups)
-                   .withColumn("_bucket", _bucket_of(F.col(value), F.col("_edges")))
-                   .drop("_edges"))
+    with_bucket = _with_bucket(per_value.join(group_info, groups), value, "_edges", "_bucket",
+                               n_buckets - 1).drop("_edges")
     bucket_totals = with_bucket.groupBy(*groups, "_bucket").agg(
         *[F.sum(w).alias(f"_bt_{w}") for w in weights])
     earlier = (Window.partitionBy(*groups).orderBy("_bucket")
