@@ -199,10 +199,11 @@ def _selections(spark, data_dir):
     return registry.select_champion(registry.candidate_leaderboard(_runs(spark, data_dir)))
 
 
-def select_champion(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_champion(spark: SparkSession, data_dir: str, selections_path: str | None = None
+                    ) -> DataFrame:
     """Each train date's champion; appended to a selections table."""
     picked = _selections(spark, data_dir)
-    path = work_dir(spark, "selections")
+    path = selections_path or work_dir(spark, "selections")
     picked.write.mode("append").parquet(path)
     return spark.read.schema(picked.schema).parquet(path)
 
@@ -531,9 +532,14 @@ def _run(spark, data_dir, family, bank, train_date=TRAIN_DATE):
     return version, fitted, record
 
 
-def training_run(spark: SparkSession, data_dir: str, family: str = "logistic") -> DataFrame:
-    """Train one family end to end, save the model and append its run record."""
-    bank = work_dir(spark, "model_bank")
+def training_run(spark: SparkSession, data_dir: str, family: str = "logistic",
+                 bank: str | None = None) -> DataFrame:
+    """Train one family end to end, save the model and append its run record.
+
+    ``bank`` is the model folder (a fresh one under the checkpoint folder by
+    default); the run record is appended to its ``model_runs`` table.
+    """
+    bank = bank or work_dir(spark, "model_bank")
     _, _, record = _run(spark, data_dir, family, bank)
     return spark.read.parquet(f"{bank}/model_runs")
 

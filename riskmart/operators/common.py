@@ -46,3 +46,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def enforce_schema(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast the listed columns (a value that does not fit becomes NULL); others pass through.
+
+    ``try_cast`` keeps one bad value from failing a whole job under ANSI mode.
+    """
+    return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c)
+                       for c in df.columns])

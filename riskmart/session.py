@@ -2,8 +2,9 @@
 
 Jobs that write tables put them under the folder the cluster names in
 ``spark.checkpoint.dir``; the same folder is used by ``DataFrame.checkpoint``
-to cut long lineages.  Only when the setting is missing (a laptop or a unit
-test) is a private folder under the system temporary directory created.
+to cut long lineages.  Only a local-mode session (a laptop or a unit test)
+without the setting gets a private folder under the system temporary
+directory; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to shared storage: riskmart writes "
+                               "checkpoints and job tables there")
         configured = tempfile.mkdtemp(prefix="riskmart-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
