@@ -56,3 +56,13 @@ def test_quarantine_split_is_complete(spark):
                      "L3": {"null_amount", "negative_amount", "late_arrival"}}
     counts = {r["rule"]: r["n_rows"] for r in ledger_reports.ledger_quality_checks(ledger).collect()}
     assert counts["late_arrival"] == 1 and counts["null_installment_num"] == 0
+
+
+@settings(max_examples=4, deadline=None)
+@given(values=st.lists(st.integers(-20, 20), min_size=1, max_size=80),
+       q=st.sampled_from([0.0, 0.1, 0.5, 0.99, 1.0]))
+def test_exact_quantile_matches_linear_interpolation(spark, values, q):
+    import numpy as np
+    df = spark.createDataFrame([("g", float(v)) for v in values], "g string, v double")
+    got = ranking.exact_quantiles(df, ["g"], "v", [q], n_buckets=4).collect()[0]["quantile"]
+    assert abs(got - float(np.percentile(values, q * 100, method="linear"))) < 1e-9
