@@ -204,8 +204,9 @@ def select_champion(spark: SparkSession, data_dir: str, selections_path: str | N
     """Each train date's champion; appended to a selections table."""
     picked = _selections(spark, data_dir)
     path = selections_path or work_dir(spark, "selections")
-    picked.write.mode("append").parquet(path)
-    return spark.read.schema(picked.schema).parquet(path)
+    # One partition per train date: new dates are added, a rerun replaces its date.
+    write_months(picked, path, partition_col="selected_on")
+    return read_store(spark, path, picked.schema)
 
 
 def _promotion_log(spark, data_dir):
@@ -541,7 +542,7 @@ def training_run(spark: SparkSession, data_dir: str, family: str = "logistic",
     """
     bank = bank or work_dir(spark, "model_bank")
     _, _, record = _run(spark, data_dir, family, bank)
-    return spark.read.parquet(f"{bank}/model_runs")
+    return spark.read.parquet(f"{bank}/model_runs").drop("trained_at")
 
 
 def _all_labels_with_features(spark, data_dir):
@@ -580,8 +581,7 @@ def shadow_score(spark: SparkSession, data_dir: str, month=SCORING_MONTH) -> Dat
     bank = work_dir(spark, "model_bank")
     for family in ("logistic", "random_forest"):
         _run(spark, data_dir, family, bank)
-    runs = spark.read.parquet(f"{bank}/model_runs").withColumn(
-        "trained_at", F.current_timestamp())
+    runs = spark.read.parquet(f"{bank}/model_runs")
     picked = registry.select_champion(registry.candidate_leaderboard(runs))
     no_requests = spark.createDataFrame([], "model_version string, requested_at timestamp")
     champions = registry.resolve_champion(spark, registry.promotion_log(picked, no_requests),

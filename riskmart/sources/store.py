@@ -39,6 +39,7 @@ def write_months(df: DataFrame, path: str, months=None, *,
     the persisted frame; the frame is computed once.
     """
     spark = df.sparkSession
+    # The frame is persisted so that the per-month counts and the write share one computation.
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {_as_date(r[0]): int(r[1]) for r in
