@@ -8,7 +8,8 @@ model and month can hold a third of all scores) to a single task.  Instead:
 1. values are pre-aggregated per (group, value), with map-side partial
    aggregation, so repeated values cost nothing;
 2. each group is cut into ``n_buckets`` value ranges at approximate quantile
-   edges of its distinct values, so the ranges hold similar numbers of values;
+   edges of its distinct values, so the ranges hold similar numbers of values
+   (a value finds its range by binary search over the edges);
 3. bucket totals are prefix-summed per group (at most ``n_buckets`` rows per
    group), and a running window inside each (group, bucket) adds the rest.
 
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 
 from riskmart.operators.common import checkpointed
 
-
 DEFAULT_BUCKETS = 256
 
 
