@@ -468,11 +468,11 @@ SCORING_MONTH = dt.date(2024, 12, 1)
 
 # Search plans of the runnable jobs.  The library defaults are the full
 # grids (48 / 48 / 4 / 18 points, 10 sampled points, 3 folds); the jobs keep
-# the grid structure, folds and sampling but use fewer trees so that a run
-# finishes in minutes on one machine.
-QUICK_BOOSTED = training.SearchPlan(space=training.SearchSpace(trees=(10, 20)), n_iter=3,
+# the grid structure, 10 sampled points and 3 stratified folds but use fewer
+# trees so that a run finishes in minutes on one machine.
+QUICK_BOOSTED = training.SearchPlan(space=training.SearchSpace(trees=(10, 20)), n_iter=10,
                                     parallelism=8)
-QUICK_FOREST = training.SearchPlan(space=training.SearchSpace(forest_trees=(20, 40)), n_iter=4,
+QUICK_FOREST = training.SearchPlan(space=training.SearchSpace(forest_trees=(20, 40)), n_iter=10,
                                    parallelism=8)
 FULL_LOGISTIC = training.SearchPlan(parallelism=8)
 JOB_PLANS = {"boosted_depthwise": QUICK_BOOSTED, "boosted_leafwise": QUICK_BOOSTED,
@@ -511,15 +511,11 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _search_report(spark, "random_forest", _train(spark, data_dir, "random_forest")[1])
 
 
-SEARCH_FOREST = training.SearchPlan(space=training.SearchSpace(forest_trees=(20, 40)), n_iter=10,
-                                    parallelism=8)
-
-
 def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded random search of 10 of the 18 forest grid points with 3 stratified folds."""
     rows = assigned_frame(spark, data_dir)
     return _search_report(spark, "random_forest",
-                          training.train_family(rows, "random_forest", SEARCH_FOREST))
+                          training.train_family(rows, "random_forest", QUICK_FOREST))
 
 
 def _run(spark, data_dir, family, bank, train_date=TRAIN_DATE):
