@@ -35,7 +35,8 @@ TRAIN_DATE = dt.date(2024, 9, 1)
 def _stored(spark: SparkSession, df: DataFrame, name: str, first=FIRST_MONTH,
             last=LAST_MONTH) -> DataFrame:
     path = work_dir(spark, name)
-    write_months(df, path, month_list(first, last) if first is not None else None)
+    months = month_list(first, last) if first is not None else None
+    write_months(df, path, months, counts=months is not None)
     return read_store(spark, path, df.schema)
 
 
@@ -257,7 +258,7 @@ def monitoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring table, written by model_id and scoring month."""
     table = monitoring_frame(spark, data_dir)
     path = work_dir(spark, "model_monitoring")
-    write_months(table, path, extra_partitions=("model_id",))
+    write_months(table, path, extra_partitions=("model_id",), counts=False)
     return read_store(spark, path, table.schema)
 
 

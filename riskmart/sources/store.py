@@ -31,14 +31,24 @@ def _as_date(value) -> dt.date:
 
 def write_months(df: DataFrame, path: str, months=None, *,
                  partition_col: str = "snapshot_date", fmt: str = "parquet",
-                 extra_partitions: tuple[str, ...] = ()) -> dict[dt.date, int]:
+                 extra_partitions: tuple[str, ...] = (), counts: bool = True
+                 ) -> dict[dt.date, int]:
     """Replace the months of ``df`` (and every month listed in ``months``) at ``path``.
 
     Returns the number of rows written per month, including 0 for requested
     months that had no rows.  The per-month counts are a small aggregate over
-    the persisted frame; the frame is computed once.
+    the persisted frame; the frame is computed once.  With ``counts=False``
+    and no ``months`` the frame is written in a single pass and nothing is
+    returned.
     """
     spark = df.sparkSession
+    if not counts and not months:
+        writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                  .partitionBy(*extra_partitions, partition_col).format(fmt))
+        if fmt == "csv":
+            writer = writer.options(**_CSV_OPTIONS)
+        writer.save(path)
+        return {}
     # The frame is persisted so that the per-month counts and the write share one computation.
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
