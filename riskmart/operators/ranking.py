@@ -18,6 +18,8 @@ The result is exact; the approximate edges only decide how work is spread.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,21 +139,43 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[fl
 
 
 def decile_edges(baseline: DataFrame, groups: list[str], value: str, n_bins: int = 10,
-                 approx_accuracy: int | None = None) -> DataFrame:
+                 approx_accuracy: int | None = None, rank_tolerance: float = 0.001) -> DataFrame:
     """Interior bin edges (the 1/n .. (n-1)/n quantiles) of each group's baseline values.
 
-    Exact by default; with ``approx_accuracy`` Spark's approximate percentile is used.
-    Returns ``groups + ['edges']`` with the edges sorted ascending.
+    Exact by default.  With ``approx_accuracy``, groups of at least
+    ``1 / rank_tolerance`` values use Spark's approximate percentile: each
+    edge is the midpoint of the approximate percentiles at ``q - t/2`` and
+    ``q + t/2`` (``t`` the allowed rank error as a share of the values).  An
+    exact interpolated edge lies strictly between two neighbouring values, so
+    tied values at either neighbour fall on the same side of it; a single
+    approximate percentile would return one of the neighbours and move all of
+    its ties into the other bin, and the midpoint avoids that.  Smaller groups
+    get exact edges: there the allowed rank error is below one value, and the
+    exact computation over so few values is cheap.  Returns
+    ``groups + ['edges']`` with the edges sorted ascending.
     """
     probs = [i / n_bins for i in range(1, n_bins)]
-    if approx_accuracy:
-        return (baseline.where(F.col(value).isNotNull()).groupBy(*groups)
-                .agg(F.percentile_approx(F.col(value).cast("double"), probs, approx_accuracy)
-                     .alias("edges")))
-    q = exact_quantiles(baseline, groups, value, probs)
-    return q.groupBy(*groups).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("prob", "quantile"))),
-                    lambda s: s["quantile"]).alias("edges"))
+    values = baseline.where(F.col(value).isNotNull())
+    if not approx_accuracy:
+        q = exact_quantiles(values, groups, value, probs)
+        return q.groupBy(*groups).agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("prob", "quantile"))),
+                        lambda s: s["quantile"]).alias("edges"))
+    min_values = math.ceil(1 / rank_tolerance)
+    sizes = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    small = sizes.where(F.col("_n") < min_values).select(*groups)
+    large = sizes.where(F.col("_n") >= min_values).select(*groups)
+    exact_small = decile_edges(values.join(small, groups, "left_semi"), groups, value, n_bins)
+    half = rank_tolerance / 2
+    below = [max(q - half, 0.0) for q in probs]
+    above = [min(q + half, 1.0) for q in probs]
+    both = F.percentile_approx(F.col(value).cast("double"), below + above, approx_accuracy)
+    k = len(probs)
+    approx_large = (values.join(large, groups, "left_semi").groupBy(*groups)
+                    .agg(both.alias("_both"))
+                    .select(*groups, F.array(*[(F.col("_both")[i] + F.col("_both")[i + k]) / 2
+                                               for i in range(k)]).alias("edges")))
+    return exact_small.unionByName(approx_large)
 
 
 def population_stability(current: DataFrame, baseline: DataFrame, groups: list[str],
