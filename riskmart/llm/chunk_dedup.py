@@ -90,8 +90,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Later occurrences of repeated passages: (doc_id, start, end, words, first_doc_id).
 
     The document with the smallest id keeps a passage; within a document its first
-    place does.  ``first_doc_id`` names the document that has the passage's opening
-    chunk first.  Positions count characters.  Runs of repeated chunks with fewer than
+    place does.  ``first_doc_id`` names the first document that has the passage's longest
+    chunk.  Positions count characters.  Runs of repeated chunks with fewer than
     ``min_words`` words are chance and stay.  As a passage loses the chunks that it
     only partly fills, some dozen words at its edges may be left over.  Null and
     empty texts and rows with a null id have no passages; rows that share an id and a text
@@ -104,12 +104,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                   F.max("again").alias("within"))
              .where("first_doc < last_doc or within").select("high", "low", "first_doc"))
     later = (parts.join(known, ["high", "low"]).where("doc > first_doc or again")
-             .select("doc", "part", "start", "end", "words", "first_doc").distinct())
+             .select("doc", "part", "start", "end", "words", "first_doc").distinct()
+             .withColumn("length", F.expr("end - start")))
     by_place = Window.partitionBy("doc").orderBy("part")
     return (later.withColumn("run", F.col("part") - F.row_number().over(by_place))
             .groupBy("doc", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                 F.min_by("first_doc", "part").alias("first_doc_id"))
+                 F.max_by("first_doc", F.struct("length", "part")).alias("first_doc_id"))
             .where(F.col("words") >= min_words)
             .select(F.col("doc").alias(id_col), "start", "end", "words", "first_doc_id"))
 
