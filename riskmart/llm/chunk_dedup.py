@@ -4,7 +4,10 @@ A gear hash rolls over each text: every byte shifts the hash and adds a fixed ra
 number, so its low bits depend only on the last few bytes.  A chunk ends where those
 bits meet a condition.  An insertion moves the chunks after it but does not change
 them, and equal passages fall into equal chunks wherever they stand.  Chunks are
-matched by a 128-bit digest; neighbouring repeated chunks join into one passage.
+matched by a 64-bit digest; neighbouring repeated chunks join into one passage.  A
+passage needs several such chunks in a row, so a chance match of one is harmless.
+
+Chunks are many and small, so a row holds its four positions in two numbers.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from pyspark.sql import functions as F
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([i]), 1) for i in range(256)], dtype=np.uint32)
 #: The gear hash looks back over this many bytes.
 REACH = 16
-CHUNKS = ("doc long, part long, start long, end long, words long, high long, low long, again boolean")
+#: A chunk: its document, start and end, number and words, digest, and whether the document has it before.
+CHUNKS = "doc long, span long, place long, digest long, again boolean"
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
@@ -49,7 +53,7 @@ def chunk_ends(data: np.ndarray, word_bits: int = 2, other_bits: int = 10) -> np
     return np.flatnonzero(cut) + 1
 
 
-def chunks(text: str) -> list[tuple[int, int, int, bytes]]:
+def chunks(text: str) -> list[tuple[int, int, int, int]]:
     """(start, end, words, digest) of each chunk; positions count characters."""
     raw = text.encode("utf-8", "surrogatepass")
     data = np.frombuffer(raw, dtype=np.uint8)
@@ -58,7 +62,7 @@ def chunks(text: str) -> list[tuple[int, int, int, bytes]]:
     word_starts = ~space & np.r_[True, space[:-1]][:len(data)]
     characters = np.r_[0, np.cumsum((data & 0xC0) != 0x80)][np.r_[0, ends]].tolist()
     words = np.diff(np.r_[0, np.cumsum(word_starts)][np.r_[0, ends]]).tolist()
-    digest, edges = xxhash.xxh3_128_digest, [0, *ends.tolist()]
+    digest, edges = xxhash.xxh3_64_intdigest, [0, *ends.tolist()]
     return [(a, b, n, digest(raw[i:j])) for a, b, n, i, j in
             zip(characters, characters[1:], words, edges, edges[1:])]
 
@@ -66,22 +70,18 @@ def chunks(text: str) -> list[tuple[int, int, int, bytes]]:
 def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [column.split()[0] for column in CHUNKS.split(", ")]
     for batch in batches:
-        doc, part, places, digests, again = [], [], [], [], []
-        for number, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            seen, found = set(), chunks(text.as_py())
-            doc += [number] * len(found)
-            part += range(len(found))
-            places += [c[:3] for c in found]
-            digests += [c[3] for c in found]
-            for chunk in found:
-                again.append(chunk[3] in seen)
-                seen.add(chunk[3])
-        if doc:
-            halves = np.frombuffer(b"".join(digests), dtype="<i8").reshape(-1, 2)
-            place = np.array(places, dtype=np.int64)
-            table = pa.record_batch([pa.array(doc, pa.int64()), pa.array(part, pa.int64()), *place.T.copy(),
-                                     *halves.T.copy(), pa.array(again, pa.bool_())], names)
-            for at in range(0, len(doc), 100_000):
+        docs, rows, again = [], [], []
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            seen = set()
+            for part, (start, end, words, digest) in enumerate(chunks(text.as_py())):
+                docs.append(doc)
+                rows.append((start << 32 | end, part << 32 | words, digest))
+                again.append(digest in seen)
+                seen.add(digest)
+        if rows:
+            span, place, digest = np.array(rows, dtype=np.uint64).view(np.int64).T.copy()
+            table = pa.record_batch([pa.array(docs, pa.int64()), span, place, digest, pa.array(again)], names)
+            for at in range(0, len(docs), 100_000):
                 yield table.slice(at, 100_000)
 
 
@@ -99,18 +99,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     parts = (docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
              .where("doc is not null and text != ''").mapInArrow(_chunk_rows, CHUNKS))
-    known = (parts.groupBy("high", "low")
+    known = (parts.groupBy("digest")
              .agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"),
                   F.max("again").alias("within"))
-             .where("first_doc < last_doc or within").select("high", "low", "first_doc"))
-    later = (parts.join(known, ["high", "low"]).where("doc > first_doc or again")
-             .select("doc", "part", "start", "end", "words", "first_doc").distinct()
-             .withColumn("length", F.expr("end - start")))
+             .where("first_doc < last_doc or within").select("digest", "first_doc"))
+    later = (parts.join(known, "digest").where("doc > first_doc or again")
+             .select("doc", "span", "place", "first_doc")
+             .repartition("doc").distinct()
+             .select("doc", "first_doc", F.expr("span >> 32").alias("start"),
+                     F.expr("span & 4294967295").alias("end"), F.expr("place >> 32").alias("part"),
+                     F.expr("place & 4294967295").alias("words")))
     by_place = Window.partitionBy("doc").orderBy("part")
     return (later.withColumn("run", F.col("part") - F.row_number().over(by_place))
             .groupBy("doc", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                 F.max_by("first_doc", F.struct("length", "part")).alias("first_doc_id"))
+                 F.max_by("first_doc", F.struct(F.expr("end - start"), "part")).alias("first_doc_id"))
             .where(F.col("words") >= min_words)
             .select(F.col("doc").alias(id_col), "start", "end", "words", "first_doc_id"))
 
