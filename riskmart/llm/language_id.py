@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmart.llm.batches import count_codes
+
 UNKNOWN = "und"
 PROFILE_SIZE = 400
 #: Bits of a code point; an n-gram's code holds three.
@@ -56,7 +58,7 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                codes, counts = np.unique(ngrams(" ".join(texts)), return_counts=True)
+                codes, counts = count_codes(texts, lambda part: ngrams(" ".join(part)))
                 yield pd.DataFrame({"lang": lang, "code": codes, "n": counts})
 
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskmart.llm.batches import count_codes
 from riskmart.operators.common import checkpointed
 
 #: The end of a text; no word can be empty.
@@ -46,7 +47,7 @@ class Grams:
     codes: list[np.ndarray] = field(default_factory=list)   # sorted, for orders 2, 3, ...
     counts: list[np.ndarray] = field(default_factory=list)
 
-    def numbers(self, texts: Iterator[str | None]) -> list[np.ndarray]:
+    def numbers(self, texts: list[str]) -> list[np.ndarray]:
         """Per order, the number of the n-gram that ends at each token, or -1.
 
         Each text is preceded by an end token, which opens its context.
@@ -82,7 +83,7 @@ def count_next_order(texts: DataFrame, grams: Grams, least: float) -> None:
     """Add the n-grams one word longer that occur at least ``least`` times in ``texts``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            codes, counts = np.unique(grams.extended(grams.numbers(batch["text"])), return_counts=True)
+            codes, counts = count_codes(batch["text"], lambda part: grams.extended(grams.numbers(part)))
             yield pd.DataFrame({"code": codes, "n": counts})[codes >= 0]
 
     rows = (texts.select("text").mapInPandas(count, "code long, n long")
@@ -105,7 +106,7 @@ class Automaton:
         n_words = len(grams.word_counts)
         # state 0 is the root; then come the frequent words, then longer n-grams by order
         starts = np.cumsum([1, n_words] + [len(c) for c in grams.codes])
-        self.words, self.width = grams.words, n_words + 1
+        self.words, self.word_counts, self.width = grams.words, grams.word_counts, n_words + 1
         self.fail, self.backoff = [0] * int(starts[-1]), [0.0] * int(starts[-1])
         self.arcs: dict[int, tuple[float, int]] = {}
         context_counts = grams.word_counts
@@ -217,25 +218,23 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     def score(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         model = shared.value
-        numbers, n_frequent = dict(model.words), model.width - 1
-        known = [bytes(w) for w in words["word"]]
-        for word in known:
-            numbers.setdefault(word, len(numbers))
-        seen = np.zeros(len(numbers), dtype=np.int64)
-        seen[[numbers[w] for w in known]] = words["n"]
-        seen[:n_frequent] = np.maximum(seen[:n_frequent], 0)
+        numbers = dict(model.words)
+        for word in words["word"]:
+            numbers[bytes(word)] = len(numbers)
+        unseen = len(numbers)
+        seen = np.concatenate([model.word_counts, words["n"].to_numpy(), [0]]).astype(np.int64)
         logs = word_logs(seen, total, distinct, discount).tolist()
         base = np.log10((seen + 0.5) / (total + 0.5 * (distinct + 1)))
         out = []
         for text in texts["text"]:
-            found = [numbers[w] for w in tokens(text)]
+            found = [numbers.get(w, unseen) for w in tokens(text)]
             out.append((len(found), int((seen[found] > 0).sum()), total, float(base[found].sum()),
                         model.score(found, logs)))
         return pd.DataFrame({"id": texts["id"].to_numpy(), "learned": texts["learned"].to_numpy()}).join(
             pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score"]))
 
-    returned = needed.select("block", "word").join(counts, "word", "left").select(
-        "block", "word", F.coalesce("n", F.lit(0)).alias("n"))
+    # the automaton has the frequent words, and unseen ones need no count
+    returned = needed.select("block", "word").join(counts.where(F.col("n") < least), "word")
     kind = docs.schema[id_col].dataType.simpleString()
     return (blocks.groupBy("block").cogroup(returned.groupBy("block")).applyInPandas(
         score, f"id {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, "

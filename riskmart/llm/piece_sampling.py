@@ -21,6 +21,8 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskmart.llm.batches import slices
+
 WORD_MARK = "▁"
 WORDS = re.compile(r"\n| *[^ \n]+| +")
 WHOLE = re.compile(r"[\s\S]+")
@@ -43,7 +45,6 @@ class Vocabulary:
                        for i in usual}
         self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         self.size = model.vocab_size()
-        self.longest = max(map(len, self.pieces))
         self.least = min(w for _, w in self.pieces.values())
         split = all(re.fullmatch(r" *[^ \n]*", p) for p in self.pieces)
         self.words = WORDS if split else WHOLE
@@ -52,6 +53,50 @@ class Vocabulary:
             self.raw[i] = piece.encode()
         for b, i in enumerate(self.byte_ids.tolist()):
             self.raw[i] = bytes([b])
+        self._grow_tree()
+
+    def _grow_tree(self) -> None:
+        """Prefix tree of the pieces: sorted edges (node, character), and the piece at each node."""
+        nodes, edges = {"": 0}, {}
+        for piece in self.pieces:
+            for end in range(1, len(piece) + 1):
+                node = nodes.setdefault(piece[:end], len(nodes))
+                edges[nodes[piece[:end - 1]] << 21 | ord(piece[end - 1])] = node
+        self.edges = np.array(sorted(edges), dtype=np.int64)
+        self.children = np.array([edges[e] for e in self.edges.tolist()], dtype=np.int64)
+        self.node_ids = np.full(len(nodes), -1, dtype=np.int32)
+        self.node_logs = np.zeros(len(nodes))
+        for piece, (i, weight) in self.pieces.items():
+            self.node_ids[nodes[piece]], self.node_logs[nodes[piece]] = i, np.log(weight)
+
+    def occurrences(self, chars: np.ndarray, word_ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All pieces in the words: (last character, length, id, log weight), by last character.
+
+        Walks down the tree from every character at once; ``word_ends`` says where the
+        word of each character ends.
+        """
+        start, node, found = np.arange(len(chars)), np.zeros(len(chars), np.int64), []
+        spelled = np.zeros(len(chars), dtype=bool)
+        length = 0
+        while len(start):
+            wanted = node << 21 | chars[start + length]
+            at = np.minimum(np.searchsorted(self.edges, wanted), len(self.edges) - 1)
+            hit = self.edges[at] == wanted
+            start, node, length = start[hit], self.children[at[hit]], length + 1
+            ids = self.node_ids[node]
+            whole = ids >= 0
+            found.append((start[whole] + length - 1, np.full(whole.sum(), length), ids[whole],
+                          self.node_logs[node[whole]]))
+            if length == 1:
+                spelled[start[whole]] = True
+            on = start + length < word_ends[start]
+            start, node = start[on], node[on]
+        rest = np.flatnonzero(~spelled)  # characters without a piece become bytes
+        found.append((rest, np.ones(len(rest), np.int64), self.size + chars[rest],
+                      np.full(len(rest), np.log(self.least))))
+        last, lengths, ids, logs = map(np.concatenate, zip(*found))
+        order = np.argsort(last, kind="stable")
+        return last[order], lengths[order], ids[order], logs[order]
 
 
 class Lattices:
@@ -83,38 +128,36 @@ class Lattices:
         return numbers
 
     def _add(self, words: list[str]) -> None:
-        pieces, longest = self.vocabulary.pieces, self.vocabulary.longest
-        size, least = self.vocabulary.size, self.vocabulary.least
-        first, cumulated, lengths, ids = [], [], [], []
-        node = self.nodes
-        for word in words:
-            first.append(node)
-            paths = [1.0]
-            for end in range(1, len(word) + 1):
-                total, open_ = 0.0, len(ids)
-                shares = []
-                for start in range(max(0, end - longest), end):
-                    piece = pieces.get(word[start:end])
-                    if piece is None:
-                        if start < end - 1 or word[start] in pieces:
-                            continue
-                        piece = size + ord(word[start]), least  # byte pieces
-                    total += paths[start] * piece[1]
-                    shares.append(total)
-                    lengths.append(end - start)
-                    ids.append(piece[0])
-                cumulated += [node + s / total for s in shares]
-                cumulated[open_ + len(shares) - 1] = node + 1
-                paths.append(total)
-                if total < 1e-200:  # only ratios within a piece's reach matter
-                    low = max(0, end + 1 - longest)
-                    paths[low:] = [p * 1e200 for p in paths[low:]]
-                node += 1
-        self.nodes = node
-        self.first = np.concatenate([self.first, np.array(first, np.int64)])
-        self.cumulated = np.concatenate([self.cumulated, np.array(cumulated)])
-        self.lengths = np.concatenate([self.lengths, np.array(lengths, np.int32)])
-        self.ids = np.concatenate([self.ids, np.array(ids, np.int32)])
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(sizes)
+        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        place = np.arange(len(chars)) - np.repeat(ends - sizes, sizes)
+        last, lengths, ids, logs = self.vocabulary.occurrences(chars, np.repeat(ends, sizes))
+        opening = np.searchsorted(last, np.arange(len(chars)))  # each character closes one piece at least
+
+        # forward filtering: all words advance by one character at a time
+        paths = np.zeros(len(chars) + 1)  # log weight of all paths; the extra place is a word's start
+        before = np.where(place[last] >= lengths, last - lengths, len(chars))
+        order = np.argsort(place[last], kind="stable")
+        steps = np.searchsorted(place[last][order], np.arange(place.max() + 2))
+        for a, b in zip(steps, steps[1:]):
+            part = order[a:b]
+            node = last[part]
+            first = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
+            weights = paths[before[part]] + logs[part]
+            most = np.maximum.reduceat(weights, first)
+            sizes_here = np.diff(np.r_[first, len(part)])
+            total = np.add.reduceat(np.exp(weights - np.repeat(most, sizes_here)), first)
+            paths[node[first]] = most + np.log(total)
+
+        share = np.cumsum(np.exp(paths[before] + logs - paths[last]))
+        share -= np.r_[0, share][opening][last]
+        share[np.r_[opening[1:], len(last)] - 1] = 1
+        self.first = np.concatenate([self.first, self.nodes + ends - sizes])
+        self.cumulated = np.concatenate([self.cumulated, self.nodes + last + share])
+        self.lengths = np.concatenate([self.lengths, lengths.astype(np.int32)])
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        self.nodes += len(chars)
 
 
 def uniform(seeds: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -162,7 +205,7 @@ def _with_bytes(vocabulary: Vocabulary, placed: np.ndarray) -> np.ndarray:
     return np.concatenate(parts).astype(np.int32)
 
 
-def encode(text: Column, key: Column, vocabulary: Vocabulary, slice_chars: int = 2_000_000) -> Column:
+def encode(text: Column, key: Column, vocabulary: Vocabulary) -> Column:
     """Piece ids of a sampled segmentation of ``text``, seeded by ``key`` (any type).
 
     A null text gives null and an empty one an empty list.  Rows with equal keys and
@@ -170,18 +213,14 @@ def encode(text: Column, key: Column, vocabulary: Vocabulary, slice_chars: int =
     """
     @F.arrow_udf("array<int>")
     def sample(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        lattices = _lattices(vocabulary)
-        values, seeds = texts.to_pylist(), seeds.to_numpy(zero_copy_only=False).view(np.uint64)
-        found, start, held = [], 0, 0
-        for i, text in enumerate(values):
-            held += len(text or "")
-            if held >= slice_chars or i == len(values) - 1:
-                found += sample_pieces(lattices, [t or "" for t in values[start:i + 1]], seeds[start:i + 1])
-                start, held = i + 1, 0
+        lattices, found = _lattices(vocabulary), []
+        seeds = seeds.to_numpy(zero_copy_only=False).view(np.uint64)
+        for part in slices(text.as_py() for text in texts):
+            found += sample_pieces(lattices, part, seeds[len(found):len(found) + len(part)])
         offsets = np.cumsum([0] + [len(f) for f in found]).astype(np.int32)
         ids = np.concatenate(found) if found else np.empty(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)),
-                                        mask=pa.array([t is None for t in values], pa.bool_()))
+                                        mask=texts.is_null())
     return sample(text, F.xxhash64(key))
 
 
