@@ -221,7 +221,8 @@ def encode(text: Column, key: Column, vocabulary: Vocabulary) -> Column:
         ids = np.concatenate(found) if found else np.empty(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)),
                                         mask=texts.is_null())
-    return sample(text, F.xxhash64(key))
+    # equal rows do get equal pieces; the mark keeps Spark from sampling again for every use of the column
+    return sample.asNondeterministic()(text, F.xxhash64(key))
 
 
 def _lattices(vocabulary: Vocabulary) -> Lattices:
