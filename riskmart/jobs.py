@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskmart.functions.dates import month_list
@@ -131,17 +131,22 @@ def portfolio_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_reports.portfolio_delinquency(silver_loans_frame(spark, data_dir, None, None))
 
 
+def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-month movement of loans between days-past-due buckets."""
+    return ledger_reports.roll_rates(silver_loans_frame(spark, data_dir, None, None))
+
+
 def late_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-landing ledger rows per snapshot month (lag 30 days)."""
     return ledger_reports.late_ledger_rows(read_table(spark, data_dir, "loan_ledger"))
 
 
 def ledger_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule break counts; failing rows are written to a quarantine table."""
+    """Rule break counts; passing and failing rows are written to a table each."""
     ledger = read_table(spark, data_dir, "loan_ledger")
-    _, failing = ledger_reports.split_quarantine(ledger)
-    path = work_dir(spark, "ledger_quarantine")
-    write_months(failing, path)
+    passing, failing = ledger_reports.split_quarantine(ledger)
+    write_months(passing, work_dir(spark, "ledger_checked"), counts=False)
+    write_months(failing, work_dir(spark, "ledger_quarantine"), counts=False)
     return ledger_reports.ledger_quality_checks(ledger)
 
 
@@ -167,6 +172,11 @@ def score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.score_auc(_latest(spark, data_dir), label_store_frame(spark, data_dir))
 
 
+def gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defaults caught and default rate left at each tenth of a model's scores."""
+    return scores.gains_table(_latest(spark, data_dir), label_store_frame(spark, data_dir))
+
+
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows scored and mean score per model and scoring month."""
     live = scores.scoring_months(_latest(spark, data_dir), _runs(spark, data_dir))
@@ -325,8 +335,9 @@ def category_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, data_dir: str, column="occupation", k=20) -> DataFrame:
-    """The 20 most frequent occupations."""
-    return profiling.top_categories(read_table(spark, data_dir, "applicant_attributes"), column, k)
+    """The k most frequent values of a raw categorical column, by default the 20 of occupation."""
+    return profiling.top_categories(read_table(spark, data_dir, profiling.CATEGORICAL_SOURCES[column]),
+                                    column, k)
 
 
 def offending_rows(spark: SparkSession, data_dir: str, rule="garbled_ssn", n=20) -> DataFrame:
@@ -603,7 +614,10 @@ def model_artifact_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_predictions", "before")
     after = scoring.batch_score(model, feats, version).withColumnRenamed("model_predictions", "after")
     keys = ["customer_id", "snapshot_date", "model_id", "model_name"]
-    both = before.join(after, keys, "full_outer")
+    # applicants with several rows in a month are paired in the order of their scores
+    before = before.withColumn("copy", F.row_number().over(Window.partitionBy(*keys).orderBy("before")))
+    after = after.withColumn("copy", F.row_number().over(Window.partitionBy(*keys).orderBy("after")))
+    both = before.join(after, [*keys, "copy"], "full_outer")
     compared = both.agg(F.count(F.lit(1)).alias("n_rows"),
                         F.count_if(F.col("before").eqNullSafe(F.col("after"))).alias("n_identical"),
                         F.max(F.abs(F.col("before") - F.col("after"))).alias("max_abs_diff"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.functions.dates import add_months, as_date
@@ -53,14 +53,18 @@ def stratified_split(rows: DataFrame, test_fraction: float = 0.2, seed: int = 88
                      keys: tuple[str, ...] = ("loan_id", "label_snapshot_date")) -> DataFrame:
     """Split 'train_test' rows into 'train' and 'test', keeping each label's share.
 
-    Each row gets a seeded 64-bit hash of its key; within each label class
+    Each row gets a seeded 64-bit hash of its key and its number among the rows
+    that share the key; within each label class
     the ``round(test_fraction * n)`` rows with the smallest hashes are the
     test rows.  The ranks come from the distributed ranking helper, so the
     split is exact, repeatable and independent of partitioning, and no class
     is gathered into one task.  Rows of other splits pass through unchanged.
     """
     pool = rows.where(F.col("split") == "train_test")
-    hashed = pool.withColumn("_h", F.xxhash64(*keys, F.lit(seed)))
+    same_key = Window.partitionBy(*keys).orderBy(F.xxhash64(*rows.columns))
+    hashed = (pool.withColumn("_copy", F.row_number().over(same_key))
+              .withColumn("_h", F.xxhash64(*keys, F.when(F.col("_copy") > 1, F.col("_copy")), F.lit(seed)))
+              .drop("_copy"))
     ranks = cumulative_weights(hashed.select("label", "_h", F.lit(1).cast("bigint").alias("_one")),
                                ["label"], "_h", ["_one"])
     quota = F.round(F.lit(test_fraction) * F.col("total__one"))

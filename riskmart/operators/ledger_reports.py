@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.operators.gold import label_store_cte
@@ -45,6 +45,29 @@ def portfolio_delinquency(silver_loans: DataFrame, dpd: int = 30) -> DataFrame:
                     (F.col("n_dpd_30") / F.col("n_loans")).alias("dpd_30_rate")))
 
 
+def roll_rates(silver_loans: DataFrame) -> DataFrame:
+    """Loans that move between days-past-due buckets from each month to the next.
+
+    A loan without a row one month later is 'gone'.  Months after which no loan
+    at all has a row, such as the newest, are left out.
+    """
+    dpd = F.col("dpd")
+    bucket = (F.when(dpd.isNull(), "unknown").when(dpd <= 0, "current").when(dpd < 30, "1-29")
+              .when(dpd < 60, "30-59").when(dpd < 90, "60-89").otherwise("90+"))
+    by_loan = Window.partitionBy("loan_id").orderBy("snapshot_date")
+    next_month = F.add_months("snapshot_date", 1)
+    rows = silver_loans.select("loan_id", "snapshot_date", "balance", bucket.alias("from_bucket"))
+    moves = rows.select("snapshot_date", "balance", "from_bucket", F.coalesce(
+        F.when(F.lead("snapshot_date").over(by_loan) == next_month, F.lead("from_bucket").over(by_loan)),
+        F.lit("gone")).alias("to_bucket"))
+    counts = (moves.groupBy("snapshot_date", "from_bucket", "to_bucket")
+              .agg(F.count("*").alias("n_loans"), F.sum("balance").cast("decimal(28,2)").alias("balance_total")))
+    later = silver_loans.select(F.add_months("snapshot_date", -1).alias("snapshot_date")).distinct()
+    return (counts.join(later, "snapshot_date", "left_semi")
+            .withColumn("roll_rate", F.col("n_loans") / F.sum("n_loans").over(
+                Window.partitionBy("snapshot_date", "from_bucket"))))
+
+
 def delay_days(snapshot_date, ingested_at):
     """Whole days (rounded down) from the snapshot's midnight UTC to landing."""
     micros = F.unix_micros(ingested_at) - F.unix_date(snapshot_date).cast("bigint") * MICROS_PER_DAY
@@ -131,6 +154,24 @@ SELECT snapshot_date, count(*) AS n_loans,
        count(*) FILTER (WHERE dpd >= 30) / count(*) AS dpd_30_rate
 FROM silver_loans GROUP BY snapshot_date"""
 
+ROLL_RATES_SQL = f"""WITH {silver_loans_cte()},
+bucketed AS (
+  SELECT loan_id, snapshot_date, balance,
+         CASE WHEN dpd IS NULL THEN 'unknown' WHEN dpd = 0 THEN 'current' WHEN dpd < 30 THEN '1-29'
+              WHEN dpd < 60 THEN '30-59' WHEN dpd < 90 THEN '60-89' ELSE '90+' END AS bucket
+  FROM silver_loans
+),
+moves AS (
+  SELECT a.snapshot_date, a.bucket AS from_bucket, coalesce(b.bucket, 'gone') AS to_bucket, a.balance
+  FROM bucketed a LEFT JOIN bucketed b
+    ON a.loan_id = b.loan_id AND b.snapshot_date = CAST(a.snapshot_date + INTERVAL 1 MONTH AS DATE)
+  WHERE CAST(a.snapshot_date + INTERVAL 1 MONTH AS DATE) IN (SELECT snapshot_date FROM bucketed)
+)
+SELECT snapshot_date, from_bucket, to_bucket, count(*) AS n_loans,
+       CAST(sum(balance) AS DECIMAL(28,2)) AS balance_total,
+       count(*) / sum(count(*)) OVER (PARTITION BY snapshot_date, from_bucket) AS roll_rate
+FROM moves GROUP BY snapshot_date, from_bucket, to_bucket"""
+
 _DELAY_SQL = ("CAST(floor((epoch_us(ingested_at) - CAST(date_diff('day', DATE '1970-01-01', snapshot_date)"
               " AS BIGINT) * 86400000000) / 86400000000) AS INTEGER)")
 

@@ -116,14 +116,18 @@ def preprocessing_stats(train_inputs: DataFrame, columns: list[str]) -> DataFram
     and deviations come from one wide aggregate over the imputed columns.
     A deviation of 0 becomes 1.  Columns with no values get no row.
     """
-    long = train_inputs.select(*columns).unpivot([], columns, "column_name", "value")
-    medians = {r["column_name"]: r["quantile"] for r in
+    # inputs go by position in the plan: category names may differ only by case, or hold dots
+    places = {c: f"c{i}" for i, c in enumerate(train_inputs.columns)}
+    train_inputs = train_inputs.toDF(*places.values())
+    names = {places[c]: c for c in columns}
+    long = train_inputs.select(*names).unpivot([], list(names), "column_name", "value")
+    medians = {names[r["column_name"]]: r["quantile"] for r in
                exact_quantiles(long, ["column_name"], "value", [0.5]).collect()}
     kept = [c for c in columns if medians.get(c) is not None]
     if not kept:
         return train_inputs.sparkSession.createDataFrame(
             [], "column_name string, median double, mean double, std_pop double")
-    imputed = {c: F.coalesce(F.col(c), F.lit(medians[c])) for c in kept}
+    imputed = {c: F.coalesce(F.col(places[c]), F.lit(medians[c])) for c in kept}
     moments = train_inputs.agg(*[F.avg(e).alias(f"m{i}") for i, e in enumerate(imputed.values())],
                                *[F.stddev_pop(e).alias(f"s{i}") for i, e in enumerate(imputed.values())]
                                ).collect()[0]
@@ -143,8 +147,12 @@ def _num(x: float) -> str:
 STANDARDISED_PREFIX = "z__"
 
 
-def standardised_name(column: str) -> str:
-    return STANDARDISED_PREFIX + column
+def standardised_name(position: int) -> str:
+    """Column of the standardised input at ``position``.
+
+    Numbers instead of feature names, as categories may differ only by case or hold dots.
+    """
+    return f"{STANDARDISED_PREFIX}{position}"
 
 
 def standardise_sql(entries, stats: list[tuple[str, float, float, float]]) -> str:
@@ -152,20 +160,20 @@ def standardise_sql(entries, stats: list[tuple[str, float, float, float]]) -> st
 
     ``stats`` is (column, median, mean, std_pop) in model column order.  All
     input columns pass through; each standardised input is added as
-    ``z__<column>``.  An input the row cannot provide is 0 before
+    ``z__<position>``.  An input the row cannot provide is 0 before
     standardising.
     """
     raw = {**numeric_sql(), **indicator_sql(entries)}
     parts = ["*"]
-    for name, median, mean, std in stats:
+    for position, (name, median, mean, std) in enumerate(stats):
         src = raw.get(name, "0.0D")
         parts.append(f"(COALESCE({src}, {_num(median)}) - {_num(mean)}) / {_num(std)}"
-                     f" AS `{standardised_name(name)}`")
+                     f" AS `{standardised_name(position)}`")
     return "SELECT " + ", ".join(parts) + " FROM __THIS__"
 
 
 def design_matrix(rows: DataFrame, entries, stats, keep: list[str]) -> DataFrame:
     """Rows with ``features``: the standardised inputs as one array, in model column order."""
     projected = SQLTransformer(statement=standardise_sql(entries, stats)).transform(rows)
-    return projected.select(*keep, F.array(*[F.col(standardised_name(s[0])) for s in stats])
+    return projected.select(*keep, F.array(*[F.col(standardised_name(i)) for i in range(len(stats))])
                             .alias("features"))

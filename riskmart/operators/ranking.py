@@ -100,7 +100,7 @@ def exact_auc(df: DataFrame, groups: list[str], score: str, positives: str,
                                    F.sum(pairs).alias("_wins"))
     return agg.select(*groups, "n_pos", "n_neg",
                       F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                             F.col("_wins") / (F.col("n_pos") * F.col("n_neg")))
+                             F.col("_wins") / (F.col("n_pos").cast("double") * F.col("n_neg")))
                       .alias("auc"))
 
 

@@ -105,10 +105,14 @@ def resolve_champion(spark: SparkSession, log: DataFrame, first, last) -> DataFr
     """The live model for each month: after every promotion-log event before the next month."""
     spine = month_spine(spark, first, last).select(
         "snapshot_date", _midnight_utc(F.add_months("snapshot_date", 1)).alias("event_time"),
-        F.lit(0).alias("kind"), F.lit(None).cast("string").alias("live_model_version"))
+        F.lit(0).alias("kind"), F.lit(0).alias("step"),
+        F.lit(None).cast("string").alias("live_model_version"))
     events = log.select(F.lit(None).cast("date").alias("snapshot_date"), "event_time",
-                        F.lit(1).alias("kind"), "live_model_version")
-    upto = (Window.orderBy("event_time", "kind")
+                        F.lit(1).alias("kind"),
+                        # of events at one time, the promotion comes after the proposal
+                        F.when(F.col("event") == "promoted", 1).otherwise(0).alias("step"),
+                        "live_model_version")
+    upto = (Window.orderBy("event_time", "kind", "step")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     asof = spine.unionByName(events).select(
         "snapshot_date", "kind",

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.operators.common import latest_version
 from riskmart.operators.gold import label_store_cte
-from riskmart.operators.ranking import exact_auc, population_stability
+from riskmart.operators.ranking import cumulative_weights, exact_auc, population_stability
 
 SCORE_KEYS = ["model_version", "customer_id", "snapshot_date"]
 
@@ -45,6 +45,42 @@ def matured_labels(labels: DataFrame) -> DataFrame:
                  F.sum(F.col("label").cast("bigint")).alias("n_defaults")))
 
 
+def matched_scores(scores: DataFrame, labels: DataFrame, mob: int = 6,
+                   model_col: str = "model_version") -> DataFrame:
+    """Non-NULL scores with the counts of their customer's labels ``mob`` months later."""
+    return (scores.where(F.col("score").isNotNull())
+            .withColumn("label_date", F.add_months("snapshot_date", mob))
+            .join(matured_labels(labels), ["customer_id", "label_date"])
+            .select(model_col, F.col("snapshot_date").alias("application_month"), "score",
+                    "n_labels", "n_defaults",
+                    (F.col("n_labels") - F.col("n_defaults")).alias("n_good")))
+
+
+def gains_table(scores: DataFrame, labels: DataFrame, mob: int = 6) -> DataFrame:
+    """Defaults caught and default rate left at each tenth of a model's scores, riskiest first.
+
+    A score's band is 1 + the whole part of 10 x (pairs with a higher score) / (all
+    pairs), so equal scores share a band and a band can be missing.
+    """
+    pairs = cumulative_weights(matched_scores(scores, labels, mob), ["model_version"], "score",
+                               ["n_labels", "n_defaults"])
+    banded = pairs.withColumn("band", F.expr(
+        "cast(1 + 10 * (total_n_labels - below_n_labels - n_labels) div total_n_labels as int)"))
+    bands = banded.groupBy("model_version", "band").agg(
+        F.min("score").alias("min_score"), F.sum("n_labels").alias("n_pairs"),
+        F.sum("n_defaults").alias("n_defaults"))
+    model = Window.partitionBy("model_version")
+    so_far = model.orderBy("band").rowsBetween(Window.unboundedPreceding, 0)
+    n, bad = F.col("n_pairs"), F.col("n_defaults")
+    n_left = F.sum(n).over(model) - F.sum(n).over(so_far)
+    bad_left = F.sum(bad).over(model) - F.sum(bad).over(so_far)
+    return bands.select(
+        "model_version", "band", "min_score", "n_pairs", "n_defaults", (bad / n).alias("default_rate"),
+        F.try_divide(F.sum(bad).over(so_far), F.sum(bad).over(model)).alias("default_capture"),
+        F.try_divide(F.sum(n - bad).over(so_far), F.sum(n - bad).over(model)).alias("non_default_capture"),
+        F.try_divide(bad_left, n_left).alias("remaining_default_rate"))
+
+
 def cohort_stats(scores: DataFrame, labels: DataFrame, mob: int = 6,
                  model_col: str = "model_version") -> DataFrame:
     """Per model and application month: matched labels, defaults, exact AUC and mean score.
@@ -52,12 +88,7 @@ def cohort_stats(scores: DataFrame, labels: DataFrame, mob: int = 6,
     Non-NULL scores join the labels of the same customer dated ``mob`` months
     after the scored application month (one row per matched label).
     """
-    joined = (scores.where(F.col("score").isNotNull())
-              .withColumn("label_date", F.add_months("snapshot_date", mob))
-              .join(matured_labels(labels), ["customer_id", "label_date"])
-              .select(model_col, F.col("snapshot_date").alias("application_month"), "score",
-                      "n_labels", "n_defaults",
-                      (F.col("n_labels") - F.col("n_defaults")).alias("n_good")))
+    joined = matched_scores(scores, labels, mob, model_col)
     keys = [model_col, "application_month"]
     auc = exact_auc(joined, keys, "score", "n_defaults", "n_good")
     sums = joined.groupBy(*keys).agg(F.sum("n_labels").alias("n"),
@@ -160,6 +191,28 @@ cohort_stats AS (
 )"""
 
 
+GAINS_TABLE_SQL = f"""WITH {cohort_pairs_cte()},
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY model_version ORDER BY score DESC) - 1 AS above,
+         count(*) OVER (PARTITION BY model_version) AS n
+  FROM cohort
+),
+bands AS (
+  SELECT model_version, CAST(1 + 10 * above // n AS INTEGER) AS band, min(score) AS min_score,
+         count(*) AS n_pairs, sum(label)::BIGINT AS n_defaults
+  FROM ranked GROUP BY ALL
+),
+summed AS (
+  SELECT *, sum(n_pairs) OVER m AS n, sum(n_defaults) OVER m AS bad,
+         sum(n_pairs) OVER t AS n_so_far, sum(n_defaults) OVER t AS bad_so_far
+  FROM bands WINDOW m AS (PARTITION BY model_version), t AS (PARTITION BY model_version ORDER BY band)
+)
+SELECT model_version, band, min_score, n_pairs, n_defaults, n_defaults / n_pairs AS default_rate,
+       bad_so_far / nullif(bad, 0) AS default_capture,
+       (n_so_far - bad_so_far) / nullif(n - bad, 0) AS non_default_capture,
+       (bad - bad_so_far) / nullif(n - n_so_far, 0) AS remaining_default_rate
+FROM summed"""
+
 SCORE_AUC_SQL = f"""WITH {cohort_pairs_cte()}
 SELECT model_version, application_month, n, n_defaults, auc, 2 * auc - 1 AS gini FROM cohort_stats"""
 

@@ -9,6 +9,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from riskmart import jobs
 from riskmart.functions.dates import month_spine
 from riskmart.operators import gold, monitoring, preprocess, profiling, ranking, registry, silver
 from riskmart.operators.datasets import stratified_split
@@ -282,3 +283,39 @@ def test_key_coverage_can_pass_100(spark):
     k = spark.createDataFrame([("a",), ("x",), ("y",)], "customer_id string")
     r = profiling.key_coverage(a, k).collect()[0]
     assert (r["with_clickstream"], r["without_clickstream"], r["coverage_pct"]) == (3, 1, 150.0)
+
+
+def test_auc_of_very_large_groups(spark):
+    rows = spark.createDataFrame([("a", 0.9, 4_000_000_000, 0), ("a", 0.1, 0, 4_000_000_000)],
+                                 "g string, score double, pos long, neg long")
+    assert ranking.exact_auc(rows, ["g"], "score", "pos", "neg").first()["auc"] == 1.0
+
+
+def test_split_quota_holds_with_repeated_keys(spark):
+    rows = spark.createDataFrame(
+        [(f"LN{i}", dt.date(2024, 1, 1), int(i % 3 == 0), "train_test", copy) for i in range(15) for copy in range(4)],
+        "loan_id string, label_snapshot_date date, label int, split string, feature int")
+    got = {(r["label"], r["split"]): r["count"]
+           for r in stratified_split(rows).groupBy("label", "split").count().collect()}
+    assert got == {(0, "test"): 8, (0, "train"): 32, (1, "test"): 4, (1, "train"): 16}
+
+
+def test_champion_after_proposal_and_promotion_at_one_time(spark):
+    at = dt.datetime(2024, 3, 1)
+    events = [(dt.datetime(2024, 1, 1), "live", "a", "a"), (at, "proposed", "b", "a"), (at, "promoted", "b", "b")]
+    for order in (events, events[::-1]):
+        log = spark.createDataFrame(order, "event_time timestamp, event string, model_version string, "
+                                           "live_model_version string")
+        got = registry.resolve_champion(spark, log, "2024-01-01", "2024-04-01").orderBy("snapshot_date").collect()
+        assert [r["champion_model"] for r in got] == ["a", "a", "b", "b"]
+
+
+def test_categories_that_differ_by_case_or_hold_dots(spark):
+    rows = spark.createDataFrame([(1.0, 0.0, 5.0), (0.0, 1.0, 7.0)], "a double, b double, c double").toDF(
+        "job_Doctor", "job_doctor", "job_Dr. Med")
+    got = {r["column_name"]: r["mean"] for r in preprocess.preprocessing_stats(rows, rows.columns).collect()}
+    assert got == {"job_Doctor": 0.5, "job_doctor": 0.5, "job_Dr. Med": 6.0}
+
+
+def test_top_categories_of_the_financials(spark, sf001):
+    assert jobs.top_categories(spark, sf001, "credit_mix", 2).count() == 2

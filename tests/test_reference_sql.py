@@ -24,6 +24,8 @@ CASES = [
     (jobs.default_rate_by_application_month, ledger_reports.DEFAULT_RATE_BY_APPLICATION_MONTH_SQL),
     (jobs.vintage_curve, ledger_reports.VINTAGE_CURVE_SQL),
     (jobs.portfolio_delinquency, ledger_reports.PORTFOLIO_DELINQUENCY_SQL),
+    (jobs.roll_rates, ledger_reports.ROLL_RATES_SQL),
+    (jobs.gains_table, scores.GAINS_TABLE_SQL),
     (jobs.late_ledger_rows, ledger_reports.LATE_LEDGER_ROWS_SQL),
     (jobs.ledger_quality_checks, ledger_reports.LEDGER_QUALITY_CHECKS_SQL),
     (jobs.source_profile, profiling.SOURCE_PROFILE_SQL),
