@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 
 def slices(texts: Iterable[str | None], size: int = SLICE_CHARS) -> Iterator[list[str]]:

@@ -103,7 +103,7 @@ class Lattices:
     """Word lattices in flat arrays: for each character of each word, the pieces that may end there."""
 
     #: Start anew beyond so many different words, to bound memory.
-    MOST_WORDS = 300_000
+    MOST_WORDS = 100_000
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
