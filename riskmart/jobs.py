@@ -22,9 +22,10 @@ from riskmart.operators import (datasets, gold, ledger_reports, monitoring, prep
                                 registry, scores, scoring, silver, training)
 from riskmart.operators.common import checkpointed, keep_months
 from riskmart.plans import medallion, upsert
+from riskmart.schemas import RAW_SCHEMAS
 from riskmart.session import work_dir
 from riskmart.sources.store import read_months, read_store, write_months, write_single_csv
-from riskmart.sources.tables import read_table
+from riskmart.sources.tables import read_csv, read_table
 from riskmart.streaming import ledger_ingest
 
 FIRST_MONTH = dt.date(2023, 1, 1)
@@ -32,11 +33,12 @@ LAST_MONTH = dt.date(2024, 12, 1)
 TRAIN_DATE = dt.date(2024, 9, 1)
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str, first=FIRST_MONTH,
+def _stored(spark: SparkSession, df: DataFrame, name: str, path: str | None, first=FIRST_MONTH,
             last=LAST_MONTH) -> DataFrame:
-    path = work_dir(spark, name)
+    """Write ``df`` by month to ``path`` and read it back; no ``first`` means all months."""
+    path = path or work_dir(spark, name)
     months = month_list(first, last) if first is not None else None
-    write_months(df, path, months, counts=months is not None)
+    write_months(df, path, months, whole=months is None)
     return read_store(spark, path, df.schema)
 
 
@@ -71,29 +73,29 @@ def feature_store_frame(spark, data_dir, first=None, last=None):
                               silver_clickstream_frame(spark, data_dir, None, last))
 
 
-def silver_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_loans(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Typed ledger with delinquency columns, written by snapshot month."""
-    return _stored(spark, silver_loans_frame(spark, data_dir), "silver_loans")
+    return _stored(spark, silver_loans_frame(spark, data_dir), "silver_loans", path)
 
 
-def silver_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_attributes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Cleaned applicant attributes without personal data, written by month."""
-    return _stored(spark, silver_attributes_frame(spark, data_dir), "silver_attributes")
+    return _stored(spark, silver_attributes_frame(spark, data_dir), "silver_attributes", path)
 
 
-def silver_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_financials(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Cleaned applicant financials, written by month."""
-    return _stored(spark, silver_financials_frame(spark, data_dir), "silver_financials")
+    return _stored(spark, silver_financials_frame(spark, data_dir), "silver_financials", path)
 
 
-def silver_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_clickstream(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Typed monthly clickstream, written by month."""
-    return _stored(spark, silver_clickstream_frame(spark, data_dir), "silver_clickstream")
+    return _stored(spark, silver_clickstream_frame(spark, data_dir), "silver_clickstream", path)
 
 
-def label_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_store(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Loan labels at 6 months on book (30 dpd), written by label month."""
-    return _stored(spark, label_store_frame(spark, data_dir), "label_store", None)
+    return _stored(spark, label_store_frame(spark, data_dir), "label_store", path, None)
 
 
 def applicant_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +110,9 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
                                        silver_clickstream_frame(spark, data_dir, None, None))
 
 
-def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_store(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The 89-feature point-in-time store, written by application month."""
-    return _stored(spark, feature_store_frame(spark, data_dir), "feature_store", None)
+    return _stored(spark, feature_store_frame(spark, data_dir), "feature_store", path, None)
 
 
 # ---------------------------------------------------------------- ledger reports
@@ -141,12 +143,13 @@ def late_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_reports.late_ledger_rows(read_table(spark, data_dir, "loan_ledger"))
 
 
-def ledger_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule break counts; passing and failing rows are written to a table each."""
+def ledger_quality_checks(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Rule break counts; rows go to the tables ``passing`` and ``quarantine`` under ``path``."""
     ledger = read_table(spark, data_dir, "loan_ledger")
     passing, failing = ledger_reports.split_quarantine(ledger)
-    write_months(passing, work_dir(spark, "ledger_checked"), counts=False)
-    write_months(failing, work_dir(spark, "ledger_quarantine"), counts=False)
+    root = path or work_dir(spark, "ledger_checks")
+    write_months(passing, f"{root}/passing", whole=True)
+    write_months(failing, f"{root}/quarantine", whole=True)
     return ledger_reports.ledger_quality_checks(ledger)
 
 
@@ -264,11 +267,11 @@ def monitoring_frame(spark, data_dir):
                                        _runs(spark, data_dir), _champions(spark, data_dir))
 
 
-def monitoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitoring_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The monitoring table, written by model_id and scoring month."""
     table = monitoring_frame(spark, data_dir)
-    path = work_dir(spark, "model_monitoring")
-    write_months(table, path, extra_partitions=("model_id",), counts=False)
+    path = path or work_dir(spark, "model_monitoring")
+    write_months(table, path, extra_partitions=("model_id",), whole=True)
     return read_store(spark, path, table.schema)
 
 
@@ -571,12 +574,17 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(top, "rank int, feature string, importance double")
 
 
-def batch_score(spark: SparkSession, data_dir: str, month=SCORING_MONTH) -> DataFrame:
-    """Train and save a logistic model, reload it and score one month's applicants."""
-    bank = work_dir(spark, "model_bank")
-    version, _, _ = _run(spark, data_dir, "logistic", bank)
+def batch_score(spark: SparkSession, data_dir: str, month=SCORING_MONTH, bank: str | None = None,
+                version: str | None = None) -> DataFrame:
+    """Score one month's applicants with model ``version`` of the model folder ``bank``.
+
+    Without a version, a logistic model is trained and saved there first.
+    """
+    bank = bank or work_dir(spark, "model_bank")
+    if version is None:
+        version, _, _ = _run(spark, data_dir, "logistic", bank)
     model, _ = scoring.load_artifact(spark, f"{bank}/{version}")
-    feats = feature_store_frame(spark, data_dir).where(F.col("snapshot_date") == F.lit(month))
+    feats = feature_store_frame(spark, data_dir, month, month)
     scored = scoring.batch_score(model, feats, version)
     path = work_dir(spark, "predictions")
     write_months(scored, path, [month], extra_partitions=("model_id",))
@@ -597,7 +605,7 @@ def shadow_score(spark: SparkSession, data_dir: str, month=SCORING_MONTH) -> Dat
     requested = {r["model_version"]: r["model_version"] for r in runs.select("model_version").collect()}
     for r in champions.collect():
         requested[monitoring.CHAMPION] = r["champion_model"]
-    feats = feature_store_frame(spark, data_dir).where(F.col("snapshot_date") == F.lit(month))
+    feats = feature_store_frame(spark, data_dir, month, month)
     scored = scoring.shadow_score(spark, feats, requested, bank)
     path = work_dir(spark, "predictions")
     write_months(scored, path, [month], extra_partitions=("model_id",))
@@ -629,62 +637,74 @@ def model_artifact_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- landing, medallion, streams
 
 
-def _land(spark, data_dir, name, first=FIRST_MONTH, last=LAST_MONTH, fmt="parquet"):
-    raw = keep_months(read_table(spark, data_dir, name), first, last)
-    path = work_dir(spark, f"bronze_{name}")
-    write_months(raw, path, month_list(first, last), fmt=fmt)
+def _land(spark, raw, name, path, first=FIRST_MONTH, last=LAST_MONTH, fmt="parquet"):
+    path = path or work_dir(spark, f"bronze_{name}")
+    write_months(keep_months(raw, first, last), path, month_list(first, last), fmt=fmt)
     return read_months(spark, path, raw.schema, first, last, fmt=fmt)
 
 
-def bronze_ledger_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_csv(spark: SparkSession, source: str, name: str, path: str | None = None) -> DataFrame:
+    """Land the CSV files at ``source``, which hold rows of table ``name``, unchanged by month."""
+    return _land(spark, read_csv(spark, source, RAW_SCHEMAS[name]), name, path)
+
+
+def bronze_ledger_landing(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Raw ledger landed unchanged by snapshot month (2023-01 to 2024-12)."""
-    return _land(spark, data_dir, "loan_ledger")
+    return _land(spark, read_table(spark, data_dir, "loan_ledger"), "loan_ledger", path)
 
 
-def bronze_attributes_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_attributes_landing(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Raw applicant attributes landed unchanged, personal data included."""
-    return _land(spark, data_dir, "applicant_attributes")
+    return _land(spark, read_table(spark, data_dir, "applicant_attributes"), "applicant_attributes", path)
 
 
-def bronze_financials_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_financials_landing(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Raw applicant financials landed unchanged."""
-    return _land(spark, data_dir, "applicant_financials")
+    return _land(spark, read_table(spark, data_dir, "applicant_financials"), "applicant_financials", path)
 
 
-def bronze_clickstream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_clickstream_landing(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Raw clickstream landed unchanged."""
-    return _land(spark, data_dir, "clickstream")
+    return _land(spark, read_table(spark, data_dir, "clickstream"), "clickstream", path)
 
 
 def _monthly_sources(spark, data_dir):
     return {n: read_table(spark, data_dir, n) for n in _MONTHLY}
 
 
-def medallion_month(spark: SparkSession, data_dir: str, month=dt.date(2024, 6, 1)) -> DataFrame:
+def medallion_month(spark: SparkSession, data_dir: str, month=dt.date(2024, 6, 1),
+                    path: str | None = None) -> DataFrame:
     """Land, clean, label and featurise one month; rows written per table."""
-    root = work_dir(spark, "medallion")
+    root = path or work_dir(spark, "medallion")
     return medallion.run_month(spark, _monthly_sources(spark, data_dir), root, month)
 
 
 def medallion_backfill(spark: SparkSession, data_dir: str, first=FIRST_MONTH,
-                       last=LAST_MONTH) -> DataFrame:
-    """Land, clean, label and featurise every month of the range, resumably."""
-    root = work_dir(spark, "medallion")
-    return medallion.run_range(spark, _monthly_sources(spark, data_dir), root, first, last)
+                       last=LAST_MONTH, path: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Land, clean, label and featurise every month of the range.
+
+    A stopped run goes on where it was if called again with its ``path`` and ``run_id``.
+    """
+    root = path or work_dir(spark, "medallion")
+    return medallion.run_range(spark, _monthly_sources(spark, data_dir), root, first, last, run_id)
 
 
-def ledger_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the ledger into an append-only landed table without re-deliveries."""
-    root = work_dir(spark, "ledger_stream")
+def ledger_stream_ingest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Stream the ledger into an append-only landed table without re-deliveries.
+
+    Called again with the same ``path``, it takes in only the files that are new.
+    """
+    root = path or work_dir(spark, "ledger_stream")
     ledger_ingest.ingest(spark, f"{data_dir.rstrip('/')}/loan_ledger*.parquet", f"{root}/landed",
                          f"{root}/_checkpoint")
     return ledger_ingest.read_landed(spark, f"{root}/landed")
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str,
-                  cut=dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
-    """Current-state ledger: rows landed before and after a cut merged as two batches."""
-    target = f"{work_dir(spark, 'ledger_current')}/ledger"
+                  cut=dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc),
+                  path: str | None = None) -> DataFrame:
+    """Current-state ledger at ``path``: rows landed before and after a cut merged as two batches."""
+    target = path or work_dir(spark, "ledger_current")
     ledger = read_table(spark, data_dir, "loan_ledger")
     upsert.merge_latest(spark, ledger.where(F.col("ingested_at") < F.lit(cut)), target)
     upsert.merge_latest(spark, ledger.where(F.col("ingested_at") >= F.lit(cut)), target)
@@ -693,7 +713,7 @@ def ledger_upsert(spark: SparkSession, data_dir: str,
 
 def feature_psi(spark: SparkSession, data_dir: str, baseline_month=TRAIN_DATE) -> DataFrame:
     """PSI of each numeric feature per application month after 2024-09-01."""
-    features = feature_store_frame(spark, data_dir)
+    features = feature_store_frame(spark, data_dir, baseline_month)
     num = preprocess.numeric_expressions()
     wide = features.select("snapshot_date", *[e.alias(n) for n, e in num.items()])
     return monitoring.feature_psi(checkpointed(wide), list(num), baseline_month)

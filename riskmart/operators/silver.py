@@ -33,7 +33,7 @@ def silver_loans(ledger: DataFrame, first=None, last=None) -> DataFrame:
     """
     rows = latest_version(keep_months(ledger, first, last), ["loan_id", "snapshot_date"],
                           "ingested_at")
-    raw = {c: F.col(c).cast(MONEY_TYPE) for c in LEDGER_MONEY}
+    raw = {c: F.col(c).try_cast(MONEY_TYPE) for c in LEDGER_MONEY}
     missed = installments_missed(raw["overdue_amt"], raw["due_amt"])
     typed = rows.select(
         "loan_id", "customer_id", "loan_start_date",

@@ -13,16 +13,11 @@ from pyspark.sql import functions as F
 
 from riskmart.operators.common import checkpointed, latest_version
 from riskmart.schemas import LOAN_LEDGER
+from riskmart.sources.store import exists
 
 KEYS = ["loan_id", "snapshot_date"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def merge_latest(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Merge ``batch`` into the month-partitioned table at ``target``.
 
@@ -33,13 +28,14 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """
     cols = [f.name for f in LOAN_LEDGER.fields]
     incoming = batch.select(*cols)
-    if _exists(spark, target):
-        months = incoming.select("snapshot_date").distinct()
+    if exists(spark, target):
+        months = [r[0] for r in incoming.select("snapshot_date").distinct().collect()]
         current = (spark.read.schema(LOAN_LEDGER).parquet(target).select(*cols)
-                   .join(months, "snapshot_date", "left_semi"))
+                   .where(F.col("snapshot_date").isin([m for m in months if m is not None])
+                          | (F.col("snapshot_date").isNull() & F.lit(None in months))))
         incoming = incoming.unionByName(current)
     merged = checkpointed(latest_version(incoming, KEYS, "ingested_at"))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", F.col("snapshot_date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(target))
 
 

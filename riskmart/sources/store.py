@@ -10,8 +10,8 @@ partition, so a rerun never leaves stale rows behind.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,50 +29,71 @@ def _as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value)[:10])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any file system that Spark reads."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def _save(df: DataFrame, path: str, fmt: str, partitions: list[str]) -> None:
+    writer = df.write.mode("overwrite").format(fmt)
+    if partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+    if fmt == "csv":
+        writer = writer.options(**_CSV_OPTIONS)
+    writer.save(path)
+
+
 def write_months(df: DataFrame, path: str, months=None, *,
                  partition_col: str = "snapshot_date", fmt: str = "parquet",
-                 extra_partitions: tuple[str, ...] = (), counts: bool = True
+                 extra_partitions: tuple[str, ...] = (), whole: bool = False
                  ) -> dict[dt.date, int]:
-    """Replace the months of ``df`` (and every month listed in ``months``) at ``path``.
+    """Replace the months of ``df`` and every month listed in ``months`` at ``path``.
 
-    Returns the number of rows written per month, including 0 for requested
-    months that had no rows.  The per-month counts are a small aggregate over
-    the persisted frame; the frame is computed once.  With ``counts=False``
-    and no ``months`` the frame is written in a single pass and nothing is
-    returned.
+    With ``whole`` the run answers for every month in the store.  A stored partition
+    that the run answers for and has no rows for (an emptied month, a model that is
+    gone) is emptied.  Returns the number of rows written per month of ``months``.
+
+    The frame is computed once, in a single write; rows are first gathered by
+    partition, so that the number of files follows the amount of data.
     """
     spark = df.sparkSession
-    if not counts and not months:
-        writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy(*extra_partitions, partition_col).format(fmt))
-        if fmt == "csv":
-            writer = writer.options(**_CSV_OPTIONS)
-        writer.save(path)
-        return {}
-    # The frame is persisted so that the per-month counts and the write share one computation.
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {_as_date(r[0]): int(r[1]) for r in
-                  cached.groupBy(partition_col).count().collect() if r[0] is not None}
-        writer = (cached.write.mode("overwrite")
-                  .option("partitionOverwriteMode", "dynamic")
-                  .partitionBy(*extra_partitions, partition_col).format(fmt))
-        if fmt == "csv":
-            writer = writer.options(**_CSV_OPTIONS)
-        writer.save(path)
-    finally:
-        cached.unpersist()
+    partitions = [*extra_partitions, partition_col]
     requested = {_as_date(m) for m in (months or [])}
+
+    def stored() -> dict[tuple, tuple[str, int]]:
+        """A file name and the row count of each stored partition the run answers for."""
+        reader = spark.read.schema(df.schema).format(fmt)
+        if fmt == "csv":
+            reader = reader.options(**_CSV_OPTIONS).option("multiLine", "true")
+        found = reader.load(path)
+        if not whole:
+            found = found.where(F.col(partition_col).isin(sorted(requested)))
+        found = found.groupBy(*partitions).agg(F.min("_metadata.file_path").alias("_file"),
+                                               F.count(F.lit(1)).alias("_rows"))
+        return {tuple(r[p] for p in partitions): (r["_file"], r["_rows"]) for r in found.collect()}
+
+    before = stored() if (requested or whole) and exists(spark, path) else {}
+    _save(df.hint("rebalance", *[F.col(p) for p in partitions]), path, fmt, partitions)
+    after = stored() if requested or before else {}
+
+    # File names are never used twice: a partition that kept its file was not written.
+    stale = {key for key, (file, _) in after.items() if before.get(key, ("",))[0] == file}
+    emptied = [unquote(after[key][0]).rsplit("/", 1)[0] for key in stale]
+    counts = dict.fromkeys(requested, 0)
+    for key, (_, rows) in after.items():
+        if key not in stale and key[-1] in counts:
+            counts[key[-1]] += rows
     if not extra_partitions:
-        data_schema = T.StructType([f for f in df.schema.fields if f.name != partition_col])
-        for month in sorted(requested - set(counts)):
-            empty = spark.createDataFrame([], data_schema)
-            w = empty.write.mode("overwrite").format(fmt)
-            if fmt == "csv":
-                w = w.options(**_CSV_OPTIONS)
-            w.save(f"{path.rstrip('/')}/{partition_col}={month.isoformat()}")
-    for month in requested:
-        counts.setdefault(month, 0)
+        stored_months = {key[-1] for key in after}
+        emptied += [f"{path.rstrip('/')}/{partition_col}={m.isoformat()}"
+                    for m in sorted(requested - stored_months)]
+    if emptied:
+        rowless = spark.createDataFrame([], T.StructType([f for f in df.schema.fields
+                                                          if f.name not in partitions]))
+        for folder in emptied:
+            _save(rowless, folder, fmt, [])
     return counts
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from riskmart import jobs
 from riskmart.plans import medallion, upsert
 from riskmart.schemas import APPLICANT_ATTRIBUTES, LOAN_LEDGER, MONTHLY_SOURCES
 from riskmart.sources.store import read_months, read_store, write_months
@@ -33,6 +35,52 @@ def test_rerun_replaces_month_and_empty_month(spark):
     assert got == [(3, D(2024, 1, 1))]
 
 
+def test_rerun_empties_partition_of_vanished_model(spark):
+    path = os.path.join(_scratch(), "t")
+    schema = "v int, model_id string, snapshot_date date"
+    jan, feb = D(2024, 1, 1), D(2024, 2, 1)
+    old = spark.createDataFrame([(1, "a", jan), (2, "b c=%", jan), (3, "a", feb)], schema)
+    write_months(old, path, extra_partitions=("model_id",), whole=True)
+    new = spark.createDataFrame([(4, "a", jan)], schema)
+    assert write_months(new, path, [jan], extra_partitions=("model_id",)) == {jan: 1}
+    stored = read_store(spark, path, old.schema)
+    assert sorted(map(tuple, stored.collect())) == [(3, "a", feb), (4, "a", jan)]
+    write_months(new, path, extra_partitions=("model_id",), whole=True)
+    assert [tuple(r) for r in read_store(spark, path, old.schema).collect()] == [(4, "a", jan)]
+
+
+def test_files_follow_the_amount_of_data(spark):
+    path = os.path.join(_scratch(), "t")
+    months = [D(2024, m, 1) for m in range(1, 5)]
+    rows = spark.createDataFrame([(i, months[i % 4]) for i in range(400)], "v int, snapshot_date date")
+    write_months(rows.repartition(16), path, months)
+    assert len(read_store(spark, path, rows.schema).inputFiles()) == 4
+
+
+def test_jobs_rerun_on_one_path(spark, data_root, tmp_path):
+    """A second run over other input leaves just the rows of that input."""
+    folder, other, target = os.path.join(data_root, "sf0.001"), str(tmp_path / "in"), str(tmp_path / "out")
+    ledger = read_table(spark, folder, "loan_ledger")
+    ledger.where(F.col("snapshot_date") < "2024-01-01").write.parquet(f"{other}/loan_ledger.parquet")
+    for job in (jobs.bronze_ledger_landing, jobs.silver_loans, jobs.label_store, jobs.ledger_quality_checks):
+        path = os.path.join(target, job.__name__)
+        job(spark, folder, path=path).collect()
+        again = job(spark, other, path=path)
+        fresh = job(spark, other)
+        assert again.exceptAll(fresh).count() == 0 == fresh.exceptAll(again).count(), job.__name__
+
+
+def test_land_csv_file(spark, tmp_path):
+    # Names made up for the test.
+    rows = [("C1", 'Ann "Annie" Lee, Jr.', "34_", "000-00-0000", "Doctor", D(2024, 1, 1)),
+            ("C2", "Zoë\nO'Brien", "5", "#F%$D@*&8", "_______", D(2024, 2, 1))]
+    source = str(tmp_path / "in.csv")
+    with open(source, "w", newline="") as out:
+        csv.writer(out).writerows([[f.name for f in APPLICANT_ATTRIBUTES.fields], *rows])
+    landed = jobs.land_csv(spark, source, "applicant_attributes", str(tmp_path / "landed"))
+    assert sorted(map(tuple, landed.collect())) == rows
+
+
 def test_csv_landing_keeps_quotes_and_commas(spark):
     # Names made up for the test, with commas, doubled quotes and accents.
     rows = [("C1", 'Ann "Annie" Lee', "34_", "000-00-0000", "Doctor", D(2024, 1, 1)),
@@ -107,7 +155,7 @@ def test_backfill_equals_month_by_month_and_resumes(spark, data_root):
     reports = [medallion.run_month(spark, sources, by_month, m) for m in months]
     backfill = _scratch()
     first = medallion.run_range(spark, sources, backfill, months[0], months[-1]).collect()
-    resumed = medallion.run_range(spark, sources, backfill, months[0], months[-1]).collect()
+    resumed = medallion.run_range(spark, sources, backfill, months[0], months[-1], "r1").collect()
     monthly = sorted(tuple(r) for rep in reports for r in rep.collect())
     assert sorted(map(tuple, first)) == monthly == sorted(map(tuple, resumed))
     assert len(first) == 30
@@ -115,3 +163,13 @@ def test_backfill_equals_month_by_month_and_resumes(spark, data_root):
         a = spark.read.parquet(medallion.table_path(by_month, step))
         b = spark.read.parquet(medallion.table_path(backfill, step))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, step.name
+
+    # the same run started again keeps its finished tables; another run sees the new input
+    emptied = {n: t.limit(0) if n == "loan_ledger" else t for n, t in sources.items()}
+    kept = medallion.run_range(spark, emptied, backfill, months[0], months[-1], "r1").collect()
+    assert sorted(map(tuple, kept)) == monthly
+    anew = medallion.run_range(spark, emptied, backfill, months[0], months[-1], "r2").collect()
+    rows = {r["table_name"]: 0 for r in anew}
+    for r in anew:
+        rows[r["table_name"]] += r["n_rows"]
+    assert rows["loan_ledger"] == rows["silver_loans"] == rows["label_store"] == 0 < rows["feature_store"]
