@@ -17,9 +17,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskmart.functions.dates import month_list
+from riskmart.functions.dates import add_months, month_list
 from riskmart.operators import (datasets, gold, ledger_reports, monitoring, preprocess, profiling,
-                                registry, scores, scoring, silver, training)
+                                registry, scores, scoring, screening, silver, training)
 from riskmart.operators.common import checkpointed, keep_months
 from riskmart.plans import medallion, upsert
 from riskmart.schemas import RAW_SCHEMAS
@@ -199,7 +199,7 @@ def score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_psi_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score PSI with approximate baseline deciles, for very large score logs."""
+    """Score PSI that ranks only the baseline scores near each decile, for very large score logs."""
     live = scores.scoring_months(_latest(spark, data_dir), _runs(spark, data_dir))
     return scores.score_psi(live, approx_accuracy=100_000).withColumnRenamed("psi", "psi_approx")
 
@@ -283,6 +283,14 @@ def monitoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_store(spark, path, report.schema, fmt="csv").orderBy("model_id", "snapshot_date")
 
 
+def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live champion against each other model per month: AUC on one cohort, and PSI."""
+    latest, runs = _latest(spark, data_dir), _runs(spark, data_dir)
+    psi = checkpointed(scores.score_psi(scores.scoring_months(latest, runs)))
+    champions = checkpointed(resolve_champion(spark, data_dir))
+    return monitoring.champion_challenger(latest, label_store_frame(spark, data_dir), champions, psi)
+
+
 def performance_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data behind the AUC chart."""
     return monitoring.performance_series(monitoring_frame(spark, data_dir))
@@ -396,16 +404,22 @@ def split_labels_frame(spark, data_dir, train_date=TRAIN_DATE):
 
 
 def training_set_frame(spark, data_dir, train_date=TRAIN_DATE):
-    return datasets.training_set(split_labels_frame(spark, data_dir, train_date),
-                                 feature_store_frame(spark, data_dir))
+    """Labels of the training windows with features of the months that they applied in."""
+    windows = datasets.split_windows(train_date)
+    features = feature_store_frame(spark, data_dir, add_months(windows["train_start"], -6),
+                                   add_months(windows["oot_end"], -6))
+    return datasets.training_set(split_labels_frame(spark, data_dir, train_date), features)
 
 
-def assigned_frame(spark, data_dir, train_date=TRAIN_DATE):
-    """Training-set rows with split train / test / oot, materialised once."""
-    rows = checkpointed(training_set_frame(spark, data_dir, train_date))
+def assigned_frame(spark, data_dir, train_date=TRAIN_DATE, columns=("*",)):
+    """``columns`` of the training-set rows with split train / test / oot, materialised once."""
+    rows = checkpointed(training_set_frame(spark, data_dir, train_date).select(*columns))
     return checkpointed(datasets.stratified_split(rows))
 
 
+SPLIT_COLUMNS = ("loan_id", "label_snapshot_date", "label", "split")
+
+
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels tagged train_test or oot for the 2024-09-01 training."""
     return split_labels_frame(spark, data_dir).select("loan_id", "customer_id", "label",
@@ -419,13 +433,19 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 stratified train/test split of the train_test rows."""
-    return (assigned_frame(spark, data_dir).where(F.col("split").isin("train", "test"))
-            .select("loan_id", "label_snapshot_date", "label", "split"))
+    rows = assigned_frame(spark, data_dir, columns=SPLIT_COLUMNS)
+    return rows.where(F.col("split").isin("train", "test"))
 
 
 def split_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and label rate of the train, test and OOT splits."""
-    return datasets.split_stats(assigned_frame(spark, data_dir))
+    return datasets.split_stats(assigned_frame(spark, data_dir, columns=SPLIT_COLUMNS))
+
+
+def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature alone separates defaults, over the rows to train and test on."""
+    rows = training_set_frame(spark, data_dir).where(F.col("split") == "train_test")
+    return screening.information_value(rows)
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -644,8 +664,20 @@ def _land(spark, raw, name, path, first=FIRST_MONTH, last=LAST_MONTH, fmt="parqu
 
 
 def land_csv(spark: SparkSession, source: str, name: str, path: str | None = None) -> DataFrame:
-    """Land the CSV files at ``source``, which hold rows of table ``name``, unchanged by month."""
-    return _land(spark, read_csv(spark, source, RAW_SCHEMAS[name]), name, path)
+    """Land the CSV files at ``source``, which hold rows of table ``name``, unchanged by month.
+
+    Months that the files hold rows of are replaced in the table at ``path``; others stay.
+    """
+    raw = read_csv(spark, source, RAW_SCHEMAS[name])
+    path = path or work_dir(spark, f"bronze_{name}")
+    write_months(raw, path)
+    return read_store(spark, path, raw.schema)
+
+
+def land_deliveries(spark: SparkSession, deliveries: str, path: str | None = None) -> dict[str, DataFrame]:
+    """Land a folder of CSV deliveries, ``<table>/<delivery>/*.csv``, as one table per source."""
+    root = path or work_dir(spark, "bronze")
+    return {name: land_csv(spark, f"{deliveries}/{name}/*", name, f"{root}/{name}") for name in _MONTHLY}
 
 
 def bronze_ledger_landing(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

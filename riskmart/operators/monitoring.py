@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from riskmart.operators.common import checkpointed
 from riskmart.operators.gold import feature_store_cte
 from riskmart.operators.preprocess import NUMERIC_FEATURES
-from riskmart.operators.ranking import population_stability
+from riskmart.operators.ranking import exact_auc, population_stability
 from riskmart.operators.registry import RESOLVE_CHAMPION_CTE
-from riskmart.operators.scores import (cohort_pairs_cte, cohort_stats, latest_runs, psi_sql,
-                                       score_psi, score_summary, scoring_months)
+from riskmart.operators.scores import (cohort_pairs_cte, cohort_stats, latest_runs, matured_labels,
+                                       psi_sql, score_psi, score_summary, scoring_months)
 
 AUC_FLOOR = 0.85
 PSI_WATCH = 0.10
@@ -176,6 +176,44 @@ def calibration_series(monitoring: DataFrame) -> DataFrame:
     return predicted.unionByName(actual)
 
 
+def champion_challenger(latest: DataFrame, labels: DataFrame, champions: DataFrame, psi: DataFrame,
+                        mob: int = 6) -> DataFrame:
+    """Each month's live champion against every other scored model.
+
+    Both AUCs are taken on the same cohort: labels of that month whose customer both
+    models scored at application.  ``psi`` is the ``score_psi`` of every model;
+    a model with no common cohort keeps its row, with size 0 and NULL AUCs.
+    """
+    scored = latest.where(F.col("score").isNotNull()).select(
+        F.add_months("snapshot_date", mob).alias("snapshot_date"), "customer_id", "model_version", "score")
+    live = champions.select("snapshot_date", "champion_model")
+    champion = (scored.join(live, "snapshot_date").where(F.col("model_version") == F.col("champion_model"))
+                .select("snapshot_date", "customer_id", "champion_model", F.col("score").alias("champion_score")))
+    cohort = (scored.join(champion, ["snapshot_date", "customer_id"])
+              .where(F.col("model_version") != F.col("champion_model"))
+              .join(matured_labels(labels).withColumnRenamed("label_date", "snapshot_date"),
+                    ["snapshot_date", "customer_id"]))
+    sides = cohort.select(
+        "snapshot_date", "model_version", "n_defaults", (F.col("n_labels") - F.col("n_defaults")).alias("n_good"),
+        F.inline(F.array(F.struct(F.lit("champion").alias("side"), F.col("champion_score").alias("score")),
+                         F.struct(F.lit("challenger").alias("side"), F.col("score").alias("score")))))
+    keys = ["snapshot_date", "model_version"]
+    aucs = exact_auc(sides, [*keys, "side"], "score", "n_defaults", "n_good").groupBy(*keys).agg(
+        F.max(F.col("n_pos") + F.col("n_neg")).alias("n_cohort"),
+        *[F.max(F.when(F.col("side") == side, F.col("auc"))).alias(f"auc_{side}")
+          for side in ("champion", "challenger")])
+    champion_psi = psi.select("snapshot_date", F.col("model_version").alias("champion_model"),
+                              F.col("psi").alias("psi_champion"))
+    return (psi.join(live, "snapshot_date").where(F.col("model_version") != F.col("champion_model"))
+            .join(aucs, keys, "left").join(champion_psi, ["snapshot_date", "champion_model"], "left")
+            .select("snapshot_date", "champion_model", F.col("model_version").alias("challenger_model"),
+                    F.coalesce("n_cohort", F.lit(0)).cast("bigint").alias("n_cohort"),
+                    "auc_champion", "auc_challenger",
+                    (F.col("auc_challenger") - F.col("auc_champion")).alias("auc_diff"),
+                    "psi_champion", F.col("psi").alias("psi_challenger"),
+                    (F.col("psi") - F.col("psi_champion")).alias("psi_diff")))
+
+
 def feature_psi(features: DataFrame, numeric_columns: list[str], baseline_month,
                 approx_accuracy: int | None = None) -> DataFrame:
     """PSI of each numeric feature per application month after ``baseline_month``."""
@@ -279,7 +317,39 @@ SELECT 'actual', 'actual', snapshot_date, arg_min(actual_default_rate, model_id)
 GROUP BY snapshot_date"""
 
 
-def _feature_values_sql() -> str:
+CHAMPION_CHALLENGER_SQL = f"""WITH RECURSIVE {RESOLVE_CHAMPION_CTE}, {cohort_pairs_cte()},
+baseline AS (SELECT * FROM live_scores l WHERE snapshot_date =
+             (SELECT min(snapshot_date) FROM live_scores x WHERE x.model_version = l.model_version)),
+{psi_sql('live_scores', 'baseline', 'model_version', 'snapshot_date', 'score')},
+common AS (
+  SELECT m.snapshot_date, b.model_version AS challenger_model, l.label, a.score AS champion_score, b.score
+  FROM champion_months m
+  JOIN label_store l ON l.snapshot_date = m.snapshot_date
+  JOIN latest_scores a ON a.model_version = m.champion_model AND a.customer_id = l.customer_id
+   AND a.snapshot_date = CAST(m.snapshot_date - INTERVAL 6 MONTH AS DATE)
+  JOIN latest_scores b ON b.customer_id = a.customer_id AND b.snapshot_date = a.snapshot_date
+   AND b.model_version <> a.model_version
+  WHERE a.score IS NOT NULL AND b.score IS NOT NULL
+),
+sizes AS (SELECT snapshot_date, challenger_model, count(*) AS n FROM common GROUP BY ALL),
+aucs AS (
+  SELECT p.snapshot_date, p.challenger_model,
+         avg((1 + sign(p.champion_score - n.champion_score)) / 2) AS auc_champion,
+         avg((1 + sign(p.score - n.score)) / 2) AS auc_challenger
+  FROM common p JOIN common n USING (snapshot_date, challenger_model)
+  WHERE p.label = 1 AND n.label = 0 GROUP BY ALL
+)
+SELECT m.snapshot_date, m.champion_model, p.model_version AS challenger_model, COALESCE(s.n, 0) AS n_cohort,
+       a.auc_champion, a.auc_challenger, a.auc_challenger - a.auc_champion AS auc_diff,
+       c.psi AS psi_champion, p.psi AS psi_challenger, p.psi - c.psi AS psi_diff
+FROM champion_months m
+JOIN psi p ON p.snapshot_date = m.snapshot_date AND p.model_version <> m.champion_model
+LEFT JOIN psi c ON c.snapshot_date = m.snapshot_date AND c.model_version = m.champion_model
+LEFT JOIN sizes s ON s.snapshot_date = m.snapshot_date AND s.challenger_model = p.model_version
+LEFT JOIN aucs a ON a.snapshot_date = m.snapshot_date AND a.challenger_model = p.model_version"""
+
+
+def feature_values_sql() -> str:
     from_arrays = {"mean": "fe_mean", "std": "fe_std", "latest": "fe_latest"}
     cols = []
     for name in NUMERIC_FEATURES:
@@ -293,7 +363,7 @@ def _feature_values_sql() -> str:
 
 
 FEATURE_PSI_SQL = f"""WITH {feature_store_cte()},
-wide AS (SELECT snapshot_date, {_feature_values_sql()} FROM feature_store),
+wide AS (SELECT snapshot_date, {feature_values_sql()} FROM feature_store),
 long AS (UNPIVOT wide ON {", ".join(NUMERIC_FEATURES)} INTO NAME column_name VALUE value),
 long_all AS (
   SELECT w.snapshot_date, c.column_name, l.value

@@ -18,8 +18,6 @@ The result is exact; the approximate edges only decide how work is spread.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ from riskmart.operators.common import checkpointed
 DEFAULT_BUCKETS = 256
 
 
-def _bucket_of(value: Column, edges: Column) -> Column:
+def bucket_of(value: Column, edges: Column) -> Column:
     """Number of edges at or below ``value`` (edges sorted ascending); for short edge lists."""
     return F.size(F.filter(edges, lambda e: e <= value))
 
@@ -125,57 +123,81 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[fl
                     | ((F.ceil(t["pos"]) >= lo) & (F.ceil(t["pos"]) < hi)))
     hits = cum.select(*groups, value, lo.alias("_lo"), hi.alias("_hi"),
                       F.explode(held).alias("_t"))
-    k_lo, k_hi = F.floor("_t.pos"), F.ceil("_t.pos")
-    rows = hits.select(
-        *groups, F.col("_t.prob").alias("prob"), F.col("_t.pos").alias("pos"),
-        F.when((k_lo >= F.col("_lo")) & (k_lo < F.col("_hi")), F.col(value)).alias("_at_lo"),
-        F.when((k_hi >= F.col("_lo")) & (k_hi < F.col("_hi")), F.col(value)).alias("_at_hi"))
-    return (rows.groupBy(*groups, "prob")
-            .agg(F.first("pos").alias("pos"), F.max("_at_lo").alias("_vlo"),
-                 F.max("_at_hi").alias("_vhi"))
+    return _interpolated(hits.select("*", "_t.*"), groups, value)
+
+
+def _interpolated(hits: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """The quantile at zero-based position ``pos`` of each (group, prob).
+
+    A row of ``hits`` is a value that takes the positions ``_lo`` up to ``_hi``, exclusive.
+    """
+    def at(position: Column) -> Column:
+        return F.max(F.when((position >= F.col("_lo")) & (position < F.col("_hi")), F.col(value)))
+
+    return (hits.groupBy(*groups, "prob")
+            .agg(F.first("pos").alias("pos"), at(F.floor("pos")).alias("_vlo"),
+                 at(F.ceil("pos")).alias("_vhi"))
             .select(*groups, "prob",
                     (F.col("_vlo") + (F.col("pos") - F.floor("pos")) * (F.col("_vhi") - F.col("_vlo")))
                     .alias("quantile")))
 
 
+def sketched_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
+                       accuracy: int, steps: int = 1000) -> DataFrame:
+    """As ``exact_quantiles``, but ranks only the few values around each quantile.
+
+    A sketch of each group (``percentile_approx`` at ``steps`` even steps) brackets
+    every wanted quantile between two values about three steps apart.  One aggregate
+    counts the values below each bracket, and only the values inside it are ranked,
+    so the whole group is never shuffled.  ``accuracy`` must exceed ``steps``, so that
+    the sketch errs by less than the step that each bracket is widened by.
+    """
+    values = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias(value))
+    grid = F.percentile_approx(value, [i / steps for i in range(steps + 1)], accuracy)
+    n = F.col("_n")
+
+    def bracket(q: float) -> Column:
+        pos = F.lit(float(q)) * (n - 1)
+        first = F.greatest(F.floor((pos - 1) / n * steps) - 1, F.lit(0)).cast("int")
+        last = F.least(F.ceil((pos + 3) / n * steps) + 1, F.lit(steps)).cast("int")
+        return F.struct(F.lit(float(q)).alias("prob"), pos.alias("pos"),
+                        F.col("_grid")[first].alias("low"), F.col("_grid")[last].alias("high"))
+
+    brackets = checkpointed(values.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), grid.alias("_grid"))
+                            .select(*groups, F.array(*[bracket(q) for q in probs]).alias("_brackets")))
+    placed = values.join(brackets, groups)
+    before = placed.groupBy(*groups).agg(F.array(*[
+        F.struct(F.lit(float(q)).alias("prob"),
+                 F.count_if(F.col(value) < F.col("_brackets")[i]["low"]).alias("_before"))
+        for i, q in enumerate(probs)]).alias("_b")).select(*groups, F.inline("_b"))
+    inside = placed.select(*groups, value, F.lit(1).cast("bigint").alias("_n"), F.explode(F.filter(
+        "_brackets", lambda b: F.col(value).between(b["low"], b["high"]))).alias("_b"))
+    keys = [*groups, "prob"]
+    ranked = cumulative_weights(inside.select(*groups, "_b.prob", value, "_n"), keys, value, ["_n"])
+    start = F.col("_before") + F.col("below__n")
+    positions = brackets.select(*groups, F.inline("_brackets")).select(*keys, "pos")
+    return _interpolated(ranked.join(before, keys).join(positions, keys)
+                         .select(*keys, "pos", value, start.alias("_lo"), (start + F.col("_n")).alias("_hi")),
+                         groups, value)
+
+
 def decile_edges(baseline: DataFrame, groups: list[str], value: str, n_bins: int = 10,
-                 approx_accuracy: int | None = None, rank_tolerance: float = 0.001) -> DataFrame:
+                 approx_accuracy: int | None = None) -> DataFrame:
     """Interior bin edges (the 1/n .. (n-1)/n quantiles) of each group's baseline values.
 
-    Exact by default.  With ``approx_accuracy``, groups of at least
-    ``1 / rank_tolerance`` values use Spark's approximate percentile: each
-    edge is the midpoint of the approximate percentiles at ``q - t/2`` and
-    ``q + t/2`` (``t`` the allowed rank error as a share of the values).  An
-    exact interpolated edge lies strictly between two neighbouring values, so
-    tied values at either neighbour fall on the same side of it; a single
-    approximate percentile would return one of the neighbours and move all of
-    its ties into the other bin, and the midpoint avoids that.  Smaller groups
-    get exact edges: there the allowed rank error is below one value, and the
-    exact computation over so few values is cheap.  Returns
-    ``groups + ['edges']`` with the edges sorted ascending.
+    With ``approx_accuracy``, a sketch of that accuracy finds the neighbourhood of each
+    edge and only the values there are ranked; without it, all values are.  The edges
+    are the same, also where many values are equal: an edge that is only roughly right
+    could move all values equal to it into another bin.  Returns ``groups + ['edges']``
+    with the edges sorted ascending.
     """
     probs = [i / n_bins for i in range(1, n_bins)]
     values = baseline.where(F.col(value).isNotNull())
-    if not approx_accuracy:
-        q = exact_quantiles(values, groups, value, probs)
-        return q.groupBy(*groups).agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("prob", "quantile"))),
-                        lambda s: s["quantile"]).alias("edges"))
-    min_values = math.ceil(1 / rank_tolerance)
-    sizes = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    small = sizes.where(F.col("_n") < min_values).select(*groups)
-    large = sizes.where(F.col("_n") >= min_values).select(*groups)
-    exact_small = decile_edges(values.join(small, groups, "left_semi"), groups, value, n_bins)
-    half = rank_tolerance / 2
-    below = [max(q - half, 0.0) for q in probs]
-    above = [min(q + half, 1.0) for q in probs]
-    both = F.percentile_approx(F.col(value).cast("double"), below + above, approx_accuracy)
-    k = len(probs)
-    approx_large = (values.join(large, groups, "left_semi").groupBy(*groups)
-                    .agg(both.alias("_both"))
-                    .select(*groups, F.array(*[(F.col("_both")[i] + F.col("_both")[i + k]) / 2
-                                               for i in range(k)]).alias("edges")))
-    return exact_small.unionByName(approx_large)
+    q = (sketched_quantiles(values, groups, value, probs, approx_accuracy) if approx_accuracy
+         else exact_quantiles(values, groups, value, probs))
+    return q.groupBy(*groups).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("prob", "quantile"))),
+                    lambda s: s["quantile"]).alias("edges"))
 
 
 def population_stability(current: DataFrame, baseline: DataFrame, groups: list[str],
@@ -194,7 +216,7 @@ def population_stability(current: DataFrame, baseline: DataFrame, groups: list[s
 
     def binned(df, keys):
         return (df.where(F.col(value).isNotNull()).join(edges, groups)
-                .select(*keys, _bucket_of(F.col(value), F.col("edges")).alias("bin")))
+                .select(*keys, bucket_of(F.col(value), F.col("edges")).alias("bin")))
 
     base_counts = binned(baseline, groups).groupBy(*groups, "bin").agg(F.count(F.lit(1)).alias("b_n"))
     base_total = base_counts.groupBy(*groups).agg(F.sum("b_n").alias("b_total"))

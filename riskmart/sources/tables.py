@@ -24,7 +24,8 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read CSV with a header and a declared schema.
 
     Quotes are escaped by doubling (``escape='"'``), so text holding commas or
-    double quotes reads back intact.
+    double quotes reads back intact.  An empty field is NULL and a quoted empty field
+    is empty text: Spark tells them apart only if the null value is no empty text.
     """
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+    return (spark.read.schema(schema).option("header", True).option("escape", '"').option("nullValue", "\0")
             .option("multiLine", True).csv(path))

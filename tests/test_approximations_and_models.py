@@ -79,13 +79,19 @@ def test_batch_scores_are_probabilities_for_every_applicant(spark, folder):
                for r in scored)
 
 
-def test_approximate_psi_on_a_large_tied_baseline(spark):
+def test_sketched_quantiles_are_exact(spark):
+    """Groups of every size, with and without ties, NULLs and a value that most rows share."""
     from riskmart.operators import ranking
-    base = spark.range(20000).select(F.lit("m").alias("g"),
-                                     (F.floor(F.rand(3) * 400) / 400).alias("v"))
-    cur = spark.range(15000).select(F.lit("m").alias("g"), F.lit(1).alias("p"),
-                                    (F.floor(F.pow(F.rand(5), 1.3) * 400) / 400).alias("v"))
-    exact = ranking.population_stability(cur, base, ["g"], "p", "v").collect()[0]["psi"]
-    approx = ranking.population_stability(cur, base, ["g"], "p", "v",
-                                          approx_accuracy=100_000).collect()[0]["psi"]
-    assert abs(approx - exact) <= 0.01 + 0.05 * abs(exact)
+    v = F.floor(F.pow(F.rand(5), 1.3) * F.col("kinds")) / F.col("kinds")
+    sizes = [(n, kinds) for n in (1, 2, 3, 11, 999, 1001, 30_000) for kinds in (2, 400, 10**9)]
+    rows = (spark.createDataFrame(sizes, "n int, kinds int")
+            .select("n", "kinds", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("i"))
+            .select("n", "kinds", F.when(F.col("i") % 7 != 3, v).alias("v"))).cache()
+    probs = [i / 10 for i in range(1, 10)]
+    got = {(r["n"], r["kinds"], r["prob"]): r["quantile"] for r in
+           ranking.sketched_quantiles(rows, ["n", "kinds"], "v", probs, 10_000).collect()}
+    frame = rows.toPandas().dropna()
+    for (n, kinds), group in frame.groupby(["n", "kinds"]):
+        for q in probs:
+            assert math.isclose(got.pop((n, kinds, q)), np.quantile(group["v"], q), rel_tol=1e-9, abs_tol=1e-12)
+    assert not got

@@ -6,7 +6,7 @@ import pytest
 
 from riskmart import jobs
 from riskmart.operators import (datasets, gold, ledger_reports, monitoring, profiling, registry,
-                                scores, silver)
+                                scores, screening, silver)
 from riskmart.plans import medallion, upsert
 from riskmart.sources import store
 from riskmart.streaming import ledger_ingest
@@ -64,6 +64,8 @@ CASES = [
     (jobs.stability_series, monitoring.STABILITY_SERIES_SQL),
     (jobs.calibration_series, monitoring.CALIBRATION_SERIES_SQL),
     (jobs.feature_psi, monitoring.FEATURE_PSI_SQL),
+    (jobs.champion_challenger, monitoring.CHAMPION_CHALLENGER_SQL),
+    (jobs.information_value, screening.INFORMATION_VALUE_SQL),
     (jobs.offending_rows, profiling.OFFENDING_ROWS_SQL),
     (jobs.medallion_month, medallion.MEDALLION_MONTH_SQL),
     (jobs.medallion_backfill, medallion.MEDALLION_BACKFILL_SQL),
@@ -82,7 +84,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 
 @pytest.mark.parametrize("job,sql", [c for c in CASES if c[0].__name__ in {
     "silver_loans", "silver_financials", "point_in_time_features", "score_auc", "score_psi",
-    "duplicate_row_report", "numeric_profile", "promotion_log"}],
+    "champion_challenger", "information_value", "duplicate_row_report", "numeric_profile", "promotion_log"}],
     ids=lambda x: getattr(x, "__name__", "sql"))
 def test_odd_rows_match_reference_sql(spark, odd, job, sql):
     """The small table copy with NULLs, repeated rows and repeated keys."""
