@@ -21,7 +21,7 @@ from riskmart.functions.dates import add_months, month_list
 from riskmart.operators import (datasets, gold, ledger_reports, monitoring, preprocess, profiling,
                                 registry, scores, scoring, screening, silver, training)
 from riskmart.operators.common import checkpointed, keep_months
-from riskmart.plans import medallion, upsert
+from riskmart.plans import medallion, refresh, upsert
 from riskmart.schemas import RAW_SCHEMAS
 from riskmart.session import work_dir
 from riskmart.sources.store import read_months, read_store, write_months, write_single_csv
@@ -743,6 +743,20 @@ def ledger_upsert(spark: SparkSession, data_dir: str,
     return upsert.read_current(spark, target)
 
 
+def late_data_refresh(spark: SparkSession, data_dir: str,
+                      as_of=dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc),
+                      path: str | None = None) -> DataFrame:
+    """Add the ledger rows landed from ``as_of`` on to a store of the earlier ones; report per month.
+
+    The store at ``path`` is built first if it is not there.
+    """
+    root = path or work_dir(spark, "ledger_store")
+    ledger = read_table(spark, data_dir, "loan_ledger")
+    if not refresh.is_built(spark, root):
+        refresh.build(spark, ledger.where(F.col("ingested_at") < F.lit(as_of)), root)
+    return refresh.refresh(spark, ledger.where(F.col("ingested_at") >= F.lit(as_of)), root)
+
+
 def feature_psi(spark: SparkSession, data_dir: str, baseline_month=TRAIN_DATE) -> DataFrame:
     """PSI of each numeric feature per application month after 2024-09-01."""
     features = feature_store_frame(spark, data_dir, baseline_month)

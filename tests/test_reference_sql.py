@@ -7,7 +7,7 @@ import pytest
 from riskmart import jobs
 from riskmart.operators import (datasets, gold, ledger_reports, monitoring, profiling, registry,
                                 scores, screening, silver)
-from riskmart.plans import medallion, upsert
+from riskmart.plans import medallion, refresh, upsert
 from riskmart.sources import store
 from riskmart.streaming import ledger_ingest
 from tests.compare import assert_same
@@ -53,6 +53,7 @@ CASES = [
     (jobs.bronze_financials_landing, store.BRONZE_FINANCIALS_LANDING_SQL),
     (jobs.bronze_clickstream_landing, store.BRONZE_CLICKSTREAM_LANDING_SQL),
     (jobs.ledger_upsert, upsert.LEDGER_UPSERT_SQL),
+    (jobs.late_data_refresh, refresh.LATE_DATA_REFRESH_SQL),
     (jobs.ledger_stream_ingest, ledger_ingest.LEDGER_STREAM_INGEST_SQL),
     (jobs.temporal_split, datasets.TEMPORAL_SPLIT_SQL),
     (jobs.training_set, datasets.TRAINING_SET_SQL),
@@ -84,7 +85,8 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 
 @pytest.mark.parametrize("job,sql", [c for c in CASES if c[0].__name__ in {
     "silver_loans", "silver_financials", "point_in_time_features", "score_auc", "score_psi",
-    "champion_challenger", "information_value", "duplicate_row_report", "numeric_profile", "promotion_log"}],
+    "champion_challenger", "information_value", "late_data_refresh",
+    "duplicate_row_report", "numeric_profile", "promotion_log"}],
     ids=lambda x: getattr(x, "__name__", "sql"))
 def test_odd_rows_match_reference_sql(spark, odd, job, sql):
     """The small table copy with NULLs, repeated rows and repeated keys."""

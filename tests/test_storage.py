@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from riskmart import jobs
-from riskmart.plans import medallion, upsert
+from riskmart.plans import medallion, refresh, upsert
 from riskmart.schemas import APPLICANT_ATTRIBUTES, LOAN_LEDGER, MONTHLY_SOURCES
 from riskmart.sources.store import read_months, read_store, write_months
 from riskmart.sources.tables import read_table
@@ -147,6 +147,25 @@ def test_upsert_is_order_free_and_idempotent(spark, data_root):
     assert len(r1) == ledger.select("loan_id", "snapshot_date").distinct().count()
 
 
+def test_refreshed_store_equals_a_whole_build(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    refreshed, whole = _scratch() + "/store", _scratch()
+    first = jobs.late_data_refresh(spark, odd, path=refreshed).collect()
+    refresh.build(spark, read_table(spark, odd, "loan_ledger"), whole)
+
+    def assert_equal_stores():
+        for name in ("loan_ledger", "silver_loans", "label_store"):
+            a, b = spark.read.parquet(f"{refreshed}/{name}"), spark.read.parquet(f"{whole}/{name}")
+            assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+
+    assert first
+    assert_equal_stores()
+    again = jobs.late_data_refresh(spark, odd, path=refreshed).collect()
+    assert sorted(r[:4] for r in again) == sorted(r[:4] for r in first)
+    assert all(r["n_labels_changed"] == 0 for r in again)
+    assert_equal_stores()
+
+
 def test_backfill_equals_month_by_month_and_resumes(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     sources = {n: read_table(spark, data, n) for n in MONTHLY_SOURCES}
