@@ -1,10 +1,11 @@
 """Remove passages that repeat across a corpus, found as windows of consecutive lines.
 
-Every run of three consecutive lines is hashed.  A window that occurs more
-than once anywhere keeps its first occurrence, by document id and then by
-position; the lines under its later occurrences go.  Overlapping windows merge,
-so a long repeated passage is removed as a whole, while a single short line
-that many documents share by chance stays.
+Every run of three consecutive visible lines is hashed; blank lines between them do
+not count.  A window that occurs more than once anywhere keeps its first occurrence,
+by document id and then by position; the lines under its later occurrences go, with
+the blank ones between them.  Overlapping windows merge, so a long repeated passage is
+removed as a whole, while a single short line that many documents share by chance
+stays, also where blank lines surround it.
 
 Everything runs as DataFrame functions.  Windows travel as two hashes and a
 position; a window that very many documents share is one row on the small side
@@ -17,28 +18,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LINES_PER_WINDOW = 3
+#: What a line must hold to be visible: neither space nor control or format characters.
+VISIBLE = r"[^\p{Z}\p{Cc}\p{Cf}]"
 
 
 def _windows(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """One row per line window: hash pair, document id, text hash and position."""
+    """One row per line window: hash pair, document id, text hash and number of its first visible line."""
     lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
-                        F.split(text_col, "\n", -1).alias("lines"))
+                        F.filter(F.split(text_col, "\n", -1), lambda line: line.rlike(VISIBLE)).alias("lines"))
     parts = [f"lines[i + {k}]" for k in range(width)]
     listed = ", ".join(parts)
     return (
         lines.where(F.size("lines") >= width)
         .select("id", "text_hash", F.explode(F.expr(
             f"transform(sequence(0, size(lines) - {width}), i -> named_struct("
-            f"'a', xxhash64({listed}), 'b', hash({listed}), 'at', i, "
-            f"'blank', trim(concat({listed})) = ''))")).alias("w"))
-        .where(~F.col("w.blank"))
+            f"'a', xxhash64({listed}), 'b', hash({listed}), 'at', i))")).alias("w"))
         .select("id", "text_hash", "w.a", "w.b", "w.at")
     )
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      width: int = LINES_PER_WINDOW) -> DataFrame:
-    """Later occurrences per document: (id, text_hash, starts), ``starts`` sorted line positions.
+    """Later occurrences per document: (id, text_hash, starts), ``starts`` sorted numbers of visible lines.
 
     A window that overlaps its own first occurrence does not count, so that the
     first occurrence stays whole.
@@ -62,9 +63,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with repeated passages cut out of ``text_col``, plus two counts.
 
     Adds ``lines_before`` and ``lines_removed``.  A null text stays null with
-    zero lines.  Texts of fewer than ``width`` lines and windows without any
-    visible character never change.  Rows with the same id and text are one
-    document and come out alike.  A text whose lines all go becomes ''.
+    zero lines.  Texts of fewer than ``width`` visible lines never change.  Rows with
+    the same id and text are one document and come out alike.  A text whose visible
+    lines all go becomes ''.
     """
     found = repeated_windows(docs, id_col, text_col, width)
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc"),
@@ -72,14 +73,20 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     joined = rows.join(found, rows.doc.eqNullSafe(found.id) & (rows.doc_hash == found.text_hash),
                        "left").select("row", "starts", F.split(F.col("row")[text_col], "\n", -1)
                                       .alias("lines"))
+    placed = joined.withColumn("shown", F.when(F.col("starts").isNotNull(), F.expr(
+        f"filter(sequence(0, size(lines) - 1), i -> lines[i] rlike r'{VISIBLE}')")))
+    cuts = placed.withColumn("cuts", F.expr(
+        f"transform(starts, s -> named_struct('start', shown[s], 'end', shown[s + {width - 1}] + 1))"))
     # what lies between one covered window and the next
     kept = F.expr(
-        f"flatten(transform(sequence(0, size(starts)), j -> slice(lines, "
-        f"if(j = 0, 0, starts[greatest(j - 1, 0)] + {width}) + 1, greatest(0, "
-        f"if(j = size(starts), size(lines), starts[least(j, size(starts) - 1)]) - "
-        f"if(j = 0, 0, starts[greatest(j - 1, 0)] + {width})))))")
-    parts = joined.select("row", "starts", F.size(F.coalesce("lines", F.array())).alias("before"),
-                          F.when(F.col("starts").isNotNull(), kept).alias("kept"))
+        "flatten(transform(sequence(0, size(cuts)), j -> slice(lines, "
+        "if(j = 0, 0, cuts[greatest(j - 1, 0)].end) + 1, greatest(0, "
+        "if(j = size(cuts), size(lines), cuts[least(j, size(cuts) - 1)].start) - "
+        "if(j = 0, 0, cuts[greatest(j - 1, 0)].end)))))")
+    parts = cuts.select("row", F.size(F.coalesce("lines", F.array())).alias("before"),
+                        F.when(F.col("cuts").isNotNull(), kept).alias("left")).select(
+        "row", "before", F.when(F.exists("left", lambda line: line.rlike(VISIBLE)), F.col("left"))
+        .when(F.col("left").isNotNull(), F.array().cast("array<string>")).alias("kept"))
     columns = [F.when(F.col("kept").isNull(), F.col("row")[text_col])
                .otherwise(F.concat_ws("\n", "kept")).alias(c) if c == text_col
                else F.col("row")[c].alias(c)

@@ -19,23 +19,25 @@ def prose(rng: random.Random, n: int) -> str:
 
 
 def expected_lines(docs: dict[int, str | None], width: int = 3) -> dict[int, str | None]:
-    first = {}
+    first, shown = {}, {}
     for doc in sorted(docs):
         lines = (docs[doc] or "").split("\n")
-        for i in range(len(lines) - width + 1):
-            first.setdefault(tuple(lines[i:i + width]), (doc, i))
+        shown[doc] = [i for i, line in enumerate(lines) if line.strip()]
+        for k in range(len(shown[doc]) - width + 1):
+            first.setdefault(tuple(lines[i] for i in shown[doc][k:k + width]), (doc, k))
     out = {}
     for doc, text in docs.items():
         if text is None:
             out[doc] = None
             continue
         lines, gone = text.split("\n"), set()
-        for i in range(len(lines) - width + 1):
-            window = tuple(lines[i:i + width])
-            where, at = first[window]
-            if "".join(window).strip() and (where != doc or i >= at + width):
-                gone |= set(range(i, i + width))
-        out[doc] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+        for k in range(len(shown[doc]) - width + 1):
+            places = shown[doc][k:k + width]
+            where, at = first[tuple(lines[i] for i in places)]
+            if where != doc or k >= at + width:
+                gone |= set(range(places[0], places[-1] + 1))
+        left = [line for i, line in enumerate(lines) if i not in gone]
+        out[doc] = "\n".join(left) if not gone or "".join(left).strip() else ""
     return out
 
 
@@ -63,6 +65,15 @@ def test_line_dedup_takes_repeated_rows_and_null_ids_alike(spark):
     assert line_dedup.drop_repeated_lines(df.limit(0)).count() == 0
 
 
+def test_headings_between_blank_lines_stay(spark):
+    rng = random.Random(8)
+    docs = {i: f"{prose(rng, 9)}\n\nIntroduction\n\n{prose(rng, 9)}\n \t\nSummary\n\n{prose(rng, 9)}" for i in range(5)}
+    passage = [prose(rng, 6) for _ in range(4)]
+    docs |= {10: "\n\n".join(passage), 11: "\n".join(["", *passage, ""]), 12: "\n".join(["own", "", *passage])}
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in rows.collect()} == docs | {11: "", 12: "own\n"}
+
+
 def test_gear_hash_looks_back_sixteen_bytes():
     data = np.frombuffer(random.Random(2).randbytes(300), dtype=np.uint8)
     rolled, expected = 0, []
