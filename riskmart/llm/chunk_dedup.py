@@ -4,10 +4,12 @@ A gear hash rolls over each text: every byte shifts the hash and adds a fixed ra
 number, so its low bits depend only on the last few bytes.  A chunk ends where those
 bits meet a condition.  An insertion moves the chunks after it but does not change
 them, and equal passages fall into equal chunks wherever they stand.  Chunks are
-matched by a 64-bit digest; neighbouring repeated chunks join into one passage.  A
-passage needs several such chunks in a row, so a chance match of one is harmless.
+small, and short phrases recur by chance, so what is matched is a 64-bit digest over as
+many consecutive chunks as hold a passage's least number of words.  All of these words
+then stand in the same order in one other place.  Overlapping matches join into one
+passage.
 
-Chunks are many and small, so a row holds its four positions in two numbers.
+Such windows are many, so a row holds its four positions in two numbers.
 """
 
 from __future__ import annotations
@@ -24,8 +26,9 @@ from pyspark.sql import functions as F
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([i]), 1) for i in range(256)], dtype=np.uint32)
 #: The gear hash looks back over this many bytes.
 REACH = 16
-#: A chunk: its document, start and end, number and words, digest, and whether the document has it before.
-CHUNKS = "doc long, span long, place long, digest long, again boolean"
+#: A window: its document, start and end, words before its start and its end, digest, and whether the
+#: document has it before.
+WINDOWS = "doc long, span long, place long, digest long, again boolean"
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
@@ -67,17 +70,35 @@ def chunks(text: str) -> list[tuple[int, int, int, int]]:
             zip(characters, characters[1:], words, edges, edges[1:])]
 
 
-def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [column.split()[0] for column in CHUNKS.split(", ")]
+def windows(text: str, min_words: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """(start, end, words before start, words before end, digest) of the shortest windows of ``min_words`` words.
+
+    One window starts at each chunk in which a word starts, so a chunk lies in at most
+    ``min_words`` of them.
+    """
+    parts = chunks(text)
+    digests = np.array([part[3] for part in parts], dtype=np.uint64).tobytes()
+    before = np.cumsum([0, *(part[2] for part in parts)])
+    stops = np.searchsorted(before, before[:-1] + min_words).tolist()
+    before = before.tolist()
+    for i, stop in enumerate(stops):
+        if stop > len(parts):
+            break
+        if parts[i][2]:
+            yield (parts[i][0], parts[stop - 1][1], before[i], before[stop],
+                   xxhash.xxh3_64_intdigest(digests[8 * i:8 * stop]))
+
+
+def _window_rows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    names = [column.split()[0] for column in WINDOWS.split(", ")]
     for batch in batches:
         docs, rows, again = [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            seen = set()
-            for part, (start, end, words, digest) in enumerate(chunks(text.as_py())):
+            first_end: dict[int, int] = {}
+            for start, end, word, last_word, digest in windows(text.as_py(), min_words):
                 docs.append(doc)
-                rows.append((start << 32 | end, part << 32 | words, digest))
-                again.append(digest in seen)
-                seen.add(digest)
+                rows.append((start << 32 | end, word << 32 | last_word, digest))
+                again.append(first_end.setdefault(digest, end) <= start)
         if rows:
             span, place, digest = np.array(rows, dtype=np.uint64).view(np.int64).T.copy()
             table = pa.record_batch([pa.array(docs, pa.int64()), span, place, digest, pa.array(again)], names)
@@ -91,14 +112,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     The document with the smallest id keeps a passage; within a document its first
     place does.  ``first_doc_id`` names the first document that has the passage's longest
-    chunk.  Positions count characters.  Runs of repeated chunks with fewer than
-    ``min_words`` words are chance and stay.  As a passage loses the chunks that it
+    window.  Positions count characters.  Repeats of fewer than ``min_words`` words in a
+    row are chance and stay.  As a passage loses the chunks that it
     only partly fills, some dozen words at its edges may be left over.  Null and
     empty texts and rows with a null id have no passages; rows that share an id and a text
     count as one document.
     """
     parts = (docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-             .where("doc is not null and text != ''").mapInArrow(_chunk_rows, CHUNKS))
+             .where("doc is not null and text != ''")
+             .mapInArrow(lambda batches: _window_rows(batches, min_words), WINDOWS))
     known = (parts.groupBy("digest")
              .agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"),
                   F.max("again").alias("within"))
@@ -107,14 +129,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .select("doc", "span", "place", "first_doc")
              .repartition("doc").distinct()
              .select("doc", "first_doc", F.expr("span >> 32").alias("start"),
-                     F.expr("span & 4294967295").alias("end"), F.expr("place >> 32").alias("part"),
-                     F.expr("place & 4294967295").alias("words")))
-    by_place = Window.partitionBy("doc").orderBy("part")
-    return (later.withColumn("run", F.col("part") - F.row_number().over(by_place))
+                     F.expr("span & 4294967295").alias("end"), F.expr("place >> 32").alias("word"),
+                     F.expr("place & 4294967295").alias("last_word")))
+    by_place = Window.partitionBy("doc").orderBy("start", "end")
+    reached = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    return (later.withColumn("opens", F.when(reached >= F.col("start"), 0).otherwise(1))
+            .withColumn("run", F.sum("opens").over(by_place))
             .groupBy("doc", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                 F.max_by("first_doc", F.struct(F.expr("end - start"), "part")).alias("first_doc_id"))
-            .where(F.col("words") >= min_words)
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                 (F.max("last_word") - F.min("word")).alias("words"),
+                 F.max_by("first_doc", F.struct(F.expr("end - start"), "start")).alias("first_doc_id"))
             .select(F.col("doc").alias(id_col), "start", "end", "words", "first_doc_id"))
 
 

@@ -114,6 +114,18 @@ def test_passages_that_repeat_across_documents_are_found(spark):
     assert all(len(cut[i]) < len(docs[i]) for i in planted) and cut[0] == docs[0] and cut[900] is None
 
 
+def test_chunks_from_different_places_are_no_passage(spark):
+    rng = random.Random(9)
+    text = prose(rng, 120)
+    parts = [c for c in chunk_dedup.chunks(text) if c[0] >= 20 and c[2] < 9]
+    docs = [(i, f"{prose(rng, 20)} {text[start - 20:end]}{prose(rng, 20)}") for i, (start, end, *_) in enumerate(parts)]
+    looped = prose(rng, 5) + " "
+    df = spark.createDataFrame([*docs, (900, text), (901, looped * 40)], "doc_id long, text string")
+    found = chunk_dedup.repeated_passages(df).collect()
+    assert {r.doc_id for r in found} <= {901}
+    assert all(r.start >= 15 * len(looped) // 5 - len(looped) for r in found)  # the first place stays whole
+
+
 def test_words_two_bits_apart_share_a_golay_key():
     rng = np.random.default_rng(5)
     for width in (21, 22, 23):
