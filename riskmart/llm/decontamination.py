@@ -4,7 +4,8 @@ An item of n characters may differ from the document in up to ``n * error_share`
 single-character edits.  It is cut into one piece more than that, so at least one
 piece of any such occurrence is unchanged.  One automaton finds the pieces of many
 items in a single scan of each document; around each hit, a bit-parallel edit
-distance then decides.
+distance then decides.  A short item must occur unchanged, and not as a part of longer
+words or numbers.
 
 The benchmark is read in blocks of bounded size, and each block takes one pass over
 the documents, so neither side is ever gathered whole.
@@ -12,6 +13,8 @@ the documents, so neither side is ever gathered whole.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -21,11 +24,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Scripts that put no space between words: Thai to Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf"
+                      "\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+
+
 def normalise(text: str) -> str:
     """Lower-case text with single spaces, so that case and layout do not count as edits."""
     return " ".join(text.lower().split())
 
 
+def joined(before: str, after: str) -> bool:
+    """Whether two neighbouring characters belong to one word or number; '' stands for an end of the text."""
+    return all(c and unicodedata.category(c)[0] in "LMN" and not UNSPACED.match(c) for c in (before, after))
+
+
 def symbol_masks(item: str) -> dict[str, int]:
     """For each character of ``item``, its positions as bits."""
     masks: dict[str, int] = {}
@@ -58,11 +71,12 @@ def least_distance(masks: dict[str, int], length: int, window: str) -> int:
 
 
 class ItemFinder:
-    """Finds the items of one block in a text."""
+    """Finds the items of one block in a text; those under ``exact_under`` characters only unchanged."""
 
-    def __init__(self, items: list[tuple[int, str]], error_share: float):
-        self.items = [(number, text, int(len(text) * error_share), symbol_masks(text))
-                      for number, text in items]
+    def __init__(self, items: list[tuple[int, str]], error_share: float, exact_under: int):
+        self.exact_under = exact_under
+        self.items = [(number, text, int(len(text) * error_share) if len(text) >= exact_under else 0,
+                       symbol_masks(text)) for number, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for at, (_, text, budget, _) in enumerate(self.items):
             n = budget + 1
@@ -84,6 +98,10 @@ class ItemFinder:
                 start = last + 1 - end
                 if found.get(number) == 0 or (at, start) in tried:
                     continue
+                if len(item) < self.exact_under:  # its only piece is the whole item
+                    if not joined(text[start - 1:start], item[0]) and not joined(item[-1], text[last + 1:last + 2]):
+                        found[number] = 0
+                    continue
                 tried.add((at, start))
                 window = text[max(0, start - budget):start + len(item) + budget]
                 edits = least_distance(masks, len(item), window)
@@ -106,11 +124,12 @@ def _blocks(rows: Iterable, size: int) -> Iterator[list[tuple[int, str]]]:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", error_share: float = 0.07,
-               min_chars: int = 40, block_chars: int = 4_000_000) -> DataFrame:
+               exact_under: int = 40, block_chars: int = 4_000_000) -> DataFrame:
     """One row per document and benchmark item found in it: (doc_id, item_id, edits).
 
-    Case and white space do not count.  Items under ``min_chars`` characters are too
-    short to prove a leak and take no part; nor do null items or texts.  Repeated
+    Case and white space do not count.  Items under ``exact_under`` characters must occur
+    unchanged, as whole words where the script separates words.  Null texts and items
+    without any letter or digit take no part.  Repeated
     documents each get their rows; repeated items count once.  ``block_chars`` bounds
     the benchmark text held in memory at a time.
     """
@@ -118,12 +137,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
            f"{item_col} {benchmark.schema[item_col].dataType.simpleString()}, edits long")
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"),
                                                            F.col(text_col).alias("text"))
-    items = (benchmark.where(F.length(item_text_col) >= min_chars)
+    items = (benchmark.where(F.col(item_text_col).isNotNull())
              .select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).distinct())
 
     def search(block: list[tuple[int, str]]) -> DataFrame:
         def scan(batches):
-            finder = ItemFinder(block, error_share)
+            finder = ItemFinder(block, error_share, exact_under)
             for batch in batches:
                 rows = [(doc, item, edits) for doc, text in zip(batch["id"], batch["text"])
                         for item, edits in finder.find(normalise(text)).items()]
@@ -133,7 +152,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     def normalised():
         for row in items.toLocalIterator():
             text = normalise(row.text)
-            if len(text) >= min_chars:
+            if any(c.isalnum() for c in text):
                 yield type(row)(item=row.item, text=text)
 
     found = [search(block) for block in _blocks(normalised(), block_chars)]

@@ -63,6 +63,16 @@ def test_leaks_are_found_within_the_error_budget(spark):
     assert decontamination.find_leaks(df, bench.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = {1: "What is 12 + 7?", 2: "12 + 7", 3: "日本の首都はどこですか", 4: "Größe", 5: "?!", 6: " "}
+    docs = {1: "Asked: what is\n12 + 7?", 2: "12 + 75", 3: "112 + 7", 4: "問題：日本の首都はどこですか。", 5: "今日本の首都はどこですかと",
+            6: "größe", 7: "größenwahn, Übergröße", 8: "What is 12 + 8?!", 9: "größenwahn größe"}
+    found = decontamination.find_leaks(spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
+                                       spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found.collect()) == [
+        (1, 1, 0), (1, 2, 0), (4, 3, 0), (5, 3, 0), (6, 4, 0), (9, 4, 0)]
+
+
 def slow_top(vectors: dict[int, list[float]], k: int, every: int):
     whole = {i: [int(np.floor(x * 256)) for x in v] for i, v in vectors.items()}
     for q in whole:
