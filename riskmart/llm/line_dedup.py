@@ -73,20 +73,19 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     joined = rows.join(found, rows.doc.eqNullSafe(found.id) & (rows.doc_hash == found.text_hash),
                        "left").select("row", "starts", F.split(F.col("row")[text_col], "\n", -1)
                                       .alias("lines"))
-    placed = joined.withColumn("shown", F.when(F.col("starts").isNotNull(), F.expr(
-        f"filter(sequence(0, size(lines) - 1), i -> lines[i] rlike r'{VISIBLE}')")))
-    cuts = placed.withColumn("cuts", F.expr(
-        f"transform(starts, s -> named_struct('start', shown[s], 'end', shown[s + {width - 1}] + 1))"))
+    # each step is bound once by a lambda, so that filters on the result copy no nested steps
+    shown = f"filter(sequence(0, size(lines) - 1), i -> lines[i] rlike r'{VISIBLE}')"
+    cuts = (f"transform(array({shown}), shown -> transform(starts, s -> named_struct("
+            f"'start', shown[s], 'end', shown[s + {width - 1}] + 1)))[0]")
     # what lies between one covered window and the next
-    kept = F.expr(
-        "flatten(transform(sequence(0, size(cuts)), j -> slice(lines, "
-        "if(j = 0, 0, cuts[greatest(j - 1, 0)].end) + 1, greatest(0, "
-        "if(j = size(cuts), size(lines), cuts[least(j, size(cuts) - 1)].start) - "
-        "if(j = 0, 0, cuts[greatest(j - 1, 0)].end)))))")
-    parts = cuts.select("row", F.size(F.coalesce("lines", F.array())).alias("before"),
-                        F.when(F.col("cuts").isNotNull(), kept).alias("left")).select(
-        "row", "before", F.when(F.exists("left", lambda line: line.rlike(VISIBLE)), F.col("left"))
-        .when(F.col("left").isNotNull(), F.array().cast("array<string>")).alias("kept"))
+    left = (f"transform(array({cuts}), cuts -> flatten(transform(sequence(0, size(cuts)), j -> slice(lines, "
+            "if(j = 0, 0, cuts[greatest(j - 1, 0)].end) + 1, greatest(0, "
+            "if(j = size(cuts), size(lines), cuts[least(j, size(cuts) - 1)].start) - "
+            "if(j = 0, 0, cuts[greatest(j - 1, 0)].end))))))[0]")
+    kept = F.expr(f"transform(array({left}), part -> if(exists(part, line -> line rlike r'{VISIBLE}'), "
+                  "part, slice(part, 1, 0)))[0]")
+    parts = joined.select("row", F.size(F.coalesce("lines", F.array())).alias("before"),
+                          F.when(F.col("starts").isNotNull(), kept).alias("kept"))
     columns = [F.when(F.col("kept").isNull(), F.col("row")[text_col])
                .otherwise(F.concat_ws("\n", "kept")).alias(c) if c == text_col
                else F.col("row")[c].alias(c)

@@ -8,6 +8,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskmart.llm import chunk_dedup, golay, line_dedup, simhash
 from riskmart.llm.components import connected_components
 
@@ -74,6 +75,13 @@ def test_headings_between_blank_lines_stay(spark):
     assert {r.doc_id: r.text for r in rows.collect()} == docs | {11: "", 12: "own\n"}
 
 
+def test_documents_emptied_by_line_dedup_go(spark):
+    text = "one line\n\ntwo line\nthree line\n"
+    df = spark.createDataFrame([(1, text, 0), (2, text, 0), (3, "", 0)], "doc_id long, text string, n_chars long")
+    rows = corpus_pipeline.drop_repeated_lines(spark, df, "").collect()
+    assert sorted((r.doc_id, r.text, r.n_chars) for r in rows) == [(1, text, len(text)), (3, "", 0)]
+
+
 def test_gear_hash_looks_back_sixteen_bytes():
     data = np.frombuffer(random.Random(2).randbytes(300), dtype=np.uint8)
     rolled, expected = 0, []
