@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.llm import (chunk_dedup, decontamination, language_id, language_model, line_dedup,
-                          personal_data, piece_sampling, simhash, url_filter, vector_search)
+from riskmart.llm import (chunk_dedup, decontamination, importance_sampling, jaccard_join, language_id,
+                          language_model, line_dedup, personal_data, piece_sampling, simhash, url_filter,
+                          vector_search)
 from riskmart.sources.tables import read_table
 
 #: File name of the SentencePiece model in the tokenizer folder.
@@ -101,3 +102,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
                                            max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of 5-word shingles and its group of texts that share 80 % of theirs."""
+    return jaccard_join.similar_texts(read_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents weighed by likeness to the benchmark, with the rank of the tenth that is drawn."""
+    return importance_sampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"),
+                                        percent=10, least_words=20, max_words=1, buckets=10_000, seed=2024)
