@@ -198,15 +198,12 @@ def _candidate_links(groups: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified_links(members: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
-    """Links (a, b) between similar sets; ``members``: (cell, print, n, text), compared within each cell.
+    """Links (a, b) between similar sets; ``members``: (cell, blocks, print, text), compared within each cell.
 
-    A cell that is too large for one task is cut into blocks, and every two blocks meet in a task.
+    A cell that is too large for one task is cut into ``blocks``, and every two of them meet in a task.
     """
-    blocks = checkpointed(members.groupBy("cell").agg(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("texts"))
-        .where("texts > 1"))
     own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
-    dealt = (members.join(blocks, "cell").withColumn("own", own)
+    dealt = (members.withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .where("blocks = 1 or own != other")
              .select("cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "print", "text"))
@@ -253,11 +250,14 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     cells = connected_components(_candidate_links(checkpointed(teams), percent))
     placed = sets.join(cells, sets["team"] == cells["node"], "left").select(
         "print", "low", "n", F.coalesce("root", "team").alias("cell"))
-    crowded = placed.groupBy("cell").agg(F.count("*").alias("texts")).where("texts > 1").select("cell")
+    crowded = checkpointed(placed.groupBy("cell").agg(
+        F.count("*").alias("sets"), F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        .where("sets > 1").select("cell", "blocks"))
     wanted = checkpointed(placed.join(crowded, "cell"))
     # one text for each set
     texts = docs.select(F.col(id_col).cast("long").alias("low"), F.col(text_col).cast("string").alias("text"))
-    members = texts.join(wanted, texts["low"].eqNullSafe(wanted["low"])).select("cell", "print", "n", "text")
+    members = texts.join(wanted, texts["low"].eqNullSafe(wanted["low"])).select(
+        "cell", "blocks", "print", "text")
     links = _verified_links(members, words_per_shingle, percent)
     roots = connected_components(links)
     named = sets.join(roots, sets["print"] == roots["node"], "left").select(
