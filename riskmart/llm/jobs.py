@@ -47,12 +47,9 @@ def sampled_pieces(spark: SparkSession, folder: str, tokenizers: str | None = No
     TOKENIZER_DIR names it by default.
     """
     vocabulary = piece_sampling.Vocabulary(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    docs = read_table(spark, folder, "documents")
-    pieces = docs.select("doc_id", "text", piece_sampling.encode(F.col("text"), F.col("doc_id"), vocabulary)
-                         .alias("pieces"))
-    return pieces.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
-                         piece_sampling.decode(F.col("pieces"), vocabulary).eqNullSafe(F.col("text"))
-                         .alias("lossless"))
+    found = piece_sampling.encode_and_compare(F.col("text"), F.col("doc_id"), vocabulary)
+    return (read_table(spark, folder, "documents").select("doc_id", found.alias("found"))
+            .select("doc_id", "found.pieces", F.size("found.pieces").alias("n_pieces"), "found.lossless"))
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:

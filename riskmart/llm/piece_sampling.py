@@ -102,8 +102,8 @@ class Vocabulary:
 class Lattices:
     """Word lattices in flat arrays: for each character of each word, the pieces that may end there."""
 
-    #: Start anew beyond so many different words, to bound memory.
-    MOST_WORDS = 100_000
+    #: Start anew once the words hold so many characters, to bound memory.
+    MOST_CHARS = 400_000
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -119,7 +119,7 @@ class Lattices:
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """The number of each word, adding the lattices of new ones."""
-        if len(self.known) > self.MOST_WORDS:
+        if self.nodes > self.MOST_CHARS:
             self.clear()
         known, before = self.known, len(self.known)
         numbers = np.array([known.setdefault(w, len(known)) for w in words], dtype=np.int64)
@@ -213,18 +213,45 @@ def encode(text: Column, key: Column, vocabulary: Vocabulary) -> Column:
     """
     @F.arrow_udf("array<int>")
     def sample(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        lattices, found = _lattices(vocabulary), []
-        seeds = seeds.to_numpy(zero_copy_only=False).view(np.uint64)
-        for part in slices(text.as_py() for text in texts):
-            found += sample_pieces(lattices, part, seeds[len(found):len(found) + len(part)])
-        offsets = np.cumsum([0] + [len(f) for f in found]).astype(np.int32)
-        ids = np.concatenate(found) if found else np.empty(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)),
-                                        mask=texts.is_null())
+        return _sampled(vocabulary, texts, seeds)
     # equal rows do get equal pieces; the mark keeps Spark from sampling again for every use of the column
     return sample.asNondeterministic()(text, F.xxhash64(key))
 
 
+def encode_and_compare(text: Column, key: Column, vocabulary: Vocabulary) -> Column:
+    """A struct of ``encode``'s ``pieces``, and ``lossless``: whether they decode to the very text.
+
+    Does both in one pass, so that a task needs one Python process and the decoded texts
+    do not travel.  A null text has null pieces and is lossless.
+    """
+    @F.arrow_udf("pieces array<int>, lossless boolean")
+    def sample(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+        pieces = _sampled(vocabulary, texts, seeds)
+        values, offsets, raw = pieces.values.to_numpy(zero_copy_only=False), pieces.offsets.to_numpy(), vocabulary.raw
+        lossless = [not given.is_valid or _spelled(raw, values[a:b]) == given.as_buffer()
+                    for given, a, b in zip(texts, offsets, offsets[1:])]
+        return pa.StructArray.from_arrays([pieces, pa.array(lossless)], ["pieces", "lossless"])
+    return sample.asNondeterministic()(text, F.xxhash64(key))
+
+
+def _sampled(vocabulary: Vocabulary, texts: pa.Array, seeds: pa.Array) -> pa.Array:
+    """Piece ids per text, worked out in slices of the batch."""
+    lattices, parts, done = _lattices(vocabulary), [np.empty(0, np.int32)], 0
+    sizes, seeds = [0], seeds.to_numpy(zero_copy_only=False).view(np.uint64)
+    for part in slices(text.as_py() for text in texts):
+        found = sample_pieces(lattices, part, seeds[done:done + len(part)])
+        sizes += map(len, found)
+        parts += found
+        done += len(part)
+    ids = np.concatenate(parts).astype(np.int32, copy=False)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), pa.array(ids), mask=texts.is_null())
+
+
+def _spelled(raw: list[bytes], ids: np.ndarray) -> bytes:
+    """The text of piece ids in UTF-8, without the space that encoding puts in front."""
+    return b"".join([raw[i] for i in ids.tolist()])[1:]
+
+
 def _lattices(vocabulary: Vocabulary) -> Lattices:
     """The lattices of this task's vocabulary, kept from one batch to the next."""
     if not hasattr(vocabulary, "lattices"):
@@ -239,7 +266,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("string")
     def join(lists: pa.Array) -> pa.Array:
         values, offsets = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-        texts = [None if missing else b"".join([raw[i] for i in values[a:b].tolist()])[1:]
+        texts = [None if missing else _spelled(raw, values[a:b])
                  for a, b, missing in zip(offsets, offsets[1:], lists.is_null().to_pylist())]
         return pa.array(texts, pa.binary()).cast(pa.string())
     return join(ids)

@@ -109,6 +109,9 @@ def test_sampled_pieces_decode_to_the_text(spark, model_file):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 2)], "doc_id long, text string")
     pieces = docs.withColumn("ids", piece_sampling.encode(F.col("text"), F.col("doc_id") % len(texts), vocabulary))
     rows = {r.doc_id: r for r in pieces.withColumn("back", piece_sampling.decode(F.col("ids"), vocabulary)).collect()}
+    both = piece_sampling.encode_and_compare(F.col("text"), F.col("doc_id") % len(texts), vocabulary)
+    assert {r.doc_id: (r.both.pieces, r.both.lossless) for r in docs.select("doc_id", both.alias("both")).collect()} == {
+        i: (r.ids, True) for i, r in rows.items()}
     assert [rows[i].back for i in range(len(texts))] == texts
     assert all(rows[i].ids == rows[i + len(texts)].ids for i in range(len(texts)))  # equal keys and texts
     processor = sentencepiece.SentencePieceProcessor(model_file=model_file)
