@@ -44,9 +44,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add sampled SentencePiece ids and the text that they decode to."""
     vocabulary = piece_sampling.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    pieces = docs.withColumn("pieces", piece_sampling.encode(F.col("text"), F.col("doc_id"), vocabulary))
-    return pieces.withColumn("n_pieces", F.size("pieces")).withColumn(
-        "lossless", piece_sampling.decode(F.col("pieces"), vocabulary).eqNullSafe(F.col("text")))
+    found = piece_sampling.encode_and_compare(F.col("text"), F.col("doc_id"), vocabulary)
+    added = ("pieces", "n_pieces", "lossless")
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in added]
+    return docs.select(F.struct("*").alias("row"), found.alias("found")).select(
+        *kept, "found.pieces", F.size("found.pieces").alias("n_pieces"), "found.lossless")
 
 
 STAGES = [
