@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.dates import add_months, month_list
 from riskmart.operators import (datasets, gold, ledger_reports, monitoring, preprocess, profiling,
-                                registry, scores, scoring, screening, silver, training)
+                                reasons, registry, scores, scoring, screening, silver, training)
 from riskmart.operators.common import checkpointed, keep_months
 from riskmart.plans import medallion, refresh, upsert
 from riskmart.schemas import RAW_SCHEMAS
@@ -522,6 +522,7 @@ def _search_report(spark, family, run: training.FittedRun) -> DataFrame:
 
 
 def _train(spark, data_dir, family, train_date=TRAIN_DATE):
+    training.check_family(family)
     rows = assigned_frame(spark, data_dir, train_date)
     return rows, training.train_family(rows, family, JOB_PLANS[family])
 
@@ -564,16 +565,15 @@ def _run(spark, data_dir, family, bank, train_date=TRAIN_DATE):
     return version, fitted, record
 
 
-def training_run(spark: SparkSession, data_dir: str, family: str = "logistic",
+def training_run(spark: SparkSession, data_dir: str, train_date=TRAIN_DATE, family: str = "logistic",
                  bank: str | None = None) -> DataFrame:
-    """Train one family end to end, save the model and append its run record.
+    """Train one family end to end, save the model and return its run record.
 
     ``bank`` is the model folder (a fresh one under the checkpoint folder by
     default); the run record is appended to its ``model_runs`` table.
     """
     bank = bank or work_dir(spark, "model_bank")
-    _, _, record = _run(spark, data_dir, family, bank)
-    return spark.read.parquet(f"{bank}/model_runs").drop("trained_at")
+    return _run(spark, data_dir, family, bank, train_date)[2].drop("trained_at")
 
 
 def _all_labels_with_features(spark, data_dir):
@@ -611,6 +611,22 @@ def batch_score(spark: SparkSession, data_dir: str, month=SCORING_MONTH, bank: s
     return read_store(spark, path, scored.schema)
 
 
+def score_reasons(spark: SparkSession, data_dir: str, bank: str | None = None, version: str | None = None,
+                  path: str | None = None) -> DataFrame:
+    """Score every application with a saved logistic model and name what raised its score most.
+
+    Model ``version`` is loaded from the model folder ``bank``.  Without a version, a
+    logistic model is trained and saved there first.  Results are written by
+    application month to ``path``.
+    """
+    bank = bank or work_dir(spark, "model_bank")
+    if version is None:
+        version, _, _ = _run(spark, data_dir, "logistic", bank)
+    model, record = scoring.load_artifact(spark, f"{bank}/{version}")
+    explained = reasons.score_reasons(model, record.first()["feature_columns"], feature_store_frame(spark, data_dir))
+    return _stored(spark, explained, "score_reasons", path, None)
+
+
 def shadow_score(spark: SparkSession, data_dir: str, month=SCORING_MONTH) -> DataFrame:
     """Train two candidates, select and promote a champion, then score the champion
     alias and every candidate for one month, keyed by requested and resolved name."""
