@@ -21,10 +21,10 @@ from riskmart.functions.dates import add_months, month_list
 from riskmart.operators import (datasets, gold, ledger_reports, monitoring, preprocess, profiling,
                                 reasons, registry, scores, scoring, screening, silver, training)
 from riskmart.operators.common import checkpointed, keep_months
-from riskmart.plans import medallion, refresh, upsert
+from riskmart.plans import cycle, medallion, refresh, upsert
 from riskmart.schemas import RAW_SCHEMAS
 from riskmart.session import work_dir
-from riskmart.sources.store import read_months, read_store, write_months, write_single_csv
+from riskmart.sources.store import exists, read_months, read_store, write_months, write_single_csv
 from riskmart.sources.tables import read_csv, read_table
 from riskmart.streaming import ledger_ingest
 
@@ -555,14 +555,10 @@ def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(spark, data_dir, family, bank, train_date=TRAIN_DATE):
-    rows, fitted = _train(spark, data_dir, family, train_date)
-    keep = ["loan_id", "label_snapshot_date", "label", "split"]
-    scored = training.score_rows(fitted.model, rows, keep)
-    record = training.run_record(spark, family, train_date, fitted, training.split_metrics(scored))
-    version = training.model_version(family, train_date)
-    scoring.save_artifact(fitted.model, record, f"{bank}/{version}")
-    record.write.mode("append").parquet(f"{bank}/model_runs")
-    return version, fitted, record
+    """Train and save one family; returns the fitted model and its run record."""
+    training.check_family(family)
+    return scoring.train_and_save(spark, assigned_frame(spark, data_dir, train_date), family, train_date,
+                                  JOB_PLANS[family], bank)
 
 
 def training_run(spark: SparkSession, data_dir: str, train_date=TRAIN_DATE, family: str = "logistic",
@@ -573,7 +569,7 @@ def training_run(spark: SparkSession, data_dir: str, train_date=TRAIN_DATE, fami
     default); the run record is appended to its ``model_runs`` table.
     """
     bank = bank or work_dir(spark, "model_bank")
-    return _run(spark, data_dir, family, bank, train_date)[2].drop("trained_at")
+    return _run(spark, data_dir, family, bank, train_date)[1].drop("trained_at")
 
 
 def _all_labels_with_features(spark, data_dir):
@@ -602,7 +598,7 @@ def batch_score(spark: SparkSession, data_dir: str, month=SCORING_MONTH, bank: s
     """
     bank = bank or work_dir(spark, "model_bank")
     if version is None:
-        version, _, _ = _run(spark, data_dir, "logistic", bank)
+        version = _run(spark, data_dir, "logistic", bank)[1].first()["model_version"]
     model, _ = scoring.load_artifact(spark, f"{bank}/{version}")
     feats = feature_store_frame(spark, data_dir, month, month)
     scored = scoring.batch_score(model, feats, version)
@@ -621,40 +617,60 @@ def score_reasons(spark: SparkSession, data_dir: str, bank: str | None = None, v
     """
     bank = bank or work_dir(spark, "model_bank")
     if version is None:
-        version, _, _ = _run(spark, data_dir, "logistic", bank)
+        version = _run(spark, data_dir, "logistic", bank)[1].first()["model_version"]
     model, record = scoring.load_artifact(spark, f"{bank}/{version}")
     explained = reasons.score_reasons(model, record.first()["feature_columns"], feature_store_frame(spark, data_dir))
     return _stored(spark, explained, "score_reasons", path, None)
 
 
-def shadow_score(spark: SparkSession, data_dir: str, month=SCORING_MONTH) -> DataFrame:
-    """Train two candidates, select and promote a champion, then score the champion
-    alias and every candidate for one month, keyed by requested and resolved name."""
-    bank = work_dir(spark, "model_bank")
-    for family in ("logistic", "random_forest"):
-        _run(spark, data_dir, family, bank)
-    runs = spark.read.parquet(f"{bank}/model_runs")
-    picked = registry.select_champion(registry.candidate_leaderboard(runs))
-    no_requests = spark.createDataFrame([], "model_version string, requested_at timestamp")
-    champions = registry.resolve_champion(spark, registry.promotion_log(picked, no_requests),
-                                          month, month)
-    requested = {r["model_version"]: r["model_version"] for r in runs.select("model_version").collect()}
-    for r in champions.collect():
+def shadow_score(spark: SparkSession, data_dir: str, month=SCORING_MONTH, bank: str | None = None,
+                 path: str | None = None) -> DataFrame:
+    """Score one month's applicants with every candidate of the latest training and with the champion.
+
+    Candidates and champion follow from ``model_runs`` and ``promotion_requests``.  A model that
+    the folder ``bank`` lacks is trained for its train date and saved there first.  Results
+    are keyed by requested and resolved name and written to ``path``.
+    """
+    bank = bank or work_dir(spark, "model_bank")
+    runs = scores.latest_runs(_runs(spark, data_dir)).where(F.col("train_date") <= F.lit(month)).select(
+        "model_family", "train_date").collect()  # one row a model
+    known = {training.model_version(*r): r for r in runs}
+    latest = max((r["train_date"] for r in runs), default=None)
+    requested = {v: v for v, r in known.items() if r["train_date"] == latest}
+    for r in _champions(spark, data_dir, month, month).collect():
         requested[monitoring.CHAMPION] = r["champion_model"]
-    feats = feature_store_frame(spark, data_dir, month, month)
-    scored = scoring.shadow_score(spark, feats, requested, bank)
-    path = work_dir(spark, "predictions")
+    by_date: dict = {}
+    for version in set(requested.values()):
+        if not exists(spark, f"{bank}/{version}/run"):
+            by_date.setdefault(known[version]["train_date"], []).append(version)
+    for train_date, versions in by_date.items():
+        rows = assigned_frame(spark, data_dir, train_date)
+        for family in (known[version]["model_family"] for version in versions):
+            scoring.train_and_save(spark, rows, family, train_date, JOB_PLANS[family], bank)
+    scored = scoring.shadow_score(spark, feature_store_frame(spark, data_dir, month, month), requested, bank)
+    path = path or work_dir(spark, "predictions")
     write_months(scored, path, [month], extra_partitions=("model_id",))
     return read_store(spark, path, scored.schema)
 
 
+def monthly_cycle(spark: SparkSession, data_dir: str, first=FIRST_MONTH, last=LAST_MONTH, train_date=TRAIN_DATE,
+                  path: str | None = None) -> DataFrame:
+    """Build, train, select, score and monitor every month of the range; rows written per month and task.
+
+    ``path`` is the lasting store; a later call may add or redo single months.
+    """
+    return cycle.run_months(spark, _monthly_sources(spark, data_dir), path or work_dir(spark, "cycle"), first, last,
+                            train_date, JOB_PLANS)
+
+
 def model_artifact_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a fitted model with its run record, reload both and compare scores row by row."""
     bank = work_dir(spark, "model_bank")
-    version, fitted, record = _run(spark, data_dir, "logistic", bank)
+    fitted, record = _run(spark, data_dir, "logistic", bank)
+    version = record.first()["model_version"]
     model, stored = scoring.load_artifact(spark, f"{bank}/{version}")
     feats = feature_store_frame(spark, data_dir)
-    before = scoring.batch_score(fitted.model, feats, version).withColumnRenamed(
+    before = scoring.batch_score(fitted, feats, version).withColumnRenamed(
         "model_predictions", "before")
     after = scoring.batch_score(model, feats, version).withColumnRenamed("model_predictions", "after")
     keys = ["customer_id", "snapshot_date", "model_id", "model_name"]
