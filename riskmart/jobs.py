@@ -501,17 +501,13 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCORING_MONTH = dt.date(2024, 12, 1)
 
-# Search plans of the runnable jobs.  The library defaults are the full
-# grids (48 / 48 / 4 / 18 points, 10 sampled points, 3 folds); the jobs keep
-# the grid structure, 10 sampled points and 3 stratified folds but use fewer
-# trees so that a run finishes in minutes on one machine.
-QUICK_BOOSTED = training.SearchPlan(space=training.SearchSpace(trees=(10, 20)), n_iter=10,
-                                    parallelism=8)
-QUICK_FOREST = training.SearchPlan(space=training.SearchSpace(forest_trees=(20, 40)), n_iter=10,
-                                   parallelism=8)
-FULL_LOGISTIC = training.SearchPlan(parallelism=8)
-JOB_PLANS = {"boosted_depthwise": QUICK_BOOSTED, "boosted_leafwise": QUICK_BOOSTED,
-             "random_forest": QUICK_FOREST, "logistic": FULL_LOGISTIC}
+# Search plans of the runnable jobs: 10 grid points at most and 3 stratified folds.  Forests
+# and logistic regression search their full grids.  Boosted trees are grown one after another, so
+# their jobs use fewer of them and finish in minutes on one machine; pass
+# ``training.SearchPlan()`` to the library for the full grids.
+FULL = training.SearchPlan(parallelism=8)
+FEW_TREES = training.SearchPlan(space=training.SearchSpace(trees=(10, 20)), parallelism=8)
+JOB_PLANS = {"boosted_depthwise": FEW_TREES, "boosted_leafwise": FEW_TREES, "random_forest": FULL, "logistic": FULL}
 
 
 def _search_report(spark, family, run: training.FittedRun) -> DataFrame:
@@ -549,9 +545,7 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded random search of 10 of the 18 forest grid points with 3 stratified folds."""
-    rows = assigned_frame(spark, data_dir)
-    return _search_report(spark, "random_forest",
-                          training.train_family(rows, "random_forest", QUICK_FOREST))
+    return _search_report(spark, "random_forest", _train(spark, data_dir, "random_forest")[1])
 
 
 def _run(spark, data_dir, family, bank, train_date=TRAIN_DATE):

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import tempfile
 
+import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from riskmart import jobs
-from riskmart.operators import scoring, training
+from riskmart.operators import scoring, training, tree_search
+from riskmart.sources.tables import read_table
 
 
 def test_grid_sizes():
@@ -29,11 +40,113 @@ def test_unknown_family_is_rejected():
         training.grid("gradient")
 
 
-def test_leaf_cap_limits_depth(spark):
-    est = training.estimator("boosted_leafwise", {"n_estimators": 5, "max_depth": 6,
-                                                  "learning_rate": 0.1, "subsample": 1.0,
-                                                  "num_leaves": 15}, 100)
-    assert est.getMaxDepth() == 4
+@pytest.fixture(scope="module")
+def circles(spark):
+    """Points labelled by whether they lie in one of two circles, which takes many leaves."""
+    rng = np.random.default_rng(1)
+    points = rng.uniform(-2, 2, size=(1500, 3))
+    labels = (np.hypot(points[:, 0] - 1, points[:, 1]) < 0.8) | (np.hypot(points[:, 0] + 1, points[:, 1]) < 0.8)
+    return spark.createDataFrame([(int(y), Vectors.dense(x), i % 3) for i, (x, y) in enumerate(zip(points, labels))],
+                                 StructType([StructField("label", IntegerType()), StructField("features", VectorUDT()),
+                                             StructField("fold", IntegerType())]))
+
+
+def test_no_tree_exceeds_the_leaf_cap(spark, circles, tmp_path):
+    params = {"n_estimators": 6, "max_depth": 6, "learning_rate": 0.3, "subsample": 1.0}
+    scores, aucs = {}, {}
+    for most in (4, 15, 64):
+        sizes = []
+        model = tree_search.boost_capped(circles, params | {"num_leaves": most}, F.col("fold") > 0, 3,
+                                         lambda n, rows: sizes.append((n, rows.count())))
+        leaves = [(tree.numNodes + 1) // 2 for tree in model.trees]
+        assert sizes == [(n, 1500) for n in range(1, 7)] and len(leaves) == 6
+        assert max(leaves) <= most and (most == 64 or max(leaves) == most)
+        held_out = model.transform(circles.where("fold = 0"))
+        aucs[most] = tree_search._auc(held_out, tree_search._positive("rawPrediction"))
+        scores[most] = [r.p for r in held_out.select(vector_to_array("probability")[1].alias("p")).collect()]
+        model.write().save(str(tmp_path / f"m{most}"))
+        loaded = GBTClassificationModel.load(str(tmp_path / f"m{most}")).transform(circles.where("fold = 0"))
+        assert [r.p for r in loaded.select(vector_to_array("probability")[1].alias("p")).collect()] == scores[most]
+    assert scores[4] != scores[15] != scores[64] and aucs[15] > aucs[4] > 0.7 and aucs[15] > 0.95
+
+
+def test_cutting_keeps_the_most_valuable_splits(circles):
+    tree = DecisionTreeRegressor(labelCol="label", maxDepth=5).fit(circles)
+
+    def error(model):
+        return model.transform(circles).agg(F.sum((F.col("prediction") - F.col("label")) ** 2)).first()[0]
+    errors = [error(tree_search.with_most_leaves(tree, n)) for n in (1, 2, 4, 8, 16, 32)]
+    assert errors == sorted(errors, reverse=True) and errors[-1] == pytest.approx(error(tree))
+    assert tree_search.with_most_leaves(tree, 100) is tree
+
+
+def test_smaller_ensembles_share_the_fits_of_larger_ones(circles):
+    points = [{"n_estimators": n, "max_depth": 3, "learning_rate": 0.3, "subsample": 1.0, "colsample": 1.0}
+              for n in (2, 5)]
+    fits = []
+
+    def learner(params):
+        fits.append(params["n_estimators"])
+        return training.estimator("boosted_depthwise", params, 1500)
+    means = tree_search.cross_validate("boosted_depthwise", points, circles, 3, 1, 2, learner)
+    assert fits == [5, 5, 5]
+    for point, mean in zip(points, means):
+        alone = [tree_search._auc(training.estimator("boosted_depthwise", point, 1500).fit(circles.where(F.col("fold") != f))
+                                  .transform(circles.where(F.col("fold") == f)), tree_search._positive("rawPrediction"))
+                 for f in range(3)]
+        assert mean == pytest.approx(sum(alone) / 3, abs=1e-9)
+    forests = [{"n_estimators": n, "max_depth": 6, "min_samples_leaf": 1} for n in (5, 15)]
+    means = tree_search.cross_validate("random_forest", forests, circles, 3, 1, 2,
+                                       lambda p: training.estimator("random_forest", p, 1500))
+    assert all(mean > 0.9 for mean in means)
+
+
+@pytest.mark.parametrize("job", [jobs.train_boosted_depthwise, jobs.train_boosted_leaf_capped, jobs.train_logistic,
+                                 jobs.train_random_forest, jobs.hyperparameter_search])
+def test_searches_report_each_point_once(spark, sf001, monkeypatch, job):
+    space = training.SearchSpace(trees=(2, 4), rates=(0.3,), forest_trees=(5, 10), penalties=(0.1, 1.0, 10.0))
+    monkeypatch.setattr(jobs, "JOB_PLANS", dict.fromkeys(training.FAMILIES, training.SearchPlan(space, 3, 2)))
+    rows = sorted(job(spark, sf001).collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in rows] == [1, 2, 3] and [r.selected for r in rows] == [True, False, False]
+    aucs = [r.mean_cv_auc for r in rows]
+    assert aucs == sorted(aucs, reverse=True) and aucs[0] > 0.6
+    assert all(json.loads(r.hp_params) in training.grid(r.model_family, space) for r in rows)
+
+
+def test_shadow_scores_of_the_champion_and_all_candidates(spark, sf001, monkeypatch, tmp_path):
+    space = training.SearchSpace(trees=(2,), forest_trees=(5,), penalties=(1.0,))
+    monkeypatch.setattr(jobs, "JOB_PLANS", dict.fromkeys(training.FAMILIES, training.SearchPlan(space, 1, 2)))
+    month = dt.date(2024, 12, 1)
+    scored = jobs.shadow_score(spark, sf001, month, str(tmp_path / "bank"), str(tmp_path / "scores"))
+    names = {(r.model_id, r.model_name): r.n for r in scored.groupBy("model_id", "model_name").agg(
+        F.count("*").alias("n")).collect()}
+    runs = [r.model_version for r in read_table(spark, sf001, "model_runs").where("train_date = '2024-09-01'")
+            .select("model_version").distinct().collect()]
+    champion = {r.snapshot_date: r.champion_model for r in jobs.resolve_champion(spark, sf001).collect()}[month]
+    applicants = jobs.feature_store_frame(spark, sf001, month, month).count()
+    assert names == dict.fromkeys([*((v, v) for v in runs), ("champion", champion)], applicants) and len(runs) == 4
+
+
+def test_split_stats_count_the_assigned_rows(spark, sf001):
+    rows = jobs.assigned_frame(spark, sf001).select("split", "label").collect()
+    found = {r.split: (r.n_rows, r.label_rate) for r in jobs.split_stats(spark, sf001).collect()}
+    for split in ("train", "test", "oot"):
+        labels = [r.label for r in rows if r.split == split]
+        assert found[split] == (len(labels), pytest.approx(sum(labels) / len(labels)))
+
+
+def test_importance_names_the_feature_that_decides(spark, circles):
+    model = Pipeline(stages=[training.estimator("random_forest", {"n_estimators": 5, "max_depth": 4, "min_samples_leaf": 1},
+                                                1500)]).fit(
+        circles.withColumn("label", (vector_to_array("features")[1] > 0).cast("int")))
+    top = training.feature_importance(model, ["a", "b", "c"], k=2)
+    assert [(rank, name) for rank, name, _ in top][0] == (1, "b") and top[0][2] > 0.7
+
+
+def test_saved_models_score_alike(spark, sf001, monkeypatch):
+    monkeypatch.setattr(jobs, "JOB_PLANS", {"logistic": training.SearchPlan(n_iter=1, folds=2)})
+    row = jobs.model_artifact_roundtrip(spark, sf001).first()
+    assert row.n_rows == row.n_identical > 0 and row.max_abs_diff == 0
 
 
 def test_logistic_run_learns_and_round_trips(spark, data_root):
