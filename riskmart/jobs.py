@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskmart.functions.dates import add_months, month_list
-from riskmart.operators import (datasets, gold, ledger_reports, monitoring, preprocess, profiling,
+from riskmart.operators import (datasets, drift, gold, ledger_reports, monitoring, preprocess, profiling,
                                 reasons, registry, scores, scoring, screening, silver, training)
 from riskmart.operators.common import checkpointed, keep_months
-from riskmart.plans import cycle, medallion, refresh, upsert
+from riskmart.plans import cycle, feature_refresh, medallion, refresh, upsert
 from riskmart.schemas import RAW_SCHEMAS
 from riskmart.session import work_dir
 from riskmart.sources.store import exists, read_months, read_store, write_months, write_single_csv
@@ -477,7 +477,8 @@ def _fitted_preprocessing(spark, data_dir, train_date=TRAIN_DATE):
     keys = ["loan_id", "label_snapshot_date", "label", "split"]
     inputs = preprocess.model_inputs(rows, entries, keys)
     columns = preprocess.NUMERIC_FEATURES + [e[2] for e in entries]
-    stats = preprocess.preprocessing_stats(inputs.where(F.col("split") == "train"), columns)
+    stats = preprocess.preprocessing_stats(inputs.where(F.col("split") == "train"), columns,
+                                           {e[2] for e in entries})
     return rows, entries, stats
 
 
@@ -783,6 +784,35 @@ def late_data_refresh(spark: SparkSession, data_dir: str,
     return refresh.refresh(spark, ledger.where(F.col("ingested_at") >= F.lit(as_of)), root)
 
 
+def late_feature_refresh(spark: SparkSession, data_dir: str, late_month=dt.date(2024, 3, 1),
+                         path: str | None = None) -> DataFrame:
+    """Add a missed month of applicant and clickstream rows to a store; the features it can change.
+
+    The store at ``path`` is built first, without that month, if it is not there.
+    """
+    root = path or work_dir(spark, "feature_store_refresh")
+    sources = {n: read_table(spark, data_dir, n) for n in feature_refresh.SOURCES}
+    late = F.col("snapshot_date") == F.lit(late_month)
+    if not refresh.is_built(spark, root):
+        feature_refresh.build(spark, {n: rows.where(~late) for n, rows in sources.items()}, root)
+    return feature_refresh.refresh(spark, {n: rows.where(late) for n, rows in sources.items()}, root)
+
+
+def score_drift_bands(spark: SparkSession, data_dir: str, month=None, path: str | None = None) -> DataFrame:
+    """How each model's score bands filled or emptied since deployment, for ``month`` or all months.
+
+    Bands are saved at ``path`` when a model first appears.
+    """
+    path = path or work_dir(spark, "score_bands")
+    live = scores.scoring_months(scores.latest_scores(keep_months(
+        read_table(spark, data_dir, "score_log"), month, month)), _runs(spark, data_dir))
+    if month is None or not exists(spark, path):
+        everything = scores.scoring_months(_latest(spark, data_dir), _runs(spark, data_dir))
+        drift.save_bands(everything, path)
+        live = everything if month is None else live
+    return drift.compare_with_bands(live, spark.read.parquet(path))
+
+
 def feature_psi(spark: SparkSession, data_dir: str, baseline_month=TRAIN_DATE) -> DataFrame:
     """PSI of each numeric feature per application month after 2024-09-01."""
     features = feature_store_frame(spark, data_dir, baseline_month)

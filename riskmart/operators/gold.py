@@ -39,6 +39,42 @@ def applicant_join(attributes: DataFrame, financials: DataFrame) -> DataFrame:
                          *SILVER_FINANCIAL_COLUMNS)
 
 
+def monthly_activity(clickstream: DataFrame) -> DataFrame:
+    """Per customer and month: counts, sums and sums of squares of each ``fe_i``, and the month's row.
+
+    Repeated rows count once.  Sums are exact (64-bit, squares 38-digit decimals).  Of several
+    different rows in a month, ``month_row`` is the smallest, NULLs first.  Such months are
+    rare, so only theirs are compared; elsewhere the row is the month's maximum per
+    column, which lets Spark aggregate by hash instead of sorting all rows.
+    """
+    fe, keys = ACTIVITY_COLUMNS, ["customer_id", "snapshot_date"]
+    history = clickstream.select(*keys, *fe).distinct()
+    months = history.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.count(c).alias(f"n_{c}") for c in fe], *[F.sum(c).alias(f"s_{c}") for c in fe],
+        *[F.sum(F.col(c).cast("decimal(38,0)") * F.col(c).cast("decimal(38,0)")).alias(f"q_{c}") for c in fe],
+        *[F.max(c).alias(f"m_{c}") for c in fe])
+    several = months.where("n_rows > 1").select(*[F.col(k).alias(f"_{k}") for k in keys])
+    first = (history.join(several, F.col("customer_id").eqNullSafe(F.col("_customer_id"))
+                          & F.col("snapshot_date").eqNullSafe(F.col("_snapshot_date")))
+             .groupBy("_customer_id", "_snapshot_date").agg(F.min(F.struct(*fe)).alias("first")))
+    joined = months.join(first, F.col("customer_id").eqNullSafe(F.col("_customer_id"))
+                         & F.col("snapshot_date").eqNullSafe(F.col("_snapshot_date")), "left")
+    only = F.struct(*[F.col(f"m_{c}").alias(c) for c in fe])
+    return joined.select(*keys, *TOTALS, F.coalesce("first", only).alias("month_row"))
+
+
+#: Running totals of a customer's activity.
+TOTALS = [f"{k}_{c}" for k in ("n", "s", "q") for c in ACTIVITY_COLUMNS]
+
+
+def carried_activity(months: DataFrame, month) -> DataFrame:
+    """Each customer's totals and latest row over all of ``months``, as one row dated ``month``."""
+    latest = F.max_by("month_row", "snapshot_date").alias("month_row")
+    return (months.groupBy("customer_id").agg(*[F.sum(c).cast(months.schema[c].dataType).alias(c) for c in TOTALS], latest)
+            .select("customer_id", F.lit(month).cast("date").alias("snapshot_date"), *TOTALS, "month_row"))
+
+
 def point_in_time_features(applications: DataFrame, clickstream: DataFrame) -> DataFrame:
     """Clickstream summary per application, using only months up to the application.
 
@@ -46,38 +82,28 @@ def point_in_time_features(applications: DataFrame, clickstream: DataFrame) -> D
     sample deviation of each ``fe_i`` over the customer's distinct activity
     rows dated on or before the application month, and the latest such row
     (ties within a month go to the smallest row, NULLs first).
+    """
+    return features_as_of(applications, monthly_activity(clickstream))
 
-    Plan: activity rows and application markers are unioned and aggregated
-    per (customer, month) with partial aggregation, so a customer with very
-    many rows collapses to one row per month before any shuffle by customer.
-    A running window per customer over those monthly rows then accumulates
-    exact integer counts, sums (64-bit) and sums of squares (38-digit
-    decimals), so the sample deviation has no rounding before the final
-    division.  No application is paired
+
+def features_as_of(applications: DataFrame, months: DataFrame) -> DataFrame:
+    """Clickstream summary per application from monthly (or carried) activity totals.
+
+    Each customer has at most one row per month, however many rows the clickstream has.
+    A running window per customer accumulates the exact totals, so the sample deviation has no
+    rounding before the final division.  No application is paired
     with individual history rows and future months are never read into an
     earlier application's totals.
     """
-    fe = ACTIVITY_COLUMNS
-    history = (clickstream.select(*fe, "customer_id", "snapshot_date").distinct()
-               .select("customer_id", "snapshot_date", F.lit(0).alias("is_application"),
-                       *fe, F.struct(*fe).alias("row")))
-    markers = (applications.select("customer_id", "snapshot_date").distinct()
-               .select("customer_id", "snapshot_date", F.lit(1).alias("is_application"),
-                       *[F.lit(None).cast("int").alias(c) for c in fe],
-                       F.lit(None).cast(history.schema["row"].dataType).alias("row")))
-    monthly = (history.unionByName(markers)
-               .groupBy("customer_id", "snapshot_date")
-               .agg(F.max("is_application").alias("is_application"),
-                    *[F.count(c).alias(f"n_{c}") for c in fe],
-                    *[F.sum(c).alias(f"s_{c}") for c in fe],
-                    *[F.sum(F.col(c).cast("decimal(38,0)") * F.col(c).cast("decimal(38,0)"))
-                      .alias(f"q_{c}") for c in fe],
-                    F.min("row").alias("month_row")))
-    upto = (Window.partitionBy("customer_id").orderBy("snapshot_date")
+    fe, keys = ACTIVITY_COLUMNS, ["customer_id", "snapshot_date"]
+    markers = applications.select(*keys).distinct().select(
+        *keys, F.lit(1).alias("is_application"),
+        *[F.lit(None).cast(months.schema[c].dataType).alias(c) for c in [*TOTALS, "month_row"]])
+    # an application follows the activity of its own month
+    upto = (Window.partitionBy("customer_id").orderBy("snapshot_date", "is_application")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = monthly.select(
-        "customer_id", "snapshot_date", "is_application",
-        *[F.sum(f"{k}_{c}").over(upto).alias(f"{k}_{c}") for c in fe for k in ("n", "s", "q")],
+    running = months.withColumn("is_application", F.lit(0)).unionByName(markers).select(
+        *keys, "is_application", *[F.sum(c).over(upto).alias(c) for c in TOTALS],
         F.last("month_row", ignorenulls=True).over(upto).alias("latest_row"),
     ).where(F.col("is_application") == 1)
 
@@ -125,20 +151,14 @@ def feature_store(attributes: DataFrame, financials: DataFrame, clickstream: Dat
     and the four derived ratios are added.  Activity statistics are arrays of
     20 (element i is ``fe_i``); the columns exist even without clickstream.
     """
-    base = applicant_join(attributes, financials)
-    pit = point_in_time_features(attributes, clickstream)
-    joined = base.join(pit, ["customer_id", "snapshot_date"], "left")
-    return add_derived_features(joined).select(*FEATURE_STORE_COLUMNS)
+    return feature_rows(attributes, financials, monthly_activity(clickstream))
 
 
-def explode_activity(df: DataFrame) -> DataFrame:
-    """Replace the three activity arrays by 60 numeric columns fe_i_mean/std/latest."""
-    cols = []
-    for i, c in enumerate(ACTIVITY_COLUMNS):
-        cols += [F.col("fe_mean")[i].alias(f"{c}_mean"), F.col("fe_std")[i].alias(f"{c}_std"),
-                 F.col("fe_latest")[i].alias(f"{c}_latest")]
-    keep = [c for c in df.columns if c not in ("fe_mean", "fe_std", "fe_latest")]
-    return df.select(*keep, *cols)
+def feature_rows(attributes: DataFrame, financials: DataFrame, months: DataFrame) -> DataFrame:
+    """The feature store from monthly (or carried) activity totals instead of the clickstream."""
+    joined = applicant_join(attributes, financials).join(
+        features_as_of(attributes, months), ["customer_id", "snapshot_date"], "left")
+    return add_derived_features(joined).select(*FEATURE_STORE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

@@ -8,6 +8,8 @@ and scoring then share one definition.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,34 +110,38 @@ def align_features(inputs: DataFrame, feature_columns: list[str],
                                   for c in feature_columns])
 
 
-def preprocessing_stats(train_inputs: DataFrame, columns: list[str]) -> DataFrame:
+def preprocessing_stats(train_inputs: DataFrame, columns: list[str], indicators: Collection[str] = ()) -> DataFrame:
     """Train-only median, then mean and population deviation after median imputation.
 
     The median is exact (the mean of the two middle values for an even
-    count), computed per column with the distributed ranking helper.  Means
+    count), computed per column with the distributed ranking helper.  Columns
+    listed in ``indicators`` hold only 0 and 1; their median follows from the mean.  Means
     and deviations come from one wide aggregate over the imputed columns.
     A deviation of 0 becomes 1.  Columns with no values get no row.
     """
     # inputs go by position in the plan: category names may differ only by case, or hold dots
     places = {c: f"c{i}" for i, c in enumerate(train_inputs.columns)}
     train_inputs = train_inputs.toDF(*places.values())
-    names = {places[c]: c for c in columns}
+    names = {places[c]: c for c in columns if c not in indicators}
     long = train_inputs.select(*names).unpivot([], list(names), "column_name", "value")
     medians = {names[r["column_name"]]: r["quantile"] for r in
                exact_quantiles(long, ["column_name"], "value", [0.5]).collect()}
-    kept = [c for c in columns if medians.get(c) is not None]
+    kept = [c for c in columns if c in indicators or medians.get(c) is not None]
     if not kept:
         return train_inputs.sparkSession.createDataFrame(
             [], "column_name string, median double, mean double, std_pop double")
-    imputed = {c: F.coalesce(F.col(places[c]), F.lit(medians[c])) for c in kept}
+    imputed = {c: F.coalesce(F.col(places[c]), F.lit(medians[c])) if c in medians else F.col(places[c])
+               for c in kept}
     moments = train_inputs.agg(*[F.avg(e).alias(f"m{i}") for i, e in enumerate(imputed.values())],
                                *[F.stddev_pop(e).alias(f"s{i}") for i, e in enumerate(imputed.values())]
                                ).collect()[0]
     rows = []
     for i, c in enumerate(kept):
-        std = moments[f"s{i}"]
-        rows.append((c, float(medians[c]), float(moments[f"m{i}"]),
-                     float(std) if std not in (None, 0.0) else 1.0))
+        mean, std = moments[f"m{i}"], moments[f"s{i}"]
+        if mean is None:
+            continue
+        median = medians[c] if c in medians else (mean > 0.5) + (mean == 0.5) / 2
+        rows.append((c, float(median), float(mean), float(std) if std not in (None, 0.0) else 1.0))
     return train_inputs.sparkSession.createDataFrame(
         rows, "column_name string, median double, mean double, std_pop double")
 

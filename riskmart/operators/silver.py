@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions import cleaning as C
 from riskmart.functions.ledger import days_past_due, first_missed_date, installments_missed
-from riskmart.operators.common import keep_months, latest_version
+from riskmart.operators.common import enforce_schema, keep_months, latest_version
 from riskmart.schemas import ACTIVITY_COLUMNS
 
 LEDGER_MONEY = ["loan_amt", "due_amt", "paid_amt", "overdue_amt", "balance"]
@@ -125,9 +125,8 @@ def silver_financials(financials: DataFrame, first=None, last=None) -> DataFrame
 def silver_clickstream(clickstream: DataFrame, first=None, last=None) -> DataFrame:
     """Monthly activity measures typed as int, exact repeated rows collapsed."""
     rows = keep_months(clickstream, first, last).distinct()
-    return rows.select(*[F.col(c).cast("int").alias(c) for c in ACTIVITY_COLUMNS],
-                       F.col("customer_id").cast("string").alias("customer_id"),
-                       F.col("snapshot_date").cast("date").alias("snapshot_date"))
+    types = dict.fromkeys(ACTIVITY_COLUMNS, "int") | {"customer_id": "string", "snapshot_date": "date"}
+    return enforce_schema(rows.select(*types), types)
 
 
 # ---------------------------------------------------------------------------
