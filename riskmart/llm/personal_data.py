@@ -3,10 +3,15 @@
 Patterns find e-mail addresses, IPv4 addresses, payment cards and phone numbers.
 Masking those alone may not protect anyone when a word near them still points to
 the same entity.  So a second step measures, over all lines of the corpus, how
-much a word discloses: a word discloses an entity when their pointwise mutual
-information reaches a share ``disclosure`` of the entity's own information
-content, -log p(entity).  Such words, on lines that hold the entity, are reported
-as spans of kind ``term``; ``redact`` replaces each span by its kind.
+much a word discloses.  A line is near an entity if it, or the line above or below,
+holds the entity.  A word discloses an entity when their pointwise mutual
+information reaches a share ``disclosure`` of the near lines' own information
+content, -log p(near).  Such words on near lines are reported as spans of kind
+``term``; ``redact`` replaces each span by its kind.
+
+Any word that is rare enough meets that bar by standing next to an entity once.  So the two
+must meet again, at another occurrence of the entity, and those further meetings must
+be unlikely to be chance.
 
 Everything runs as DataFrame functions.  The patterns are written without
 nested backtracking, so that very long tokens neither overflow the stack nor
@@ -71,48 +76,64 @@ def pattern_spans(text_col: str) -> Column:
     return F.expr(f"concat({', '.join(parts)})")
 
 
+def _near_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, entity, at, number, offset, line): each line near an entity that stands on line ``at``."""
+    spans = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
+             .where("body is not null")
+             .withColumn("found", pattern_spans("body")).where("size(found) > 0")
+             .select("id", F.split("body", "\n", -1).alias("lines"), F.explode(F.expr(
+                 "array_distinct(transform(found, s -> named_struct('entity', s.value, 'at', "
+                 r"length(regexp_replace(left(body, s.start), '[^\n]++', '')))))")).alias("s")))
+    number = F.explode(F.expr("sequence(greatest(s.at - 1, 0), least(s.at + 1, size(lines) - 1))"))
+    return (spans.withColumn("number", number)
+            .select("id", "s.entity", "s.at", "number",
+                    F.expr("length(array_join(slice(lines, 1, number), '\n')) + if(number > 0, 1, 0)").alias("offset"),
+                    F.expr("lines[number]").alias("line"))
+            .distinct())
+
+
 def disclosing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     disclosure: float = 0.9, min_lines: int = 3,
+                     disclosure: float = 0.9, chance: float = 0.05,
                      min_letters: int = 3) -> DataFrame:
-    """Words that disclose an entity on their line: rows (id, start, end, term).
+    """Words that disclose an entity near them: rows (id, start, end, term).
 
-    A word needs ``min_letters`` letters and at least ``min_lines`` different
-    lines that it shares with the entity, so that chance neighbours of an entity
-    seen once or copied along with its line don't count.
+    A word has ``min_letters`` letters or more.  All counts are of lines, copies included.  After their
+    first meeting, a word and an entity meet again at so many of its occurrences that chance would
+    bring it about with a probability of at most ``chance``.
     """
     word = rf"\p{{L}}{{{min_letters},}}+"
-    spans = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
-             .where("body is not null")
-             .withColumn("found", pattern_spans("body")).where("size(found) > 0")
-             .select("id", "body", F.explode("found").alias("s")))
-    before = "substring_index(left(body, s.start), '\n', -1)"
-    after = r"substring_index(substring(body, s.end + 1), '\n', 1)"
-    near = (spans.select("id", F.col("s.value").alias("entity"),
-                         F.expr(f"s.start - length({before})").alias("offset"),
-                         F.expr(f"concat({before}, s.value, {after})").alias("line"))
-            .distinct())
+    near = checkpointed(_near_lines(docs, id_col, text_col))
     shared = checkpointed(
-        near.select("id", "entity", "offset", F.xxhash64("line").alias("line_hash"), "line")
-        .withColumn("w", F.explode(F.expr(matches("line", word))))
+        near.withColumn("w", F.explode(F.expr(matches("line", word))))
         .where("instr(entity, w.value) = 0")
-        .select("id", "entity", "line_hash", F.lower("w.value").alias("term"),
+        .select("id", "entity", "at", "number", F.lower("w.value").alias("term"),
                 (F.col("offset") + F.col("w.start")).alias("start"),
                 (F.col("offset") + F.col("w.end")).alias("end")))
-    pairs = (shared.select("entity", "term", "line_hash").distinct()
-             .groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= min_lines))
-    entities = (shared.select("entity", "line_hash").distinct()
-                .groupBy("entity").agg(F.count("*").alias("n_entity")))
+    # one row per document first, so that an entity of many documents is counted in parts
+    pairs = (shared.groupBy("entity", "term", "id")
+             .agg(F.size(F.collect_set("number")).alias("lines"), F.size(F.collect_set("at")).alias("times"))
+             .groupBy("entity", "term").agg(F.sum("lines").alias("both"), F.sum("times").alias("times"))
+             .where("both > 1 and times > 1"))
+    entities = (near.groupBy("entity", "id").agg(F.size(F.collect_set("number")).alias("lines"))
+                .groupBy("entity").agg(F.sum("lines").alias("n_near")))
     lines = docs.select(F.explode(F.split(text_col, "\n", -1)).alias("line"))
     terms = (lines.select(F.explode(F.expr(
         f"array_distinct(regexp_extract_all(lower(line), r'{word}', 0))")).alias("term"))
         .groupBy("term").agg(F.count("*").alias("n_term")))
     total = lines.agg(F.count("*").alias("n"))
-    # log(both * n / (n_entity * n_term)) >= disclosure * log(n / n_entity)
-    telling = (pairs.join(entities, "entity").join(terms, "term")
-               .withColumn("n", checkpointed(total).scalar())
-               .where(F.log(F.col("both") * F.col("n") / (F.col("n_entity") * F.col("n_term")))
-                      >= disclosure * F.log(F.col("n") / F.col("n_entity")))
-               .select("entity", "term"))
+    # a bound on the chance of ``again`` or more meetings where ``expected`` are expected
+    unlikely = (F.col("again") > F.col("expected")) & (
+        F.col("again") * F.log(F.col("again") / F.col("expected")) - F.col("again") + F.col("expected")
+        >= -F.log(F.lit(chance)))
+    # log(both * n / (n_near * n_term)) >= disclosure * log(n / n_near)
+    telling = checkpointed(
+        pairs.join(entities, "entity").join(terms, "term")
+        .withColumn("n", checkpointed(total).scalar())
+        .withColumn("again", F.least("both", "times") - 1)
+        .withColumn("expected", (F.col("n_near") - 1) * (F.col("n_term") - 1) / F.col("n"))
+        .where(unlikely & (F.log(F.col("both") * F.col("n") / (F.col("n_near") * F.col("n_term")))
+                           >= disclosure * F.log(F.col("n") / F.col("n_near"))))
+        .select("entity", "term"))
     return shared.join(telling, ["entity", "term"]).select("id", "start", "end", "term").distinct()
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -187,3 +190,49 @@ def test_words_that_disclose_an_entity_are_found(spark):
         assert {docs[i][s.start:s["end"]] for s in rows[i].spans} == {"zz@example.org", "Zanzibar"}
         assert "[term]" in rows[i].clean and "[email]" in rows[i].clean and "@" not in rows[i].clean
     assert all(not rows[i].spans and rows[i].clean == docs[i] for i in docs if i >= 10)
+
+
+def slow_terms(docs: dict[int, str | None], disclosure: float = 0.9, chance: float = 0.05) -> set[tuple[int, int, int]]:
+    near, places, seen, n = {}, {}, Counter(), 0
+    for doc, text in docs.items():
+        if text is None:
+            continue
+        lines, start = text.split("\n"), 0
+        starts = [0, *accumulate(len(line) + 1 for line in lines)]
+        n += len(lines)
+        for line in lines:
+            seen.update({w.lower() for w in re.findall(r"[^\W\d_]{3,}", line)})
+        for _, start, end in slow_spans(text):
+            at = text.count("\n", 0, start)
+            for i in range(max(at - 1, 0), min(at + 2, len(lines))):
+                near.setdefault(text[start:end], set()).add((doc, i))
+                for m in re.finditer(r"[^\W\d_]{3,}", lines[i]):
+                    if m[0] not in text[start:end]:
+                        places.setdefault((text[start:end], m[0].lower()), set()).add(
+                            (doc, at, i, starts[i] + m.start(), starts[i] + m.end()))
+    out = set()
+    for (entity, term), found in places.items():
+        both, times = len({(d, i) for d, _, i, _, _ in found}), len({(d, at) for d, at, _, _, _ in found})
+        again, expected = min(both, times) - 1, (len(near[entity]) - 1) * (seen[term] - 1) / n
+        if again > expected > 0 and again * math.log(again / expected) - again + expected >= -math.log(chance) and \
+                math.log(both * n / (len(near[entity]) * seen[term])) >= disclosure * math.log(n / len(near[entity])):
+            out |= {(d, a, b) for d, _, _, a, b in found}
+    return out
+
+
+def test_disclosing_words_match_brute_force(spark):
+    rng = random.Random(15)
+    docs = {i: "\n".join(prose(rng, 9) for _ in range(6)) for i in range(400)}
+    # names, addresses and numbers made up for this test
+    copied = f"{prose(rng, 4)} Quillfeather q.f@example.net {prose(rng, 3)}"
+    docs |= {i: f"{prose(rng, 9)}\n\n{copied}\n\n{prose(rng, 9)}" for i in range(500, 540)}   # one line, copied
+    docs |= {i: f"{prose(rng, 9)}\n\n{prose(rng, 3)} Brambleworth {prose(rng, i % 5)} bw@example.org\n\n{prose(rng, 9)}"
+             for i in (600, 601)}                                                               # two different lines
+    docs |= {i: f"{prose(rng, 12)}\n\nOttoline Vex\n+1 (555) 010-4477\n\n{prose(rng, 5)}" for i in (700, 701, 702)}
+    docs |= {800: f"{prose(rng, 5)} Onceonly {prose(rng, 2)} once@example.com", 801: None, 802: ""}
+    found = personal_data.disclosing_terms(spark.createDataFrame(list(docs.items()), "doc_id long, text string"))
+    rows = {(r.id, r.start, r["end"]) for r in found.collect()}
+    assert rows == slow_terms(docs)
+    words = {docs[d][a:b] for d, a, b in rows}
+    assert {"Quillfeather", "Brambleworth", "Ottoline", "Vex"} <= words and "Onceonly" not in words
+    assert personal_data.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
