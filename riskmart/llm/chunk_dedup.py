@@ -22,6 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmart.operators.common import checkpointed
+
 #: One random number per byte value, made from the value itself.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([i]), 1) for i in range(256)], dtype=np.uint32)
 #: The gear hash looks back over this many bytes.
@@ -121,10 +123,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     parts = (docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
              .where("doc is not null and text != ''")
              .mapInArrow(lambda batches: _window_rows(batches, min_words), WINDOWS))
-    known = (parts.groupBy("digest")
-             .agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"),
-                  F.max("again").alias("within"))
-             .where("first_doc < last_doc or within").select("digest", "first_doc"))
+    # a table of its own, so that the join can split a digest that very many windows share
+    known = checkpointed(
+        parts.groupBy("digest")
+        .agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"), F.max("again").alias("within"))
+        .where("first_doc < last_doc or within").select("digest", "first_doc"))
     later = (parts.join(known, "digest").where("doc > first_doc or again")
              .select("doc", "span", "place", "first_doc")
              .repartition("doc").distinct()
