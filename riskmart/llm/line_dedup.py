@@ -8,8 +8,8 @@ removed as a whole, while a single short line that many documents share by chanc
 stays, also where blank lines surround it.
 
 Everything runs as DataFrame functions.  Windows travel as two hashes and a
-position; a window that very many documents share is one row on the small side
-of a join whose large side adaptive execution can split.
+position.  The first places of repeated windows are written down before the join with
+all windows; adaptive execution can then split a window that very many documents share.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmart.operators.common import checkpointed
+
 LINES_PER_WINDOW = 3
 #: What a line must hold to be visible: neither space nor control or format characters.
 VISIBLE = r"[^\p{Z}\p{Cc}\p{Cf}]"
@@ -46,8 +48,9 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     windows = _windows(docs, id_col, text_col, width)
     place = F.struct("id", "text_hash", "at")
-    firsts = (windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where(F.col("first") != F.col("last")).select("a", "b", "first"))
+    # a table of its own, so that the join can split a window that very many documents share
+    firsts = checkpointed(windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                          .where(F.col("first") != F.col("last")).select("a", "b", "first"))
     same_text = F.col("id").eqNullSafe(F.col("first.id")) & (
         F.col("text_hash") == F.col("first.text_hash"))
     return (
