@@ -37,14 +37,18 @@ def training_set(split_labels: DataFrame, features: DataFrame, mob: int = 6) ->
     """Labels left-joined to the features of the application month (label date - mob).
 
     Labels without features keep NULL features (training keeps them).
+
+    The features arrive dealt by customer and month.  Joining on the month's number
+    instead of its date makes Spark deal both sides anew, and only then can it split the many labels of
+    one customer, such as a placeholder for loans without an applicant record.
     """
     labels = split_labels.select(
         "loan_id", "customer_id", "label", "label_def",
         F.col("snapshot_date").alias("label_snapshot_date"),
-        F.add_months("snapshot_date", -mob).alias("application_date"), "split")
-    feats = features.select(F.col("customer_id"), F.col("snapshot_date").alias("application_date"),
-                            *FEATURE_COLUMNS)
-    return (labels.join(feats, ["customer_id", "application_date"], "left")
+        F.add_months("snapshot_date", -mob).alias("application_date"), "split").withColumn(
+        "_month", F.unix_date("application_date"))
+    feats = features.select("customer_id", F.unix_date("snapshot_date").alias("_month"), *FEATURE_COLUMNS)
+    return (labels.join(feats, ["customer_id", "_month"], "left")
             .select("loan_id", "customer_id", "label", "label_def", "label_snapshot_date",
                     "application_date", "split", *FEATURE_COLUMNS))
 

@@ -6,8 +6,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskmart import jobs
+from riskmart.operators import datasets
 
 
 def _plan(df) -> str:
@@ -45,3 +47,25 @@ def test_point_in_time_window_runs_on_monthly_aggregates(spark, small):
     window_at = plan.index("Window [")
     agg_at = plan.index("SortAggregate", window_at)
     assert agg_at > window_at
+
+
+def test_labels_of_a_placeholder_customer_are_split(spark, sf001):
+    labels = jobs.split_labels_frame(spark, sf001)
+    many = labels.limit(1).withColumn("customer_id", F.lit("CUS_0x0000")).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.lit(60_000)))).withColumn(
+        "loan_id", F.concat("loan_id", F.col("copy").cast("string"))).drop("copy")
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+               "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+               "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+               "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in options}
+    try:
+        for k, v in options.items():
+            spark.conf.set(k, v)
+        rows = datasets.training_set(labels.repartition(40).unionByName(many.repartition(40)),
+                                     jobs.feature_store_frame(spark, sf001))
+        assert len(rows.collect()) > 60_000
+        assert "skew=true" in _plan(rows)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
