@@ -103,7 +103,7 @@ class Lattices:
     """Word lattices in flat arrays: for each character of each word, the pieces that may end there."""
 
     #: Start anew once the words hold so many characters, to bound memory.
-    MOST_CHARS = 400_000
+    MOST_CHARS = 2_000_000
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -113,6 +113,7 @@ class Lattices:
         self.known: dict[str, int] = {}
         self.nodes = 0
         self.first = np.empty(0, np.int64)       # a word's first node
+        self.opening = np.empty(0, np.int64)     # a node's first piece
         self.cumulated = np.empty(0, np.float64)  # node number plus share of paths up to this piece
         self.lengths = np.empty(0, np.int32)
         self.ids = np.empty(0, np.int32)
@@ -127,6 +128,15 @@ class Lattices:
             self._add(list(known)[before:])
         return numbers
 
+    def drawn(self, nodes: np.ndarray, aims: np.ndarray) -> np.ndarray:
+        """Each node's first piece up to which the cumulated share exceeds ``aims``."""
+        pieces = self.opening[nodes]
+        short = np.flatnonzero(self.cumulated[pieces] <= aims)
+        while len(short):  # a node has few pieces
+            pieces[short] += 1
+            short = short[self.cumulated[pieces[short]] <= aims[short]]
+        return pieces
+
     def _add(self, words: list[str]) -> None:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.cumsum(sizes)
@@ -154,6 +164,7 @@ class Lattices:
         share -= np.r_[0, share][opening][last]
         share[np.r_[opening[1:], len(last)] - 1] = 1
         self.first = np.concatenate([self.first, self.nodes + ends - sizes])
+        self.opening = np.concatenate([self.opening, len(self.ids) + opening])
         self.cumulated = np.concatenate([self.cumulated, self.nodes + last + share])
         self.lengths = np.concatenate([self.lengths, lengths.astype(np.int32)])
         self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
@@ -183,7 +194,7 @@ def sample_pieces(lattices: Lattices, texts: list[str], seeds: np.ndarray) -> li
     left, node, place = sizes, lattices.first[numbers] + sizes - 1, ends
     while len(left):
         aim = np.minimum(node + uniform(seed, place - shift), np.nextafter(node + 1.0, 0))
-        drawn = np.searchsorted(lattices.cumulated, aim, side="right")
+        drawn = lattices.drawn(node, aim)
         out[place] = lattices.ids[drawn]
         step = lattices.lengths[drawn]
         on = left > step
