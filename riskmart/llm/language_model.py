@@ -4,31 +4,33 @@ States are contexts, arcs are words with a log-probability, and a failure arc le
 from a context to the next shorter one at the cost of its backoff weight.  Scoring
 reads a text once from left to right and carries the state along.
 
-Word counts grow with the corpus without end, so no machine holds them all.  Texts are
-dealt into blocks by id; each block sends its distinct words to be counted and gets
-back the counts of just those words, which make up the automaton's root in that
-block.  Longer n-grams enter the automaton if they make up at least ``min_share`` of
-all tokens, which bounds each order at 1 / min_share arcs at any corpus size.  A
-frequent n-gram has frequent parts, so each order is counted among extensions of the
-order below.
+The model keeps every n-gram of the training texts, so it grows with them and no
+machine holds it whole.  Texts are dealt into blocks by id.  Each block sends the
+codes of its distinct n-grams, cut into shards by code, to be totalled over all
+blocks, and gets back the totals in the same order.  These make up the part of the
+automaton that the block's texts can reach.  An n-gram reaches its shard once from
+each block however often it occurs, so frequent ones weigh no more than rare ones.
+
+N-grams are told apart by 64-bit codes.  Two of them share a code, and so their
+counts, with a chance of about one in 10^19.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from array import array
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.batches import count_codes
 from riskmart.operators.common import checkpointed
 
 #: The end of a text; no word can be empty.
 END = b""
+#: The state without context.
+ROOT = -1
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -38,123 +40,113 @@ def tokens(text: str | None) -> list[bytes]:
     return words
 
 
-@dataclass
-class Grams:
-    """Frequent n-grams by order; an n-gram's code is (number of its first part, last word)."""
+class Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
 
-    words: dict[bytes, int]
-    word_counts: np.ndarray
-    codes: list[np.ndarray] = field(default_factory=list)   # sorted, for orders 2, 3, ...
-    counts: list[np.ndarray] = field(default_factory=list)
+class Grams:
+    """Codes of the n-grams that end at each token of some texts.
 
-    def numbers(self, texts: list[str]) -> list[np.ndarray]:
-        """Per order, the number of the n-gram that ends at each token, or -1.
+    Each text is preceded by an end token at place 0, which opens its context.
+    """
 
-        Each text is preceded by an end token, which opens its context.
-        """
-        get, flat = self.words.get, []
+    def __init__(self, texts: list[str | None], order: int):
+        numbers, flat, lengths = Numbers(), array("q"), []
         for text in texts:
-            flat.append(get(END, -1))
-            flat += [get(w, -1) for w in tokens(text)]
-            flat.append(-1)
-        orders = [np.array(flat, dtype=np.int64)]
-        for codes in self.codes:
-            orders.append(find(codes, self.extended(orders)))
-        return orders
-
-    @staticmethod
-    def extended(orders: list[np.ndarray]) -> np.ndarray:
-        """Codes of the next order's n-grams; -1 unless both parts are frequent."""
-        codes = np.full(len(orders[0]), -1, dtype=np.int64)
-        codes[1:] = orders[-1][:-1] << 32 | orders[0][1:]
-        codes[1:][(orders[-1][:-1] < 0) | (orders[-1][1:] < 0)] = -1
-        return codes
-
-
-def find(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Places of ``wanted`` in the sorted ``codes``, or -1."""
-    if not len(codes):
-        return np.full(len(wanted), -1, dtype=np.int64)
-    at = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
-    return np.where(codes[at] == wanted, at, -1)
-
-
-def count_next_order(texts: DataFrame, grams: Grams, least: float) -> None:
-    """Add the n-grams one word longer that occur at least ``least`` times in ``texts``."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            codes, counts = count_codes(batch["text"], lambda part: grams.extended(grams.numbers(part)))
-            yield pd.DataFrame({"code": codes, "n": counts})[codes >= 0]
-
-    rows = (texts.select("text").mapInPandas(count, "code long, n long")
-            .groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            .orderBy("code").toPandas())
-    grams.codes.append(rows["code"].to_numpy())
-    grams.counts.append(rows["n"].to_numpy())
+            found = [END, *tokens(text)]
+            flat.extend(map(numbers.__getitem__, found))
+            lengths.append(len(found))
+        hashes = np.array([xxhash.xxh64_intdigest(word) for word in numbers], dtype=np.uint64)
+        words = hashes[np.frombuffer(flat, dtype=np.int64)]
+        self.text = np.repeat(np.arange(len(lengths)), lengths)
+        self.place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        # odd for single words, even for longer n-grams
+        self.codes = [words | np.uint64(1)]
+        for _ in range(order - 1):
+            longer = np.zeros_like(words)
+            longer[1:] = mixed(self.codes[-1][:-1], words[1:])
+            self.codes.append(longer & ~np.uint64(1))
+
+    def chosen(self, tokens: np.ndarray) -> np.ndarray:
+        """Codes of all n-grams that end at the chosen tokens and lie within their text."""
+        return np.concatenate([codes[tokens & (self.place >= n)] for n, codes in enumerate(self.codes)])
+
+    def counts(self, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct codes, sorted, and how often each occurs in the learned texts."""
+        distinct, _ = np.unique(self.chosen(self.place > 0), return_counts=True)  # sorts faster than without
+        codes, found = np.unique(self.chosen((self.place > 0) & learned[self.text]), return_counts=True)
+        counts = np.zeros(len(distinct), dtype=np.int64)
+        counts[np.searchsorted(distinct, codes)] = found
+        return distinct, counts
+
+    def looked_up(self, totals: np.ndarray) -> list[np.ndarray]:
+        """Per order, the total of the n-gram that ends at each token; ``totals`` go by sorted code."""
+        _, numbered = np.unique(self.chosen(self.place >= 0), return_inverse=True)
+        found, start = [], 0
+        for n in range(len(self.codes)):
+            inside = self.place >= n
+            seen = np.zeros(len(inside), dtype=np.int64)
+            seen[inside] = totals[numbered[start:start + inside.sum()]]
+            start += inside.sum()
+            found.append(seen)
+        return found
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """8-byte numbers with all first bytes first, then all second ones: high zeros compress away."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def mixed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One code for a context's code and a word's hash."""
+    code = (context ^ context >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + word
+    code = (code ^ code >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return code ^ code >> np.uint64(32)
 
 
 class Automaton:
-    """Arcs of orders 2 and up, failure arcs and backoff weights; the root's arcs come with each block.
+    """The part of the model that some texts can reach.
+
+    An n-gram seen c times after a context seen n times has probability
+    (c + strength * p) / (n + strength), where p is the word's probability in the next
+    shorter context.  A word never seen there has c = 0, which is what the failure arc
+    gives.  So the probabilities of all words add up to one in every state.
 
-    Probabilities use absolute discounting: an n-gram seen c times after a context
-    seen n times has (c - discount) / n, and what the context has left goes to the
-    words without an arc, in proportion to their probability in the next shorter
-    context.  So the probabilities of all words add up to one in every state.
+    The arc that a token takes from a state of n words is the n-gram of n + 1 words that
+    ends at the token.  So all arcs are looked up at once, before the texts are read.
     """
 
-    def __init__(self, grams: Grams, word_log: np.ndarray, discount: float = 0.75):
-        n_words = len(grams.word_counts)
-        # state 0 is the root; then come the frequent words, then longer n-grams by order
-        starts = np.cumsum([1, n_words] + [len(c) for c in grams.codes])
-        self.words, self.word_counts, self.width = grams.words, grams.word_counts, n_words + 1
-        self.fail, self.backoff = [0] * int(starts[-1]), [0.0] * int(starts[-1])
-        self.arcs: dict[int, tuple[float, int]] = {}
-        context_counts = grams.word_counts
-        for order, (codes, counts) in enumerate(zip(grams.codes, grams.counts)):
-            contexts, words = codes >> 32, codes & 0xFFFFFFFF
-            states = (contexts + starts[order]).tolist()
-            share = (counts - discount) / context_counts[contexts]
-            kept: dict[int, float] = {}
-            lower: dict[int, float] = {}
-            for i, (state, word, p) in enumerate(zip(states, words.tolist(), share.tolist())):
-                log, suffix = self.step(self.fail[state], word, word_log)
-                self.fail[int(starts[order + 1]) + i] = suffix
-                kept[state] = kept.get(state, 0.0) + p
-                lower[state] = lower.get(state, 0.0) + 10 ** log
-            for i, (state, word, p) in enumerate(zip(states, words.tolist(), share.tolist())):
-                self.arcs[state * self.width + word] = math.log10(p), int(starts[order + 1]) + i
-            for state, mass in kept.items():
-                self.backoff[state] = math.log10(max(1 - mass, 1e-12) / max(1 - lower[state], 1e-12))
-            context_counts = counts
-
-    def step(self, state: int, word: int, word_log) -> tuple[float, int]:
-        """Log-probability of a frequent word in a state, and the state after it."""
-        log = 0.0
-        while state:
-            arc = self.arcs.get(state * self.width + word)
-            if arc:
-                return log + arc[0], arc[1]
-            log += self.backoff[state]
-            state = self.fail[state]
-        return log + float(word_log[word]), word + 1
-
-    def score(self, numbers: list[int], word_log: list[float]) -> float:
-        """Log10 probability of a text; words numbered past the frequent ones lead to the root."""
-        arcs, backoff, fail, width = self.arcs.get, self.backoff, self.fail, self.width
-        state, total = self.words.get(END, -1) + 1, 0.0
-        for word in numbers:
-            frequent = word < width - 1
-            while state:
-                arc = arcs(state * width + word) if frequent else None
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += backoff[state]
-                state = fail[state]
-            else:
-                total += word_log[word]
-                state = word + 1 if frequent else 0
+    def __init__(self, grams: Grams, seen: list[np.ndarray], word_log: np.ndarray, strength: float):
+        self.arcs = [word_log]  # per length of the state, each token's arc; NaN if there is none
+        self.fails = [np.zeros(len(word_log))]  # per length, the failure arc of the state before each token
+        p = 10 ** word_log
+        for n in range(1, len(seen)):
+            context = np.r_[0, seen[n - 1][:-1]]
+            p = np.where(grams.place >= n, (seen[n] + strength * p) / (context + strength), p)
+            self.arcs.append(np.where(seen[n] > 0, np.log10(p), np.nan))
+            self.fails.append(np.log10(strength / (context + strength)))
+
+    def score(self, start: int, end: int) -> float:
+        """Log10 probability of the text whose opening end token stands at ``start``."""
+        arcs = zip(*[a[start + 1:end].tolist() for a in self.arcs])
+        fails = zip(*[f[start + 1:end].tolist() for f in self.fails])
+        longest = len(self.arcs) - 1
+        state, total = 1, 0.0  # a state is the number of last words that it remembers
+        for arc, fail in zip(arcs, fails):
+            while state and arc[state] != arc[state]:
+                total += fail[state]
+                state -= 1
+            total += arc[state]
+            if state < longest:
+                state += 1
         return total
 
 
@@ -168,8 +160,27 @@ def word_logs(counts: np.ndarray, total: int, distinct: int, discount: float) ->
     return np.log10(np.where(counts > 0, counts - discount, unseen) / (total - discount * distinct + unseen))
 
 
+def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """Totals of one shard's n-grams over all blocks, in the order in which each block sent them.
+
+    The first row also bears the shard's number of tokens, of distinct words, and of
+    words seen once and twice.
+    """
+    codes = [np.cumsum(unpacked(part, np.uint64), dtype=np.uint64) for part in rows["codes"]]
+    counts = np.concatenate([unpacked(part, np.int64) for part in rows["counts"]])
+    distinct, numbered = np.unique(np.concatenate(codes), return_inverse=True)
+    totals = np.bincount(numbered, weights=counts).astype(np.int64)
+    words = totals[distinct % 2 == 1]
+    parts = np.split(totals[numbered], np.cumsum([len(part) for part in codes])[:-1])
+    out = rows[["block", "shard"]].assign(totals=[packed(part) for part in parts])
+    for name, n in [("tokens", words.sum()), ("distinct", (words > 0).sum()),
+                    ("once", (words == 1).sum()), ("twice", (words == 2).sum())]:
+        out[name] = [int(n)] + [0] * (len(out) - 1)
+    return out
+
+
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
-                order: int = 3, min_share: float = 1e-6, block_chars: int = 16_000_000) -> DataFrame:
+                order: int = 3, strength: float = 8.0, block_chars: int = 8_000_000) -> DataFrame:
     """Score every text with a model learned from the rows where ``learn`` is true.
 
     Returns ``id_col``, ``learned`` (whether the model saw the row), ``n_tokens``,
@@ -177,66 +188,47 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     unigram) and ``score``, both log10 probabilities of the whole text, its end
     included.  A null text counts as empty; so does a null ``learn`` as false.
     Repeated rows are scored, and learned from, each on their own.  Without rows to
-    learn from, every token is unseen.  ``block_chars`` is the mean text of a block,
-    which one task scores.
+    learn from, every token is unseen.  ``strength`` is the number of occurrences of a
+    context that weigh as much as the next shorter one.  ``block_chars`` is the mean
+    text of a block, which one task scores; a longer text makes its block longer.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learned"))
     n_blocks = -(-(rows.agg(F.sum(F.length("text"))).first()[0] or 1) // block_chars)
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(n_blocks)))
-
-    def vocabulary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[bytes, int] = {}
-        block = None
-        for batch in batches:
-            for number, text, learned in zip(batch["block"], batch["text"], batch["learned"]):
-                if number != block and counts:
-                    yield pd.DataFrame({"block": block, "word": list(counts), "n": list(counts.values())})
-                    counts = {}
-                block = number
-                for word in tokens(text):
-                    counts[word] = counts.get(word, 0) + learned
-        if counts:
-            yield pd.DataFrame({"block": block, "word": list(counts), "n": list(counts.values())})
-
-    dealt = blocks.repartition("block").sortWithinPartitions("block")
-    needed = checkpointed(dealt.mapInPandas(vocabulary, "block long, word binary, n long"))
-    counts = needed.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
-    counts = checkpointed(counts)
-    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
-                      F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    total, distinct, once, twice = (int(x) for x in sums)
+    bounds = np.array([(2 ** 64 * i) // n_blocks for i in range(1, n_blocks)], dtype=np.uint64)
+
+    def count(texts: pd.DataFrame) -> pd.DataFrame:
+        codes, counts = Grams(texts["text"], order).counts(texts["learned"].to_numpy(dtype=bool))
+        cuts = np.searchsorted(codes, bounds)
+        parts = pd.DataFrame({
+            "codes": [packed(np.diff(part, prepend=np.uint64(0))) for part in np.split(codes, cuts)],
+            "counts": [packed(part) for part in np.split(counts, cuts)]})
+        return parts.assign(block=texts["block"].iloc[0], shard=parts.index)[parts["codes"] != b""]
+
+    sent = blocks.groupBy("block").applyInPandas(count, "codes binary, counts binary, block long, shard long")
+    totals = checkpointed(sent.groupBy("shard").applyInPandas(
+        add_up, "block long, shard long, totals binary, tokens long, distinct long, once long, twice long"))
+    sums = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct", "once", "twice")]).first()
+    total, distinct_words, once, twice = (int(x) for x in sums)
     discount = once / (once + 2 * twice) if once and twice else 0.5
 
-    least = max(2.0, min_share * total)
-    frequent = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").toPandas()
-    grams = Grams({bytes(w): i for i, w in enumerate(frequent["word"])}, frequent["n"].to_numpy())
-    for _ in range(order - 1):
-        count_next_order(rows.where("learned"), grams, least)
-    automaton = Automaton(grams, word_logs(grams.word_counts, total, distinct, discount))
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
-
-    def score(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        model = shared.value
-        numbers = dict(model.words)
-        for word in words["word"]:
-            numbers[bytes(word)] = len(numbers)
-        unseen = len(numbers)
-        seen = np.concatenate([model.word_counts, words["n"].to_numpy(), [0]]).astype(np.int64)
-        logs = word_logs(seen, total, distinct, discount).tolist()
-        base = np.log10((seen + 0.5) / (total + 0.5 * (distinct + 1)))
-        out = []
-        for text in texts["text"]:
-            found = [numbers.get(w, unseen) for w in tokens(text)]
-            out.append((len(found), int((seen[found] > 0).sum()), total, float(base[found].sum()),
-                        model.score(found, logs)))
-        return pd.DataFrame({"id": texts["id"].to_numpy(), "learned": texts["learned"].to_numpy()}).join(
-            pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score"]))
-
-    # the automaton has the frequent words, and unseen ones need no count
-    returned = needed.select("block", "word").join(counts.where(F.col("n") < least), "word")
+    def score(texts: pd.DataFrame, returned: pd.DataFrame) -> pd.DataFrame:
+        grams = Grams(texts["text"], order)
+        token = grams.place > 0
+        seen = grams.looked_up(np.concatenate(
+            [unpacked(part, np.int64) for part in returned.sort_values("shard")["totals"]]))
+        model = Automaton(grams, seen, word_logs(seen[0], total, distinct_words, discount), strength)
+        base = np.log10((seen[0] + 0.5) / (total + 0.5 * (distinct_words + 1)))
+        text, starts = grams.text[token], np.flatnonzero(~token).tolist() + [len(token)]
+        return pd.DataFrame({
+            "id": texts["id"], "learned": texts["learned"], "n_tokens": np.bincount(text),
+            "n_known": np.bincount(text, weights=seen[0][token] > 0).astype(np.int64), "train_tokens": total,
+            "base_score": np.bincount(text, weights=base[token]),
+            "score": [model.score(a, b) for a, b in zip(starts, starts[1:])]})
+
     kind = docs.schema[id_col].dataType.simpleString()
-    return (blocks.groupBy("block").cogroup(returned.groupBy("block")).applyInPandas(
+    return (blocks.groupBy("block").cogroup(totals.select("block", "shard", "totals").groupBy("block")).applyInPandas(
         score, f"id {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
         .withColumnRenamed("id", id_col))

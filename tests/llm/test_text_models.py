@@ -34,34 +34,24 @@ def test_languages_of_odd_texts(spark):
     assert language_id.identify_languages(docs, {}).where("lang_pred != 'und'").count() == 0
 
 
-def slow_model(texts: list[str], order: int, least: float):
-    """Probability of a word after a context by the same discounting, written as a recursion."""
-    grams = [collections.Counter() for _ in range(order)]
+def slow_model(texts: list[str], order: int, strength: float):
+    """Probability of a word after a context by the same smoothing, written as a recursion."""
+    grams = collections.Counter()
     for text in texts:
         words = [b"", *language_model.tokens(text)]
-        for n in range(order):
-            # contexts start with the end of the text before, which is no token of this one
-            grams[n].update(tuple(words[i:i + n + 1]) for i in range(1 if n == 0 else 0, len(words) - n))
-    once, twice = (sum(c == k for c in grams[0].values()) for k in (1, 2))
+        # contexts start with the end of the text before, which is no token of this one
+        grams.update(tuple(words[i - n:i + 1]) for i in range(1, len(words)) for n in range(min(i + 1, order)))
+    single = {g[0]: c for g, c in grams.items() if len(g) == 1}
+    once, twice = (sum(c == k for c in single.values()) for k in (1, 2))
     d = once / (once + 2 * twice) if once and twice else 0.5
-    total, distinct = grams[0].total(), len(grams[0])
-    known = [{g: c for g, c in grams[0].items() if c >= least}]
-    for n in range(1, order):
-        known.append({g: c for g, c in grams[n].items()
-                      if c >= least and g[:-1] in known[n - 1] and g[1:] in known[n - 1]})
+    unseen = max(d * len(single), .5)
 
     def p(word, context):
         if not context:
-            c = grams[0].get((word,), 0)
-            return (c - d if c else max(d * distinct, .5)) / (total - d * distinct + max(d * distinct, .5))
-        after = [g for g in known[len(context)] if g[:-1] == context]
-        if context + (word,) in known[len(context)]:
-            return (known[len(context)][context + (word,)] - .75) / known[len(context) - 1][context]
-        if not after:
-            return p(word, context[1:])
-        left = 1 - sum(p(g[-1], context) for g in after)
-        return p(word, context[1:]) * left / (1 - sum(p(g[-1], context[1:]) for g in after))
-    return p, [word for word, in grams[0]]
+            return (single[word] - d if word in single else unseen) / (
+                sum(single.values()) - d * len(single) + unseen)
+        return (grams[context + (word,)] + strength * p(word, context[1:])) / (grams[context] + strength)
+    return p, list(single)
 
 
 def test_scores_match_a_recursive_model(spark):
@@ -71,11 +61,11 @@ def test_scores_match_a_recursive_model(spark):
     held_out = ["the cat flew on", "", None, "\n the CAT\tsat"]
     rows = [(i, t, i < 80) for i, t in enumerate(texts + held_out)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
-    got = {r.doc_id: r for r in language_model.score_texts(docs, F.col("learn"), min_share=0.004,
+    got = {r.doc_id: r for r in language_model.score_texts(docs, F.col("learn"), strength=2.5,
                                                            block_chars=600).collect()}
     assert len(got) == len(rows)
     total = sum(len(language_model.tokens(t)) for t in texts)
-    p, vocabulary = slow_model(texts, 3, max(2.0, 0.004 * total))
+    p, vocabulary = slow_model(texts, 3, 2.5)
     counts = collections.Counter(w for t in texts for w in language_model.tokens(t))
     for i, text, _ in rows:
         found = language_model.tokens(text)
@@ -90,6 +80,26 @@ def test_scores_match_a_recursive_model(spark):
     assert sum(p(w, (b"the", b"cat")) for w in [*vocabulary, b"unseen"]) == pytest.approx(1)
 
 
+def test_model_keeps_what_it_learned_when_the_corpus_grows(spark):
+    """A phrase seen twice stays likelier than its words in another order, however much other text is added."""
+    rows = [(1, "green ideas sleep", True), (2, "green ideas sleep", True), (3, "green ideas sleep", False),
+            (4, "sleep ideas green", False)]
+    for others in (0, 3000):
+        more = [(10 + i, f"other words {i} follow here", True) for i in range(others)]
+        docs = spark.createDataFrame(rows + more, "doc_id long, text string, learn boolean")
+        got = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("learn"), block_chars=20_000)
+               .where("doc_id < 10").collect()}
+        assert got[1] == got[2] == pytest.approx(got[3]) and got[3] > got[4] + 1
+
+
+def test_very_long_and_odd_texts_are_scored(spark):
+    rows = [(1, "a b " * 300_000, "x"), (1, "a b " * 300_000, "x"), (None, None, None), (5, "\u00a0 \u3000 \t", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
+    got = language_model.score_texts(docs, F.lit(True), block_chars=100_000).collect()
+    assert sorted(r.n_tokens for r in got) == [1, 3, 600_001, 600_001]
+    assert all(r.n_known == r.n_tokens and r.score < 0 for r in got)
+
+
 def test_scores_without_training_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     rows = language_model.score_texts(docs, F.lit(False)).collect()
