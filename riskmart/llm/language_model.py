@@ -11,8 +11,9 @@ blocks, and gets back the totals in the same order.  These make up the part of t
 automaton that the block's texts can reach.  An n-gram reaches its shard once from
 each block however often it occurs, so frequent ones weigh no more than rare ones.
 
-N-grams are told apart by 64-bit codes.  Two of them share a code, and so their
-counts, with a chance of about one in 10^19.
+Words are told apart by 63-bit codes.  Longer n-grams have codes a fixed number of bits
+longer than it takes to number the corpus's characters.  So at any size fewer than one
+in ``2 ** SPARE_BITS`` shares its code, and hence its count, with another one.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from array import array
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,10 @@ from riskmart.operators.common import checkpointed
 
 #: The end of a text; no word can be empty.
 END = b""
-#: The state without context.
-ROOT = -1
+#: Codes from here on are words, lower ones longer n-grams.
+WORDS = 2 ** 63
+#: Bits of a longer n-gram's code beyond those that number the corpus's characters.
+SPARE_BITS = 12
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -54,22 +58,22 @@ class Grams:
     Each text is preceded by an end token at place 0, which opens its context.
     """
 
-    def __init__(self, texts: list[str | None], order: int):
+    def __init__(self, texts: list[str | None], order: int, bits: int):
         numbers, flat, lengths = Numbers(), array("q"), []
         for text in texts:
             found = [END, *tokens(text)]
             flat.extend(map(numbers.__getitem__, found))
             lengths.append(len(found))
         hashes = np.array([xxhash.xxh64_intdigest(word) for word in numbers], dtype=np.uint64)
-        words = hashes[np.frombuffer(flat, dtype=np.int64)]
+        words = hashes = hashes[np.frombuffer(flat, dtype=np.int64)]
         self.text = np.repeat(np.arange(len(lengths)), lengths)
         self.place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        # odd for single words, even for longer n-grams
-        self.codes = [words | np.uint64(1)]
+        self.codes = [words | np.uint64(WORDS)]
         for _ in range(order - 1):
             longer = np.zeros_like(words)
-            longer[1:] = mixed(self.codes[-1][:-1], words[1:])
-            self.codes.append(longer & ~np.uint64(1))
+            longer[1:] = mixed(hashes[:-1], words[1:])
+            hashes = longer
+            self.codes.append(longer >> np.uint64(64 - bits))
 
     def chosen(self, tokens: np.ndarray) -> np.ndarray:
         """Codes of all n-grams that end at the chosen tokens and lie within their text."""
@@ -97,12 +101,12 @@ class Grams:
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """8-byte numbers with all first bytes first, then all second ones: high zeros compress away."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """8-byte numbers with all first bytes first, then all second ones, so that high zeros compress away."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
 def mixed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -170,7 +174,7 @@ def add_up(rows: pd.DataFrame) -> pd.DataFrame:
     counts = np.concatenate([unpacked(part, np.int64) for part in rows["counts"]])
     distinct, numbered = np.unique(np.concatenate(codes), return_inverse=True)
     totals = np.bincount(numbered, weights=counts).astype(np.int64)
-    words = totals[distinct % 2 == 1]
+    words = totals[distinct >= WORDS]
     parts = np.split(totals[numbered], np.cumsum([len(part) for part in codes])[:-1])
     out = rows[["block", "shard"]].assign(totals=[packed(part) for part in parts])
     for name, n in [("tokens", words.sum()), ("distinct", (words > 0).sum()),
@@ -194,17 +198,18 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learned"))
-    n_blocks = -(-(rows.agg(F.sum(F.length("text"))).first()[0] or 1) // block_chars)
+    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 1
+    n_blocks, bits = -(-chars // block_chars), chars.bit_length() + SPARE_BITS
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(n_blocks)))
-    bounds = np.array([(2 ** 64 * i) // n_blocks for i in range(1, n_blocks)], dtype=np.uint64)
+    bounds = np.array([2 ** bits * i // n_blocks for i in range(1, n_blocks)]
+                      + [WORDS + WORDS * i // n_blocks for i in range(n_blocks)], dtype=np.uint64)
 
     def count(texts: pd.DataFrame) -> pd.DataFrame:
-        codes, counts = Grams(texts["text"], order).counts(texts["learned"].to_numpy(dtype=bool))
+        codes, counts = Grams(texts["text"], order, bits).counts(texts["learned"].to_numpy(dtype=bool))
         cuts = np.searchsorted(codes, bounds)
-        parts = pd.DataFrame({
-            "codes": [packed(np.diff(part, prepend=np.uint64(0))) for part in np.split(codes, cuts)],
-            "counts": [packed(part) for part in np.split(counts, cuts)]})
-        return parts.assign(block=texts["block"].iloc[0], shard=parts.index)[parts["codes"] != b""]
+        parts = [(packed(np.diff(part, prepend=np.uint64(0))), packed(n), texts["block"].iloc[0], shard)
+                 for shard, (part, n) in enumerate(zip(np.split(codes, cuts), np.split(counts, cuts))) if len(part)]
+        return pd.DataFrame(parts, columns=["codes", "counts", "block", "shard"])
 
     sent = blocks.groupBy("block").applyInPandas(count, "codes binary, counts binary, block long, shard long")
     totals = checkpointed(sent.groupBy("shard").applyInPandas(
@@ -214,7 +219,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     discount = once / (once + 2 * twice) if once and twice else 0.5
 
     def score(texts: pd.DataFrame, returned: pd.DataFrame) -> pd.DataFrame:
-        grams = Grams(texts["text"], order)
+        grams = Grams(texts["text"], order, bits)
         token = grams.place > 0
         seen = grams.looked_up(np.concatenate(
             [unpacked(part, np.int64) for part in returned.sort_values("shard")["totals"]]))
