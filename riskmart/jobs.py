@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskmart.functions.dates import add_months, month_list
-from riskmart.operators import (datasets, drift, gold, ledger_reports, monitoring, preprocess, profiling,
+from riskmart.operators import (borrowers, datasets, drift, fairness, gold, ledger_reports, monitoring, preprocess, profiling,
                                 reasons, registry, scores, scoring, screening, silver, training)
 from riskmart.operators.common import checkpointed, keep_months
 from riskmart.plans import cycle, feature_refresh, medallion, refresh, upsert
@@ -138,6 +138,12 @@ def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_reports.roll_rates(silver_loans_frame(spark, data_dir, None, None))
 
 
+def repeat_borrower_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each applicant had repaid earlier loans, as the ledger showed it at application."""
+    return borrowers.repeat_borrower_history(silver_attributes_frame(spark, data_dir, None, None),
+                                             read_table(spark, data_dir, "loan_ledger"))
+
+
 def late_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-landing ledger rows per snapshot month (lag 30 days)."""
     return ledger_reports.late_ledger_rows(read_table(spark, data_dir, "loan_ledger"))
@@ -180,6 +186,12 @@ def gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.gains_table(_latest(spark, data_dir), label_store_frame(spark, data_dir))
 
 
+def fairness_audit(spark: SparkSession, data_dir: str, cutoff: float = 0.5) -> DataFrame:
+    """Approvals and wrong refusals by age group and occupation, per model."""
+    return fairness.fairness_audit(_latest(spark, data_dir), silver_attributes_frame(spark, data_dir, None, None),
+                                   label_store_frame(spark, data_dir), cutoff)
+
+
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows scored and mean score per model and scoring month."""
     live = scores.scoring_months(_latest(spark, data_dir), _runs(spark, data_dir))

@@ -31,8 +31,12 @@ def silver_loans(ledger: DataFrame, first=None, last=None) -> DataFrame:
     count ``ceil(overdue / due)`` is exact.  The count is taken on the raw
     values; afterwards every NULL count or amount becomes 0.
     """
-    rows = latest_version(keep_months(ledger, first, last), ["loan_id", "snapshot_date"],
-                          "ingested_at")
+    return typed_loans(latest_version(keep_months(ledger, first, last), ["loan_id", "snapshot_date"],
+                                      "ingested_at"))
+
+
+def typed_loans(rows: DataFrame, *kept: str) -> DataFrame:
+    """Ledger rows with clean types and delinquency columns, next to the columns to keep."""
     raw = {c: F.col(c).try_cast(MONEY_TYPE) for c in LEDGER_MONEY}
     missed = installments_missed(raw["overdue_amt"], raw["due_amt"])
     typed = rows.select(
@@ -42,7 +46,7 @@ def silver_loans(ledger: DataFrame, first=None, last=None) -> DataFrame:
         *[F.coalesce(raw[c], F.lit(0).cast(MONEY_TYPE)).alias(c) for c in LEDGER_MONEY],
         "snapshot_date",
         F.coalesce(F.col("installment_num"), F.lit(0)).alias("mob"),
-        missed.alias("installments_missed"),
+        missed.alias("installments_missed"), *kept,
     )
     first_miss = first_missed_date(F.col("snapshot_date"), F.col("installments_missed"))
     return typed.select(
