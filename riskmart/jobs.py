@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskmart.functions.dates import add_months, month_list
-from riskmart.operators import (borrowers, datasets, drift, fairness, gold, ledger_reports, monitoring, preprocess, profiling,
+from riskmart.operators import (borrowers, bureau, datasets, drift, fairness, gold, ledger_reports, monitoring, preprocess, profiling,
                                 reasons, registry, scores, scoring, screening, silver, training)
 from riskmart.operators.common import checkpointed, keep_months
 from riskmart.plans import cycle, feature_refresh, medallion, refresh, upsert
@@ -144,6 +144,17 @@ def repeat_borrower_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                              read_table(spark, data_dir, "loan_ledger"))
 
 
+def bureau_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Monthly credit-bureau reports, written by month; a report already at ``path`` stays as it is."""
+    path = path or work_dir(spark, "bureau_report")
+    reports = bureau.bureau_report(read_table(spark, data_dir, "loan_ledger"))
+    if exists(spark, path):
+        sent = read_store(spark, path, reports.schema).select("snapshot_date").distinct().collect()
+        reports = reports.where(~F.col("snapshot_date").isin([r.snapshot_date for r in sent]))
+    write_months(reports, path)
+    return read_store(spark, path, reports.schema)
+
+
 def late_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-landing ledger rows per snapshot month (lag 30 days)."""
     return ledger_reports.late_ledger_rows(read_table(spark, data_dir, "loan_ledger"))

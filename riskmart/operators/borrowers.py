@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 from riskmart.operators.silver import silver_attributes_cte, typed_loans
 
 
-def repeat_borrower_history(applications: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Repayment of each application's earlier loans, without knowledge of later corrections.
+def known_loans(ledger: DataFrame) -> DataFrame:
+    """All versions of the ledger's rows, cleaned, with the months in which each one held.
 
-    A version of a ledger row holds from the month in which it landed until the month in
-    which the next version of the same loan and month did.  So one pass over the ledger
-    serves all application months: an application joins the versions that held in its
-    month.  Applications without earlier loans stay, with zeros and no ``max_dpd``.
+    A version holds from the month in which it landed until the month in which the next
+    version of the same loan and month did.  So one pass over the ledger tells what was
+    known in every month.
     """
     versions = Window.partitionBy("loan_id", "snapshot_date").orderBy("ingested_at")
     held = ledger.withColumn("known_from", F.trunc("ingested_at", "MM")).withColumn(
         "known_until", F.lead("known_from").over(versions))
     # of versions that landed in one month, and of copies, only the last one ever held
-    held = held.where("known_until IS NULL OR known_from < known_until")
-    loans = typed_loans(held, "known_from", "known_until").select(
+    return typed_loans(held.where("known_until IS NULL OR known_from < known_until"), "known_from", "known_until")
+
+
+def repeat_borrower_history(applications: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Repayment of each application's earlier loans, without knowledge of later corrections.
+
+    An application joins the ledger versions that held in its month.  Applications without earlier loans stay, with zeros and no ``max_dpd``.
+    """
+    loans = known_loans(ledger).select(
         "customer_id", "loan_id", "loan_start_date", F.col("snapshot_date").alias("observed"), "balance", "dpd",
         "known_from", "known_until")
     keys = ["customer_id", "snapshot_date"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.operators.gold import label_store_cte
@@ -45,15 +45,19 @@ def portfolio_delinquency(silver_loans: DataFrame, dpd: int = 30) -> DataFrame:
                     (F.col("n_dpd_30") / F.col("n_loans")).alias("dpd_30_rate")))
 
 
+def arrears_bucket(dpd: Column) -> Column:
+    """Days past due as a bucket's name."""
+    return (F.when(dpd.isNull(), "unknown").when(dpd <= 0, "current").when(dpd < 30, "1-29")
+            .when(dpd < 60, "30-59").when(dpd < 90, "60-89").otherwise("90+"))
+
+
 def roll_rates(silver_loans: DataFrame) -> DataFrame:
     """Loans that move between days-past-due buckets from each month to the next.
 
     A loan without a row one month later is 'gone'.  Months after which no loan
     at all has a row, such as the newest, are left out.
     """
-    dpd = F.col("dpd")
-    bucket = (F.when(dpd.isNull(), "unknown").when(dpd <= 0, "current").when(dpd < 30, "1-29")
-              .when(dpd < 60, "30-59").when(dpd < 90, "60-89").otherwise("90+"))
+    bucket = arrears_bucket(F.col("dpd"))
     by_loan = Window.partitionBy("loan_id").orderBy("snapshot_date")
     next_month = F.add_months("snapshot_date", 1)
     rows = silver_loans.select("loan_id", "snapshot_date", "balance", bucket.alias("from_bucket"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from riskmart import jobs
-from riskmart.operators import (borrowers, datasets, fairness, gold, ledger_reports, monitoring, profiling, registry,
+from riskmart.operators import (borrowers, bureau, datasets, fairness, gold, ledger_reports, monitoring, profiling, registry,
                                 scores, screening, silver)
 from riskmart.plans import medallion, refresh, upsert
 from riskmart.sources import store
@@ -69,6 +69,7 @@ CASES = [
     (jobs.information_value, screening.INFORMATION_VALUE_SQL),
     (jobs.repeat_borrower_history, borrowers.REPEAT_BORROWER_HISTORY_SQL),
     (jobs.fairness_audit, fairness.FAIRNESS_AUDIT_SQL),
+    (jobs.bureau_report, bureau.BUREAU_REPORT_SQL),
     (jobs.offending_rows, profiling.OFFENDING_ROWS_SQL),
     (jobs.medallion_month, medallion.MEDALLION_MONTH_SQL),
     (jobs.medallion_backfill, medallion.MEDALLION_BACKFILL_SQL),
@@ -87,7 +88,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 
 @pytest.mark.parametrize("job,sql", [c for c in CASES if c[0].__name__ in {
     "silver_loans", "silver_financials", "point_in_time_features", "score_auc", "score_psi",
-    "champion_challenger", "information_value", "late_data_refresh", "repeat_borrower_history", "fairness_audit",
+    "champion_challenger", "information_value", "late_data_refresh", "repeat_borrower_history", "fairness_audit", "bureau_report",
     "duplicate_row_report", "numeric_profile", "promotion_log"}],
     ids=lambda x: getattr(x, "__name__", "sql"))
 def test_odd_rows_match_reference_sql(spark, odd, job, sql):

@@ -192,3 +192,28 @@ def test_backfill_equals_month_by_month_and_resumes(spark, data_root):
     for r in anew:
         rows[r["table_name"]] += r["n_rows"]
     assert rows["loan_ledger"] == rows["silver_loans"] == rows["label_store"] == 0 < rows["feature_store"]
+
+
+def test_bureau_reports_correct_earlier_ones_but_never_change_them(spark):
+    folder = _scratch()
+
+    def deliver(name: str, rows: list[tuple[D, D, float]]) -> str:
+        """A ledger of one made-up loan: month, day of landing and amount overdue."""
+        ledger = [("LN1", "CUS_0x1", D(2024, 2, 1), 10, m.month - 2, 1000.0, 100.0, 100.0, overdue, 900.0, m,
+                   dt.datetime(landed.year, landed.month, landed.day)) for m, landed, overdue in rows]
+        data = os.path.join(folder, name)
+        columns = ["loan_id", "customer_id", "loan_start_date", "tenure", "installment_num", "loan_amt", "due_amt",
+                   "paid_amt", "overdue_amt", "balance", "snapshot_date", "ingested_at"]
+        frame = spark.createDataFrame(ledger, ", ".join(f"{c} {LOAN_LEDGER[c].dataType.simpleString()}" for c in columns))
+        frame.write.parquet(os.path.join(data, "loan_ledger.parquet"))
+        return data
+
+    def reports(data: str) -> dict[int, tuple[str, int]]:
+        rows = jobs.bureau_report(spark, data, os.path.join(folder, "reports")).collect()
+        return {r.snapshot_date.month: (r.history.rstrip("-"), r.n_corrected) for r in rows}
+
+    on_time = [(D(2024, m, 1), D(2024, m, 2), 0.0) for m in (2, 4)]
+    assert reports(deliver("april", on_time)) == {2: ("0", 0), 4: ("0-0", 0)}
+    # March arrives in May; the April row is replaced by one that claims to have landed in April
+    later = [(D(2024, 3, 1), D(2024, 5, 9), 0.0), (D(2024, 4, 1), D(2024, 4, 3), 100.0), (D(2024, 5, 1), D(2024, 5, 2), 0.0)]
+    assert reports(deliver("may", on_time + later)) == {2: ("0", 0), 4: ("0-0", 0), 5: ("0200", 1)}
