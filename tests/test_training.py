@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from riskmart import jobs
-from riskmart.operators import scoring, training, tree_search
+from riskmart.operators import preprocess, scoring, training, tree_search
 from riskmart.sources.tables import read_table
 
 
@@ -165,3 +165,19 @@ def test_logistic_run_learns_and_round_trips(spark, data_root):
     diff = scored.join(again.withColumnRenamed("score", "s2"), keep).where("score <> s2").count()
     assert diff == 0
     assert stored.collect()[0]["feature_columns"] == fitted.columns
+
+
+def test_the_sanity_model_builds_its_rows_once(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    def label(i):
+        built.add(1)
+        return i % 2
+    numbers = [F.col("id").cast("double").alias(c) for c in preprocess.BASE_NUMERIC + preprocess.DERIVED_FEATURES]
+    arrays = [F.array_repeat(F.col("id").cast("double"), 20).alias(c) for c in ("fe_mean", "fe_std", "fe_latest")]
+    rows = spark.range(60).select(
+        F.udf(label, "int")("id").alias("label"), F.lit(1).alias("has_clickstream"), *numbers, *arrays,
+        F.when(F.col("id") < 40, F.lit("2023-05-01")).otherwise(F.lit("2024-05-01")).cast("date").alias("application_date"))
+    _, auc = training.sanity_model(rows, dt.date(2024, 1, 1), trees=3)
+    assert {r.split: r.n_rows for r in auc.collect()} == {"train": 40, "test": 20}
+    assert built.value == 60
