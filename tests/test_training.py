@@ -167,6 +167,12 @@ def test_logistic_run_learns_and_round_trips(spark, data_root):
     assert stored.collect()[0]["feature_columns"] == fitted.columns
 
 
+def test_deep_forests_do_not_send_their_trees_to_every_task():
+    points = {depth: training.estimator("random_forest", {"n_estimators": 5, "max_depth": depth, "min_samples_leaf": 1}, 10)
+              for depth in (6, 10, None)}
+    assert {depth: learner.getCacheNodeIds() for depth, learner in points.items()} == {6: False, 10: False, None: True}
+
+
 def test_the_sanity_model_builds_its_rows_once(spark):
     built = spark.sparkContext.accumulator(0)
 
