@@ -187,3 +187,26 @@ def test_the_sanity_model_builds_its_rows_once(spark):
     _, auc = training.sanity_model(rows, dt.date(2024, 1, 1), trees=3)
     assert {r.split: r.n_rows for r in auc.collect()} == {"train": 40, "test": 20}
     assert built.value == 60
+
+
+def test_learners_get_few_partitions_that_grow_only_with_many_rows(spark):
+    rows = spark.range(1000).repartition(150).selectExpr("id", "id % 2 AS label")
+    cores = spark.sparkContext.defaultParallelism
+    partitions = {n: training.dealt_for_learning(rows, n).rdd.getNumPartitions() for n in (1000, 10**6, 10**8)}
+    assert partitions == {1000: 1, 10**6: max(min(cores, 62), 4), 10**8: 400}
+    dealt = training.dealt_for_learning(rows, 10**6)
+    assert sorted(r.id for r in dealt.collect()) == list(range(1000))
+
+
+def test_the_search_passes_over_few_partitions(spark, sf001, monkeypatch):
+    seen = []
+
+    def search(family, train, plan, n_train):
+        seen.append((train.rdd.getNumPartitions(), train.count(), n_train))
+        raise InterruptedError
+    monkeypatch.setattr(training, "random_search", search)
+    rows = jobs.assigned_frame(spark, sf001).repartition(40)
+    with pytest.raises(InterruptedError):
+        training.train_family(rows, "logistic")
+    (partitions, n, n_train), = seen
+    assert n == n_train > 0 and partitions <= spark.sparkContext.defaultParallelism
