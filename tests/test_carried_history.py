@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskmart import jobs
-from riskmart.operators import drift, scores
+from riskmart.operators import drift, gold, scores
 from riskmart.plans import feature_refresh, medallion
+from riskmart.schemas import ACTIVITY_COLUMNS
 from tests.compare import assert_same
 
 MONTHS = [dt.date(2024, m, 1) for m in (3, 4, 5, 6)]
@@ -102,3 +103,24 @@ def test_bands_of_equal_scores(spark, tmp_path):
     assert found[later, 1].psi_part + found[later, 10].psi_part == pytest.approx(float(((c - b) * np.log(c / b)).sum()))
     assert math.isclose(scores.score_psi(live.where("score is not null")).where(F.col("snapshot_date") == later).first().psi,
                         sum(found[later, b].psi_part for b in range(1, 11)))
+
+
+def test_only_months_with_several_rows_carry_totals(spark):
+    march, april, may = MONTHS[:3]
+    given = [("a", march, 3), ("a", march, 3), ("a", april, 5), ("a", april, -1), ("b", march, None)]
+    clicks = spark.createDataFrame(given, "customer_id string, snapshot_date date, v int").select(
+        "customer_id", "snapshot_date", *[F.col("v").alias(c) for c in ACTIVITY_COLUMNS])
+    months = gold.monthly_activity(clicks)
+    assert {(r.customer_id, r.snapshot_date): r.totals is None for r in months.collect()} == {
+        ("a", march): True, ("a", april): False, ("b", march): True}
+    spelt = {(r.customer_id, r.snapshot_date): (r.n_fe_1, r.s_fe_1, r.q_fe_1, r.month_row.fe_1)
+             for r in gold.with_totals(months).collect()}
+    assert spelt == {("a", march): (1, 3, 9, 3), ("a", april): (2, 4, 26, -1), ("b", march): (0, None, None, None)}
+    asked = spark.createDataFrame([(c, may) for c in "abc"], "customer_id string, snapshot_date date")
+    carried = gold.carried_months(gold.carried_activity(months, april))
+    for history in (months, carried):
+        found = {r.customer_id: (r.fe_mean[0], r.fe_std[0], r.fe_latest[0], r.has_clickstream)
+                 for r in gold.features_as_of(asked, history).select(
+                     "customer_id", "fe_mean", "fe_std", "fe_latest", "has_clickstream").collect()}
+        assert found == {"a": (7 / 3, pytest.approx(np.std([3, 5, -1], ddof=1)), -1, 1),
+                         "b": (None, None, None, 0), "c": (None, None, None, 0)}
