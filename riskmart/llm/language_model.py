@@ -109,6 +109,18 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
+def squeezed(text_col: str) -> Column:
+    """Texts in about half the bytes; a shuffle's own fast compression hardly shortens natural language."""
+    @F.pandas_udf("binary")
+    def squeeze(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: zstandard.compress(text.encode("utf-8", "surrogatepass"), 1))
+    return squeeze(text_col)
+
+
+def unsqueezed(texts: pd.Series) -> list[str]:
+    return [zstandard.decompress(text).decode("utf-8", "surrogatepass") for text in texts]
+
+
 def mixed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """One code for a context's code and a word's hash."""
     code = (context ^ context >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + word
@@ -200,12 +212,13 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                        F.coalesce(learn, F.lit(False)).alias("learned"))
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 1
     n_blocks, bits = -(-chars // block_chars), chars.bit_length() + SPARE_BITS
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(n_blocks)))
+    blocks = rows.select("id", squeezed("text").alias("text"), "learned",
+                         F.pmod(F.xxhash64("id", F.length("text")), F.lit(n_blocks)).alias("block"))
     bounds = np.array([2 ** bits * i // n_blocks for i in range(1, n_blocks)]
                       + [WORDS + WORDS * i // n_blocks for i in range(n_blocks)], dtype=np.uint64)
 
     def count(texts: pd.DataFrame) -> pd.DataFrame:
-        codes, counts = Grams(texts["text"], order, bits).counts(texts["learned"].to_numpy(dtype=bool))
+        codes, counts = Grams(unsqueezed(texts["text"]), order, bits).counts(texts["learned"].to_numpy(dtype=bool))
         cuts = np.searchsorted(codes, bounds)
         parts = [(packed(np.diff(part, prepend=np.uint64(0))), packed(n), texts["block"].iloc[0], shard)
                  for shard, (part, n) in enumerate(zip(np.split(codes, cuts), np.split(counts, cuts))) if len(part)]
@@ -219,7 +232,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     discount = once / (once + 2 * twice) if once and twice else 0.5
 
     def score(texts: pd.DataFrame, returned: pd.DataFrame) -> pd.DataFrame:
-        grams = Grams(texts["text"], order, bits)
+        grams = Grams(unsqueezed(texts["text"]), order, bits)
         token = grams.place > 0
         seen = grams.looked_up(np.concatenate(
             [unpacked(part, np.int64) for part in returned.sort_values("shard")["totals"]]))

@@ -54,6 +54,16 @@ def slow_model(texts: list[str], order: int, strength: float):
     return p, list(single)
 
 
+def test_texts_travel_in_half_their_bytes(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 9))) for _ in range(5000)]
+    texts = ["", "é\n\0 日本"] + [" ".join(rng.choices(words, k=300)) for _ in range(50)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    sent = docs.select("text", language_model.squeezed("text").alias("sent")).toPandas()
+    assert language_model.unsqueezed(sent["sent"]) == list(sent["text"]) == texts
+    assert sum(map(len, sent["sent"])) < 0.6 * sum(len(t.encode()) for t in texts)
+
+
 def test_scores_match_a_recursive_model(spark):
     rng = random.Random(8)
     words = ["The", "cat", "sat", "on", "a", "mat", "é", "dog"]
