@@ -10,7 +10,7 @@ import tempfile
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -173,6 +173,31 @@ def test_deep_forests_do_not_send_their_trees_to_every_task():
     assert {depth: learner.getCacheNodeIds() for depth, learner in points.items()} == {6: False, 10: False, None: True}
 
 
+def test_fits_side_by_side_grow_one_forest(circles, tmp_path):
+    learner = training.estimator("random_forest", {"n_estimators": 40, "max_depth": 12, "min_samples_leaf": 1}, 1500)
+    fits = []
+    fit = type(learner)._fit
+
+    def counted(self, rows):
+        fits.append((self.getNumTrees(), rows.rdd.getNumPartitions()))
+        return fit(self, rows)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(learner), "_fit", counted)
+        model = tree_search.grow_forest(learner, circles.coalesce(1))
+    assert sorted(fits) == [(8, 1), (16, 1), (16, 1)]
+    assert model.getNumTrees == len(model.trees) == 40 and len({tree.toDebugString for tree in model.trees}) == 40
+    model.write().save(str(tmp_path / "forest"))
+    aucs = [tree_search._auc(m.transform(circles), tree_search._positive("probability"))
+            for m in (model, RandomForestClassificationModel.load(str(tmp_path / "forest")))]
+    assert aucs[0] == aucs[1] > 0.99 and model.featureImportances.toArray().sum() == pytest.approx(1)
+
+
+def test_learners_side_by_side_share_the_cores(spark):
+    rows = spark.range(1000)
+    cores = spark.sparkContext.defaultParallelism
+    assert [training.dealt_for_learning(rows, n, cores).rdd.getNumPartitions() for n in (10**5, 10**6)] == [1, 4]
+
+
 def test_the_sanity_model_builds_its_rows_once(spark):
     built = spark.sparkContext.accumulator(0)
 
