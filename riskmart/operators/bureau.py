@@ -37,8 +37,10 @@ def bureau_report(ledger: DataFrame) -> DataFrame:
         return f"filter(rows, r -> r.known_from <= {month} AND (r.known_until IS NULL OR r.known_until > {month}))"
 
     def marks(month: str) -> str:
-        return (f"transform(sequence(0, {HISTORY_MONTHS - 1}), i -> coalesce(try_element_at(map_from_entries("
-                f"transform({known(month)}, r -> struct(r.month, r.mark))), add_months(snapshot_date, -i)), '-'))")
+        # the outer transform is over one map, so that it is built once and not again for each month of the history
+        return (f"transform(array(map_from_entries(transform({known(month)}, r -> struct(r.month, r.mark)))), seen -> "
+                f"transform(sequence(0, {HISTORY_MONTHS - 1}), i -> "
+                "coalesce(try_element_at(seen, add_months(snapshot_date, -i)), '-')))[0]")
 
     reports = loans.select(
         "snapshot_date", "loan_id", F.expr(marks("snapshot_date")).alias("now"),

@@ -10,6 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from riskmart import jobs
+from riskmart.operators import bureau
 from riskmart.plans import medallion, refresh, upsert
 from riskmart.schemas import APPLICANT_ATTRIBUTES, LOAN_LEDGER, MONTHLY_SOURCES
 from riskmart.sources.store import read_months, read_store, write_months
@@ -194,6 +195,13 @@ def test_backfill_equals_month_by_month_and_resumes(spark, data_root):
     assert rows["loan_ledger"] == rows["silver_loans"] == rows["label_store"] == 0 < rows["feature_store"]
 
 
+def test_bureau_reports_gather_known_rows_once_a_history(spark):
+    reports = bureau.bureau_report(spark.createDataFrame([], LOAN_LEDGER))
+    # a lookup straight into a map that is still to be built would build it for every month of the history
+    plan = reports._jdf.queryExecution().analyzed().toString()
+    assert "map_from_entries(" in plan and "element_at(map_from_entries(" not in plan
+
+
 def test_bureau_reports_correct_earlier_ones_but_never_change_them(spark):
     folder = _scratch()
 
