@@ -10,7 +10,7 @@ import tempfile
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -48,7 +48,7 @@ def circles(spark):
     labels = (np.hypot(points[:, 0] - 1, points[:, 1]) < 0.8) | (np.hypot(points[:, 0] + 1, points[:, 1]) < 0.8)
     return spark.createDataFrame([(int(y), Vectors.dense(x), i % 3) for i, (x, y) in enumerate(zip(points, labels))],
                                  StructType([StructField("label", IntegerType()), StructField("features", VectorUDT()),
-                                             StructField("fold", IntegerType())]))
+                                             StructField("fold", IntegerType())])).cache()
 
 
 def test_no_tree_exceeds_the_leaf_cap(spark, circles, tmp_path):
@@ -101,6 +101,29 @@ def test_smaller_ensembles_share_the_fits_of_larger_ones(circles):
     assert all(mean > 0.9 for mean in means)
 
 
+def test_caps_that_no_tree_can_reach_cost_no_fits_of_their_own(circles, monkeypatch):
+    points = [{"n_estimators": n, "max_depth": depth, "learning_rate": 0.3, "subsample": 1.0, "num_leaves": most}
+              for n, depth, most in ((2, 2, 15), (4, 2, 31), (2, 5, 15))]
+    fits, capped = [], []
+    for seen, learner in ((fits, GBTClassifier), (capped, DecisionTreeRegressor)):
+        monkeypatch.setattr(learner, "_fit", lambda self, rows, seen=seen, fit=learner._fit: seen.append(self.getMaxDepth())
+                            or fit(self, rows))
+    means = tree_search.cross_validate("boosted_leafwise", points, circles, 3, 1, 2, None)
+    assert fits == [2] * 3 and capped == [5] * 6
+    # tree by tree, with a cap just above what is reachable, the scores are the same
+    monkeypatch.setattr(tree_search, "GBTClassifier", None)
+    for point, mean in zip(points[:2], means):
+        alone = [tree_search._capped_scores(circles, point | {"subsample": 1 - 1e-12}, [point["n_estimators"]], fold, 1, None)
+                 for fold in range(3)]
+        assert mean == pytest.approx(sum(a[point["n_estimators"]] for a in alone) / 3, abs=1e-9)
+
+
+def test_capped_boosting_stores_no_copies_of_its_rows(spark, circles, monkeypatch):
+    monkeypatch.setattr(type(circles), "checkpoint", lambda *a, **b: pytest.fail("the rows were written down"))
+    params = {"n_estimators": 6, "max_depth": 4, "learning_rate": 0.3, "subsample": 0.8, "num_leaves": 5}
+    assert len(tree_search.boost_capped(circles, params, F.col("fold") > 0, 3).trees) == 6
+
+
 @pytest.mark.parametrize("job", [jobs.train_boosted_depthwise, jobs.train_boosted_leaf_capped, jobs.train_logistic,
                                  jobs.train_random_forest, jobs.hyperparameter_search])
 def test_searches_report_each_point_once(spark, sf001, monkeypatch, job):
